@@ -10,7 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from otiflake.operators import dashboard, dims, kpi, loads, marts, quality, reports
+from pyspark.sql import functions as F
+
+from otiflake.operators import dashboard, dims, generate, kpi, loads, marts, quality, reports
 from otiflake.operators.facts import Facts, load_facts
 from otiflake.sources.tables import Inputs
 
@@ -399,3 +401,55 @@ def transit_time_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate transit-hour quantiles per carrier and lane."""
     _, f = _facts(spark, tables_dir)
     return reports.transit_time_quantiles(f.shipments, kpi.first_delivery(f.events))
+
+
+# --- calendar and generators ---------------------------------------------------
+
+
+def build_dim_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Calendar covering every whole year that the staged orders, promises and events touch."""
+    i = Inputs.read(spark, tables_dir)
+    dates = (
+        i.stg_orders.select(F.to_date("order_created_at").alias("d"))
+        .unionByName(i.stg_promises.select(F.col("promised_delivery_date").alias("d")))
+        .unionByName(i.stg_tracking_events.select(F.to_date("event_time").alias("d")))
+    )
+    lo, hi = dates.agg(F.min("d"), F.max("d")).first()
+    return dims.build_dim_date(spark, f"{lo.year}-01-01", f"{hi.year}-12-31")
+
+
+def gen_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sample orders over the staged orders' date span at their average daily volume."""
+    i = Inputs.read(spark, tables_dir)
+    d = F.to_date("order_created_at")
+    lo, hi, n = i.stg_orders.agg(F.min(d), F.max(d), F.count_distinct("order_id")).first()
+    days = (hi - lo).days + 1
+    return generate.gen_orders(spark, lo.isoformat(), hi.isoformat(), max(1, -(-n // days)))
+
+
+def gen_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sample lines for every distinct staged order row."""
+    return generate.gen_order_lines(Inputs.read(spark, tables_dir).stg_orders)
+
+
+def derive_promises(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A derived promise for every staged line whose order is staged the same day."""
+    i = Inputs.read(spark, tables_dir)
+    return generate.derive_promises(i.stg_order_lines, i.stg_orders)
+
+
+def gen_shipments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One sample shipment per distinct staged order row."""
+    i = Inputs.read(spark, tables_dir)
+    return generate.gen_shipments(i.stg_orders, i.warehouse_master, i.carrier_master, i.destination_cities)
+
+
+def gen_tracking_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Five milestone events per distinct staged shipment row with a ship time."""
+    return generate.gen_tracking_events(Inputs.read(spark, tables_dir).stg_shipments)
+
+
+def backfill_milestones(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Milestones the loaded shipments lack, derived from their ship times."""
+    _, f = _facts(spark, tables_dir)
+    return generate.backfill_milestones(f.shipments, f.events)
