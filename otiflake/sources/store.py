@@ -3,14 +3,15 @@
 Layout under the warehouse root::
 
     staging/<stg table>/run_date=YYYY-MM-DD/   daily drops, one partition per day
-    versions/<n>/<star table>/                 snapshot of dimensions and upserted facts
-    versions/<n>/_manifest/                    written last: the commit of version n
+    versions/<n>-<commit>/<star table>/        snapshot of dimensions and upserted facts
+    versions/<n>-<commit>/_manifest/           written last: the commit of version n
     events/commit=<id>/event_date=.../         insert-only tracking events, by commit
     audit/etl_run_audit/, audit/etl_table_audit/   append-only audit logs
 
 A version becomes visible only when its manifest exists, so a job that dies
 half-way publishes nothing: readers keep using the previous manifest, and
-the stray files are never read.  Tracking events are never rewritten: each
+the stray files are never read (every attempt writes to a folder of its own,
+so a retry never collides with them).  Tracking events are never rewritten: each
 load appends its new events under a fresh commit id, and a manifest lists
 the commits it includes.  Only the latest manifest is read, with plain
 DataFrame reads; no locking, so one writer at a time.
@@ -33,6 +34,7 @@ MANIFEST_SCHEMA = T.StructType(
     [
         T.StructField("version", T.LongType()),
         T.StructField("commit", T.StringType()),
+        T.StructField("folder", T.StringType()),
         T.StructField("last_run_date", T.DateType()),
         T.StructField("event_commits", T.ArrayType(T.StringType())),
         T.StructField("created_at", T.TimestampNTZType()),
@@ -47,6 +49,7 @@ EVENTS = "fact_tracking_events"
 class Manifest:
     version: int = 0
     commit: str | None = None
+    folder: str | None = None
     last_run_date: dt.date | None = None
     event_commits: list[str] = field(default_factory=list)
 
@@ -75,7 +78,7 @@ class WarehouseStore:
             row = None
         if row is None:
             return Manifest()
-        return Manifest(row.version, row.commit, row.last_run_date, list(row.event_commits or []))
+        return Manifest(row.version, row.commit, row.folder, row.last_run_date, list(row.event_commits or []))
 
     # -- reads -------------------------------------------------------------
     def read(self, table: str, manifest: Manifest | None = None) -> DataFrame:
@@ -86,7 +89,7 @@ class WarehouseStore:
         schema = DIMENSIONS.get(table) or FACTS[table]
         if m.version == 0:
             return self._empty(schema)
-        return self.spark.read.schema(schema).parquet(self.path("versions", str(m.version), table))
+        return self.spark.read.schema(schema).parquet(self.path("versions", m.folder, table))
 
     def _read_events(self, m: Manifest) -> DataFrame:
         schema = FACTS[EVENTS]
@@ -119,11 +122,12 @@ class WarehouseStore:
         prev = self.manifest()
         version = prev.version + 1
         commit = uuid.uuid4().hex
+        folder = f"{version:010d}-{commit}"
         written: dict[str, DataFrame] = {}
         for name in SNAPSHOT_TABLES:
             df = tables[name]
             df = df(written) if callable(df) else df
-            target = self.path("versions", str(version), name)
+            target = self.path("versions", folder, name)
             schema = DIMENSIONS.get(name) or FACTS[name]
             df.select(*schema.names).write.mode("errorifexists").parquet(target)
             written[name] = self.spark.read.schema(schema).parquet(target)
@@ -139,10 +143,10 @@ class WarehouseStore:
         if on_progress:
             on_progress(EVENTS)
         kept = prev.event_commits if keep_events else []
-        manifest = Manifest(version, commit, last_run_date, [*kept, commit])
-        row = (manifest.version, manifest.commit, manifest.last_run_date, manifest.event_commits, dt.datetime.now())
+        manifest = Manifest(version, commit, folder, last_run_date, [*kept, commit])
+        row = (version, commit, folder, last_run_date, manifest.event_commits, dt.datetime.now())
         self.spark.createDataFrame([row], MANIFEST_SCHEMA).coalesce(1).write.json(
-            self.path("versions", str(version), "_manifest")
+            self.path("versions", folder, "_manifest")
         )
         return manifest
 
