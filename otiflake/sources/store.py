@@ -111,6 +111,7 @@ class WarehouseStore:
         last_run_date: dt.date | None,
         on_progress=None,
         keep_events: bool = True,
+        commit_prefix: str = "",
     ) -> Manifest:
         """Write a new version: snapshots in dependency order, new events, then the manifest.
 
@@ -121,7 +122,7 @@ class WarehouseStore:
         """
         prev = self.manifest()
         version = prev.version + 1
-        commit = uuid.uuid4().hex
+        commit = f"{commit_prefix}{uuid.uuid4().hex}"
         folder = f"{version:010d}-{commit}"
         written: dict[str, DataFrame] = {}
         for name in SNAPSHOT_TABLES:
@@ -180,3 +181,35 @@ class WarehouseStore:
             return self.spark.read.schema(STAGING[table]).parquet(self.path("staging", table))
         except AnalysisException:
             return self._empty(STAGING[table])
+
+
+class VersionedTable:
+    """A table published as whole versions: data first, then a commit marker.
+
+    ``latest()`` reads the highest committed version, so readers never see
+    a half-written one, and rewriting a version (a replayed batch) replaces
+    it in place.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = schema
+
+    def write(self, df: DataFrame, version: int) -> None:
+        df.write.mode("overwrite").parquet(f"{self.root}/data/v={version:010d}")
+        marker = self.spark.createDataFrame([(version,)], "version long")
+        marker.coalesce(1).write.mode("overwrite").json(f"{self.root}/commits/v={version:010d}")
+
+    def latest_version(self) -> int | None:
+        try:
+            row = self.spark.read.schema("version long").json(f"{self.root}/commits/*").agg(F.max("version")).first()
+        except AnalysisException:
+            return None
+        return None if row is None or row[0] is None else int(row[0])
+
+    def latest(self) -> DataFrame:
+        v = self.latest_version()
+        if v is None:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(f"{self.root}/data/v={v:010d}")
