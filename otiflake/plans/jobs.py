@@ -453,3 +453,13 @@ def backfill_milestones(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Milestones the loaded shipments lack, derived from their ship times."""
     _, f = _facts(spark, tables_dir)
     return generate.backfill_milestones(f.shipments, f.events)
+
+
+def predict_late_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train on delivered lines, then score the open ones for the risk of missing OTIF."""
+    from otiflake.operators import predict
+
+    _, f = _facts(spark, tables_dir)
+    features = predict.line_features(f, marts.line_status(f)).persist()
+    model = predict.train_risk_model(features)
+    return predict.score_open_lines(model, features)
