@@ -46,15 +46,29 @@ def line_fulfilment(shipment_lines: DataFrame, deliveries: DataFrame) -> DataFra
     )
 
 
-def order_line_status(order_lines: DataFrame, fulfilment: DataFrame, promises: DataFrame) -> DataFrame:
+STATUS_COLUMNS = [
+    *LINE_KEY, "ordered_qty", "total_shipped_qty", "actual_delivery_at", "promised_delivery_date",
+    "is_on_time", "is_in_full", "is_otif",
+]
+
+
+def order_line_status(
+    order_lines: DataFrame,
+    fulfilment: DataFrame,
+    promises: DataFrame,
+    line_columns: tuple[str, ...] = (),
+    promise_columns: tuple[str, ...] = (),
+) -> DataFrame:
     """One row per order line with on-time, in-full and OTIF flags (never NULL).
 
     On time: the delivery's date is on or before the promised delivery date.
     In full: shipped quantity at least the ordered quantity.  Missing
-    shipments, deliveries or promises give 0.
+    shipments, deliveries or promises give 0.  ``line_columns`` and
+    ``promise_columns`` carry more attributes of the line and its promise
+    along, so later steps need not read those tables a second time.
     """
-    lines = order_lines.select(*LINE_KEY, "ordered_qty")
-    prom = promises.select(*LINE_KEY, "promised_delivery_date")
+    lines = order_lines.select(*LINE_KEY, "ordered_qty", *line_columns)
+    prom = promises.select(*LINE_KEY, "promised_delivery_date", *promise_columns)
     j = lines.join(fulfilment, LINE_KEY, "left").join(prom, LINE_KEY, "left")
     on_time = flag(F.to_date("actual_delivery_at") <= F.col("promised_delivery_date"))
     in_full = flag(F.col("total_shipped_qty") >= F.col("ordered_qty"))
@@ -67,6 +81,8 @@ def order_line_status(order_lines: DataFrame, fulfilment: DataFrame, promises: D
         on_time.alias("is_on_time"),
         in_full.alias("is_in_full"),
         (on_time * in_full).alias("is_otif"),
+        *line_columns,
+        *promise_columns,
     )
 
 

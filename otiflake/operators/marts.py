@@ -23,15 +23,26 @@ from otiflake.functions import (
     rate,
     whole_hours_between,
 )
-from otiflake.operators.kpi import first_delivery, line_fulfilment, order_line_status
+from otiflake.operators.kpi import STATUS_COLUMNS, first_delivery, line_fulfilment, order_line_status
 from otiflake.operators.facts import Facts
 from otiflake.operators.loads import LANE_KEY, LINE_KEY
 
 
+DETAIL_LINE_COLUMNS = ("sku", "line_status", "created_date")
+DETAIL_PROMISE_COLUMNS = ("promised_ship_date",)
+
+
 def line_status(facts: Facts) -> DataFrame:
-    """Order-line status over loaded facts."""
+    """Order-line status over loaded facts (exactly the status columns)."""
+    return line_status_detail(facts).select(*STATUS_COLUMNS)
+
+
+def line_status_detail(facts: Facts) -> DataFrame:
+    """Order-line status plus the line and promise attributes the delivery detail needs."""
     fulfil = line_fulfilment(facts.shipment_lines, first_delivery(facts.events))
-    return order_line_status(facts.order_lines, fulfil, facts.promises)
+    return order_line_status(
+        facts.order_lines, fulfil, facts.promises, DETAIL_LINE_COLUMNS, DETAIL_PROMISE_COLUMNS
+    )
 
 
 def delivery_rows(facts: Facts, status: DataFrame | None = None) -> DataFrame:
@@ -41,13 +52,15 @@ def delivery_rows(facts: Facts, status: DataFrame | None = None) -> DataFrame:
     line's first delivery and this shipment's ship date, so it can be
     negative on a split line.
     """
-    status = status if status is not None else line_status(facts)
+    status = status if status is not None else line_status_detail(facts)
+    if "promised_ship_date" not in status.columns:
+        prom = facts.promises.select(*LINE_KEY, "promised_ship_date")
+        status = status.join(prom, LINE_KEY, "left")
     ship = facts.shipments.select(
         "shipment_id", "shipment_created_at", "actual_ship_at", "carrier_code", "warehouse_code", *LANE_KEY
     )
     sl = facts.shipment_lines.join(ship, "shipment_id", "inner")
-    prom = facts.promises.select(*LINE_KEY, "promised_ship_date")
-    rows = status.join(prom, LINE_KEY, "left").join(sl, LINE_KEY, "left")
+    rows = status.join(sl, LINE_KEY, "left")
     delivered = F.to_date("actual_delivery_at")
     shipped = F.to_date("actual_ship_at")
     days_late = F.datediff(delivered, F.col("promised_delivery_date"))
@@ -93,17 +106,19 @@ def order_delivery_detail(facts: Facts, rows: DataFrame | None = None) -> DataFr
     shuffled join beyond it).
     """
     rows = rows if rows is not None else delivery_rows(facts)
+    if "created_date" not in rows.columns:
+        lines = facts.order_lines.select(*LINE_KEY, *DETAIL_LINE_COLUMNS)
+        rows = rows.join(lines, LINE_KEY, "left")
+    rows = rows.withColumnRenamed("created_date", "order_date")
     orders = facts.orders.select(
         "order_id", "customer_code", "service_level_code", "order_created_at", "order_status",
         F.lit(True).alias("order_known"),
     )
-    lines = facts.order_lines.select(*LINE_KEY, "sku", "line_status", F.col("created_date").alias("order_date"))
     lanes = facts.lanes.select(
         *LANE_KEY, "origin_region", "dest_region", "distance_km"
     )
     detail = (
-        rows.join(lines, LINE_KEY, "left")
-        .join(orders, "order_id", "left")
+        rows.join(orders, "order_id", "left")
         .join(facts.customers, "customer_code", "left")
         .join(facts.products.select("sku", "product_name", "product_category"), "sku", "left")
         .join(facts.service_levels, "service_level_code", "left")

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from otiflake.operators import dashboard, kpi, marts, quality
 from otiflake.operators.facts import Facts, load_facts
+from otiflake.operators.kpi import STATUS_COLUMNS
 from otiflake.session import work_dir
 from otiflake.sources.tables import Inputs
 
@@ -50,7 +51,7 @@ def view_definitions(facts: Facts, status: DataFrame, rows: DataFrame) -> dict[s
         return quality.dq_duplicate_tracking_events(facts.events)
 
     return {
-        "vw_order_line_delivery_status": lambda: status,
+        "vw_order_line_delivery_status": lambda: status.select(*STATUS_COLUMNS),
         "vw_kpi_otif": lambda: kpi.daily_otif(status),
         "vw_carrier_performance": lambda: kpi.carrier_performance(status, sl, sh, facts.carriers),
         "vw_lane_performance": lambda: kpi.lane_performance(status, sl, sh),
@@ -82,8 +83,8 @@ def publish_views(spark: SparkSession, facts: Facts, extracts_dir: str) -> DataF
     them from the staging drops.
     """
     shared = os.path.join(extracts_dir, "_shared")
-    facts = Facts(**{k: _materialise(v, os.path.join(shared, k)) for k, v in vars(facts).items()})
-    status = _materialise(marts.line_status(facts), os.path.join(extracts_dir, "_shared", "line_status"))
+    facts = Facts(**{k: _materialise(v, os.path.join(shared, k)) for k, v in facts.tables().items()})
+    status = _materialise(marts.line_status_detail(facts), os.path.join(extracts_dir, "_shared", "line_status"))
     rows = _materialise(marts.delivery_rows(facts, status), os.path.join(extracts_dir, "_shared", "delivery_rows"))
     listing = []
     for name, build in view_definitions(facts, status, rows).items():

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,32 +26,42 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(_path(tables_dir, name))
 
 
-@dataclass
 class Inputs:
-    """Lazy handles on every input table of the warehouse."""
-
-    stg_orders: DataFrame
-    stg_order_lines: DataFrame
-    stg_promises: DataFrame
-    stg_shipments: DataFrame
-    stg_shipment_lines: DataFrame
-    stg_tracking_events: DataFrame
-    customer_master: DataFrame
-    product_master: DataFrame
-    carrier_master: DataFrame
-    warehouse_master: DataFrame
-    service_level_master: DataFrame
-    destination_cities: DataFrame
+    """Handles on every input table of the warehouse, opened on first use.
+
+    Opening a parquet table lists its files, so jobs that touch only a few
+    tables never pay for the others.  ``with_staging`` returns a copy with
+    some staging tables replaced (for example restricted to some drops).
+    """
+
+    NAMES = [*STAGING, *MASTER]
+
+    def __init__(self, spark: SparkSession | None = None, tables_dir: str | None = None, **frames: DataFrame):
+        unknown = set(frames) - set(self.NAMES)
+        if unknown:
+            raise KeyError(f"unknown tables {sorted(unknown)}")
+        self._spark = spark
+        self._dir = tables_dir
+        self._frames: dict[str, DataFrame] = dict(frames)
 
     @classmethod
     def read(cls, spark: SparkSession, tables_dir: str) -> "Inputs":
-        names = list(STAGING) + list(MASTER)
-        return cls(**{n: read_table(spark, tables_dir, n) for n in names})
+        return cls(spark, tables_dir)
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name.startswith("_") or name not in self.NAMES:
+            raise AttributeError(name)
+        frames = self.__dict__["_frames"]
+        if name not in frames:
+            if self._spark is None:
+                raise AttributeError(f"table {name} was not given")
+            frames[name] = read_table(self._spark, self._dir, name)
+        return frames[name]
 
     def staging(self) -> dict[str, DataFrame]:
         return {n: getattr(self, n) for n in STAGING}
 
     def with_staging(self, **frames: DataFrame) -> "Inputs":
-        values = {n: getattr(self, n) for n in list(STAGING) + list(MASTER)}
-        values.update(frames)
-        return Inputs(**values)
+        copy = Inputs(self._spark, self._dir, **self._frames)
+        copy._frames.update(frames)
+        return copy
