@@ -7,7 +7,7 @@ rounding a ``double`` is not reliably half-up (``round(201/200, 2)``).
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Calendar defaults of the warehouse: three years of days.
@@ -111,3 +111,16 @@ def hours_between(start: Column | str, end: Column | str) -> Column:
 def whole_hours_between(start: Column | str, end: Column | str) -> Column:
     """Whole elapsed hours from ``start`` to ``end``, truncated toward zero."""
     return F.timestamp_diff("HOUR", _col(start), _col(end))
+
+
+# Largest row count a lookup table may have to be broadcast explicitly.
+BROADCAST_ROW_LIMIT = 1_000_000
+
+
+def broadcast_if_small(df: DataFrame, rows: int, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Hint a broadcast only for a table whose counted size is within ``limit`` rows.
+
+    Beyond the limit the table is returned unchanged and Spark plans a
+    shuffled join instead.
+    """
+    return F.broadcast(df) if rows <= limit else df

@@ -30,8 +30,9 @@ def build_lane_network(warehouse_master: DataFrame, destination_cities: DataFram
     """Every lane from a warehouse location to a delivery city, except a city to itself.
 
     Origins are the distinct (country, region, city) of the warehouse master.
-    Both inputs are master tables of a few dozen rows, so pairing them is a
-    small broadcast product, independent of the size of the facts.
+    Both inputs are master tables of a few dozen rows, so every pair is the
+    definition of the network and its size is that of the masters, not of
+    the facts; Spark picks the product strategy from their sizes.
     distance_km is ``80 + crc32(utf8(origin_city + '->' + dest_city)) mod 371``.
     """
     origins = warehouse_master.select(
@@ -44,7 +45,7 @@ def build_lane_network(warehouse_master: DataFrame, destination_cities: DataFram
         F.col("region").alias("dest_region"),
         F.col("city").alias("dest_city"),
     )
-    pairs = origins.crossJoin(F.broadcast(dests)).where(
+    pairs = origins.crossJoin(dests).where(
         ~((F.col("origin_country") == F.col("dest_country")) & (F.col("origin_city") == F.col("dest_city")))
     )
     crc = F.crc32(F.concat(F.col("origin_city"), F.lit("->"), F.col("dest_city")).cast("binary"))

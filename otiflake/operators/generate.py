@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from otiflake.functions import broadcast_if_small
+
 # Hours after the ship time of each standard milestone, and where it happens.
 MILESTONES = [
     ("PICKED_UP", 0, "origin"),
@@ -170,10 +172,14 @@ def gen_shipments(
     i = F.col("order_id")
     o = o.select("*", (i % n_wh).alias("_wi"), (i % n_ca).alias("_ci"), (i % n_de).alias("_di"))
     j = (
-        o.join(F.broadcast(wh.select("_wi", "warehouse_code", "country", "region", "city")), "_wi")
-        .join(F.broadcast(ca.select("_ci", "carrier_code")), "_ci")
+        o.join(broadcast_if_small(wh.select("_wi", "warehouse_code", "country", "region", "city"), n_wh), "_wi")
+        .join(broadcast_if_small(ca.select("_ci", "carrier_code"), n_ca), "_ci")
         .join(
-            F.broadcast(de.select("_di", F.col("city").alias("_dcity"), F.col("region").alias("_dregion"), F.col("country").alias("_dcountry"))),
+            broadcast_if_small(
+                de.select("_di", F.col("city").alias("_dcity"), F.col("region").alias("_dregion"),
+                          F.col("country").alias("_dcountry")),
+                n_de,
+            ),
             "_di",
         )
     )

@@ -14,9 +14,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from otiflake.functions import broadcast_if_small
+
 _POS_BITS = 33
 
 
@@ -38,7 +40,7 @@ def assign_keys(new_rows: DataFrame, order_by: Sequence[str], id_col: str, base_
     counts = tagged.groupBy("_pid").agg(F.count("*").alias("_n"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
-    numbered = tagged.join(F.broadcast(offsets), "_pid")
+    numbered = tagged.join(broadcast_if_small(offsets, parts), "_pid")
     ident = (F.lit(int(base_id)) + F.col("_off") + F.col("_pos") + 1).cast("long")
     return numbered.withColumn(id_col, ident).drop("_mid", "_pid", "_pos", "_off")
 
@@ -49,13 +51,6 @@ def max_id(df: DataFrame, id_col: str) -> int:
     return int(v or 0)
 
 
-def _differs(values: Sequence[str], left: str, right: str) -> Column:
-    cond = F.lit(False)
-    for v in values:
-        cond = cond | ~F.col(f"{left}.{v}").eqNullSafe(F.col(f"{right}.{v}"))
-    return cond
-
-
 def upsert(
     existing: DataFrame,
     incoming: DataFrame,
