@@ -58,14 +58,16 @@ def upsert(
     values: Sequence[str],
     id_col: str | None = None,
     new_id_order: Sequence[str] | None = None,
+    base_id: int | None = None,
 ) -> DataFrame:
     """Insert new keys and overwrite the listed columns of matched keys; never delete.
 
     ``incoming`` holds one row per key.  A matched key takes the incoming
     values even where they are NULL.  Existing ids never change; new keys
     get ids above every existing one in ``new_id_order`` (columns of
-    ``incoming``, default the key).  Output columns: the id (if any), the key
-    and the values.
+    ``incoming``, default the key), numbered after ``base_id`` (default: the
+    largest id of ``existing``; pass it when ``existing`` is only part of a
+    table).  Output columns: the id (if any), the key and the values.
     """
     extra = [c for c in (new_id_order or []) if c not in key and c not in values]
     e = existing.select(*key, *([id_col] if id_col else []), *values).withColumn("_old", F.lit(True)).alias("e")
@@ -76,9 +78,8 @@ def upsert(
         return j.select(*key, *merged)
     out = j.select(*key, F.col(f"e.{id_col}").alias(id_col), *merged, *[F.col(f"i.{c}").alias(c) for c in extra])
     kept = out.where(F.col(id_col).isNotNull())
-    fresh = assign_keys(
-        out.where(F.col(id_col).isNull()).drop(id_col), list(new_id_order or key), id_col, max_id(existing, id_col)
-    )
+    base = max_id(existing, id_col) if base_id is None else base_id
+    fresh = assign_keys(out.where(F.col(id_col).isNull()).drop(id_col), list(new_id_order or key), id_col, base)
     cols = [id_col, *key, *values]
     return kept.select(*cols).unionByName(fresh.select(*cols))
 

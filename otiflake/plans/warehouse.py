@@ -31,7 +31,7 @@ from otiflake.operators.loads import EVENT_KEY, LANE_KEY, LINE_KEY, latest_per_k
 from otiflake.operators.validate import blocking, validation_report
 from otiflake.sources.schemas import AUDIT, FACT_ORDER, FACTS
 from otiflake.operators.facts import Facts
-from otiflake.sources.store import EVENTS, Manifest, WarehouseStore
+from otiflake.sources.store import BUCKET_KEYS, EVENTS, Manifest, WarehouseStore, bucket_of
 from otiflake.sources.tables import Inputs
 
 EPOCH = dt.date(1900, 1, 1)
@@ -44,6 +44,7 @@ class Applied:
     tables: dict[str, object]
     new_events: object
     audit: DataFrame
+    touched: dict[str, set[int]]
 
 
 def _code_dim(existing: DataFrame, staged: DataFrame, code: str, name: str, attrs: list[str], id_col: str,
@@ -74,49 +75,74 @@ def seed_dimensions(spark: SparkSession, inputs: Inputs, calendar: tuple[str, st
     }
 
 
-def apply_drops(state: dict[str, DataFrame], stg: Inputs, reprocess_days: int = 3,
+def _buckets(df: DataFrame, table: str, n: int) -> set[int]:
+    """Buckets of ``table`` that the keys in ``df`` fall into (at most ``n`` small ints)."""
+    rows = df.select(bucket_of(BUCKET_KEYS[table], n).alias("b")).distinct().collect()
+    return {r.b for r in rows}
+
+
+def apply_drops(store: WarehouseStore, m: Manifest, stg: Inputs, reprocess_days: int = 3,
                 preserve_names: bool = False) -> Applied:
-    """Apply the staged drops in ``stg`` (any number of days) on top of ``state``.
+    """Apply the staged drops in ``stg`` (any number of days) on top of version ``m``.
 
+    Only the fact buckets that the drops' keys fall into are read and
+    rewritten; new surrogate ids continue from the maxima the manifest keeps.
     Foreign keys are not enforced here; :func:`daily_load` validates first.
     Facts resolve dimension ids from the freshly written dimensions, so the
-    fact entries are callables of the written tables.
+    fact entries are callables of a reader over the version being written.
     """
-    s = state
+    n = m.buckets
+
+    def read(table: str, buckets: set[int] | None = None) -> DataFrame:
+        return store.read(table, m, buckets)
+
     dim = {
-        "dim_date": s["dim_date"],
-        "dim_service_level": s["dim_service_level"],
-        "dim_customer": _code_dim(s["dim_customer"], stg.stg_orders, "customer_code", "customer_name",
+        "dim_date": read("dim_date"),
+        "dim_service_level": read("dim_service_level"),
+        "dim_customer": _code_dim(read("dim_customer"), stg.stg_orders, "customer_code", "customer_name",
                                   ["customer_segment", "country", "region"], "customer_id", preserve_names),
-        "dim_product": _code_dim(s["dim_product"], stg.stg_order_lines, "sku", "product_name",
+        "dim_product": _code_dim(read("dim_product"), stg.stg_order_lines, "sku", "product_name",
                                  ["product_category", "uom"], "product_id", preserve_names),
-        "dim_warehouse": _code_dim(s["dim_warehouse"], stg.stg_shipments, "warehouse_code", "warehouse_name",
+        "dim_warehouse": _code_dim(read("dim_warehouse"), stg.stg_shipments, "warehouse_code", "warehouse_name",
                                    ["country", "region", "city"], "warehouse_id", preserve_names),
-        "dim_carrier": _code_dim(s["dim_carrier"], stg.stg_shipments, "carrier_code", "carrier_name",
+        "dim_carrier": _code_dim(read("dim_carrier"), stg.stg_shipments, "carrier_code", "carrier_name",
                                  ["carrier_type"], "carrier_id", preserve_names),
     }
     lane_vals = ["origin_region", "dest_region", "distance_km"]
     lanes_in = loads.staged_lanes(stg.stg_shipments).join(
         stg.stg_shipments.groupBy(*LANE_KEY).agg(F.min("run_date").alias("_first_run")), LANE_KEY
     )
-    dim["dim_lane"] = upsert(s["dim_lane"], lanes_in, LANE_KEY, lane_vals, "lane_id", ["_first_run", *LANE_KEY])
+    dim["dim_lane"] = upsert(read("dim_lane"), lanes_in, LANE_KEY, lane_vals, "lane_id", ["_first_run", *LANE_KEY])
+
+    touched: dict[str, set[int]] = {}
+    existing: dict[str, DataFrame] = {}
+
+    def stored(table: str, incoming: DataFrame) -> DataFrame:
+        touched[table] = _buckets(incoming, table, n)
+        existing[table] = read(table, touched[table])
+        return existing[table]
 
     # Orders: loadable rows only (named customer, known service level).
-    levels = s["dim_service_level"].select("service_level_code")
+    levels = dim["dim_service_level"].select("service_level_code")
     orders_st = stg.stg_orders.where(F.col("customer_code").isNotNull()).join(levels, "service_level_code", "left_semi")
     orders_in = latest_per_key(orders_st, ["order_id"], loads.ORDER_VALUES)
-    orders = upsert(s["fact_orders"], orders_in, ["order_id"], loads.ORDER_VALUES)
+    orders = upsert(stored("fact_orders", orders_in), orders_in, ["order_id"], loads.ORDER_VALUES)
 
     # Order lines: rows naming a SKU.
     lines_st = loads.loadable_lines(stg.stg_order_lines)
     lines_in = latest_per_key(lines_st, LINE_KEY, loads.LINE_VALUES).join(
         lines_st.groupBy(*LINE_KEY).agg(F.min("run_date").alias("_first_run")), LINE_KEY
     )
-    lines = upsert(s["fact_order_lines"], lines_in, LINE_KEY, loads.LINE_VALUES, "order_line_id",
-                   ["_first_run", *LINE_KEY])
-
-    # Children of lines apply once their line is stored or loadable in the same or an earlier drop.
-    known = s["fact_order_lines"].select(*LINE_KEY, F.lit(EPOCH).alias("run_date"))
+    lines = upsert(stored("fact_order_lines", lines_in), lines_in, LINE_KEY, loads.LINE_VALUES, "order_line_id",
+                   ["_first_run", *LINE_KEY], m.max_ids.get("fact_order_lines", 0))
+
+    # Children of lines apply once their line is stored or loadable in the same or an
+    # earlier drop.  Lines and their children share a bucketing, so the stored lines
+    # needed are those in the children's buckets.
+    children = stg.stg_promises.select(*LINE_KEY).unionByName(stg.stg_shipment_lines.select(*LINE_KEY))
+    known = read("fact_order_lines", _buckets(children, "fact_order_lines", n)).select(
+        *LINE_KEY, F.lit(EPOCH).alias("run_date")
+    )
     first = known.unionByName(lines_st.select(*LINE_KEY, "run_date")).groupBy(*LINE_KEY).agg(
         F.min("run_date").alias("line_first_run")
     )
@@ -129,19 +155,19 @@ def apply_drops(state: dict[str, DataFrame], stg: Inputs, reprocess_days: int =
     prom_in = latest_per_key(prom_st, LINE_KEY, loads.PROMISE_VALUES).join(
         prom_st.groupBy(*LINE_KEY).agg(F.min("run_date").alias("_first_run")), LINE_KEY
     )
-    promises = upsert(s["fact_promises"], prom_in, LINE_KEY, loads.PROMISE_VALUES, "promise_id",
-                      ["_first_run", *LINE_KEY])
+    promises = upsert(stored("fact_promises", prom_in), prom_in, LINE_KEY, loads.PROMISE_VALUES, "promise_id",
+                      ["_first_run", *LINE_KEY], m.max_ids.get("fact_promises", 0))
 
     ship_in = latest_per_key(stg.stg_shipments, ["shipment_id"], loads.SHIPMENT_VALUES)
-    shipments = upsert(s["fact_shipments"], ship_in, ["shipment_id"], loads.SHIPMENT_VALUES)
+    shipments = upsert(stored("fact_shipments", ship_in), ship_in, ["shipment_id"], loads.SHIPMENT_VALUES)
 
     sl_key = ["shipment_id", *LINE_KEY]
     sl_st = applied(stg.stg_shipment_lines)
     sl_in = latest_per_key(sl_st, sl_key, ["shipped_qty"]).join(
         sl_st.groupBy(*sl_key).agg(F.min("run_date").alias("_first_run")), sl_key
     )
-    ship_lines = upsert(s["fact_shipment_lines"], sl_in, sl_key, ["shipped_qty"], "shipment_line_id",
-                        ["_first_run", *sl_key])
+    ship_lines = upsert(stored("fact_shipment_lines", sl_in), sl_in, sl_key, ["shipped_qty"], "shipment_line_id",
+                        ["_first_run", *sl_key], m.max_ids.get("fact_shipment_lines", 0))
 
     # Events: insert-only.  Only stored events dated inside the drops' windows can
     # share a key with a staged one, so the anti join reads just those partitions.
@@ -151,53 +177,54 @@ def apply_drops(state: dict[str, DataFrame], stg: Inputs, reprocess_days: int =
         new_events_rows = ev_st.where(F.lit(False))
     else:
         lo = bounds[0] - dt.timedelta(days=reprocess_days - 1)
-        stored = s[EVENTS].where(F.col("event_date").between(F.lit(lo), F.lit(bounds[1]))).select(*EVENT_KEY).distinct()
-        fresh = ev_st.join(stored, EVENT_KEY, "left_anti")
+        stored_ev = read(EVENTS).where(F.col("event_date").between(F.lit(lo), F.lit(bounds[1])))
+        fresh = ev_st.join(stored_ev.select(*EVENT_KEY).distinct(), EVENT_KEY, "left_anti")
         new_events_rows = loads.classify_events(fresh, reprocess_days).where(F.col("load_outcome") == "loaded")
     ev_cols = ["shipment_id", "event_type", "event_time", "event_city", "event_country", "ingested_at"]
-    base_event = max_id(s[EVENTS], "event_id")
     new_events = assign_keys(
         new_events_rows.select(*ev_cols, "run_date", F.to_date("event_time").alias("event_date")),
         ["run_date", *EVENT_KEY, "ingested_at", "event_city", "event_country"],
         "event_id",
-        base_event,
+        m.max_ids.get(EVENTS, 0),
     )
 
-    audit = _audit(s, orders_st, lines_st, prom_st, stg.stg_shipments, sl_st, new_events)
+    audit = _audit(existing, orders_st, lines_st, prom_st, stg.stg_shipments, sl_st, new_events)
 
-    def fact_orders(w: dict[str, DataFrame]) -> DataFrame:
+    def fact_orders(r) -> DataFrame:
         return (
-            orders.join(w["dim_customer"].select("customer_code", "customer_id"), "customer_code", "left")
-            .join(w["dim_service_level"].select("service_level_code", "service_level_id"), "service_level_code", "left")
+            orders.join(r("dim_customer").select("customer_code", "customer_id"), "customer_code", "left")
+            .join(r("dim_service_level").select("service_level_code", "service_level_id"), "service_level_code", "left")
             .withColumn("created_date", F.to_date("order_created_at"))
         )
 
-    def fact_order_lines(w):
-        return lines.join(w["dim_product"].select("sku", "product_id"), "sku", "left").withColumn(
+    def fact_order_lines(r) -> DataFrame:
+        return lines.join(r("dim_product").select("sku", "product_id"), "sku", "left").withColumn(
             "created_date", F.to_date("order_line_created_at")
         )
 
-    def fact_promises(w):
-        return promises.join(w["fact_order_lines"].select(*LINE_KEY, "order_line_id"), LINE_KEY, "left")
+    def fact_promises(r) -> DataFrame:
+        ids = r("fact_order_lines", touched["fact_promises"]).select(*LINE_KEY, "order_line_id")
+        return promises.join(ids, LINE_KEY, "left")
 
-    def fact_shipments(w):
+    def fact_shipments(r) -> DataFrame:
         return (
-            shipments.join(w["dim_carrier"].select("carrier_code", "carrier_id"), "carrier_code", "left")
-            .join(w["dim_warehouse"].select("warehouse_code", "warehouse_id"), "warehouse_code", "left")
-            .join(w["dim_lane"].select(*LANE_KEY, "lane_id"), LANE_KEY, "left")
+            shipments.join(r("dim_carrier").select("carrier_code", "carrier_id"), "carrier_code", "left")
+            .join(r("dim_warehouse").select("warehouse_code", "warehouse_id"), "warehouse_code", "left")
+            .join(r("dim_lane").select(*LANE_KEY, "lane_id"), LANE_KEY, "left")
             .withColumn("created_date", F.to_date("shipment_created_at"))
         )
 
-    def fact_shipment_lines(w):
-        return ship_lines.join(w["fact_order_lines"].select(*LINE_KEY, "order_line_id"), LINE_KEY, "left")
+    def fact_shipment_lines(r) -> DataFrame:
+        ids = r("fact_order_lines", touched["fact_shipment_lines"]).select(*LINE_KEY, "order_line_id")
+        return ship_lines.join(ids, LINE_KEY, "left")
 
     tables = {**dim, "fact_orders": fact_orders, "fact_order_lines": fact_order_lines,
               "fact_promises": fact_promises, "fact_shipments": fact_shipments,
               "fact_shipment_lines": fact_shipment_lines}
-    return Applied(tables, new_events, audit)
+    return Applied(tables, new_events, audit, touched)
 
 
-def _audit(s, orders_st, lines_st, prom_st, ship_st, sl_st, new_events) -> DataFrame:
+def _audit(s: dict[str, DataFrame], orders_st, lines_st, prom_st, ship_st, sl_st, new_events) -> DataFrame:
     """Per drop and fact table: keys inserted and keys whose stored values changed."""
     parts = [
         ("fact_orders", change_log(s["fact_orders"], orders_st, ["order_id"], loads.ORDER_VALUES)),
@@ -263,6 +290,12 @@ def failures(stg: Inputs, state_orders: DataFrame, days: list[dt.date], reproces
 # ---------------------------------------------------------------------------
 
 
+def _orders_of_lines(store: WarehouseStore, m: Manifest, inputs: Inputs, lo: dt.date, hi: dt.date) -> DataFrame:
+    """Stored orders in the buckets that the staged lines of ``[lo, hi]`` refer to."""
+    lines = inputs.stg_order_lines.where(F.col("run_date").between(F.lit(lo), F.lit(hi)))
+    return store.read("fact_orders", m, _buckets(lines, "fact_orders", m.buckets))
+
+
 def _staged_between(inputs: Inputs, lo: dt.date, hi: dt.date) -> Inputs:
     sel = {n: df.where(F.col("run_date").between(F.lit(lo), F.lit(hi))) for n, df in inputs.staging().items()}
     return inputs.with_staging(**sel)
@@ -276,11 +309,13 @@ def _days(lo: dt.date, hi: dt.date) -> list[dt.date]:
     return [lo + dt.timedelta(days=k) for k in range((hi - lo).days + 1)]
 
 
-def create_warehouse(store: WarehouseStore, inputs: Inputs, calendar: tuple[str, str], reset: bool = False) -> Manifest:
+def create_warehouse(store: WarehouseStore, inputs: Inputs, calendar: tuple[str, str], reset: bool = False,
+                     buckets: int | None = None) -> Manifest:
     """Publish the first version: dimensions seeded from master data, no facts.
 
     With ``reset`` a new empty version replaces the star tables of an
     existing warehouse; staging partitions and audit logs are kept.
+    ``buckets`` sets how many buckets each upserted fact is split into.
     """
     current = store.manifest()
     if current.version and not reset:
@@ -289,7 +324,7 @@ def create_warehouse(store: WarehouseStore, inputs: Inputs, calendar: tuple[str,
     seeded = seed_dimensions(spark, inputs, calendar)
     empty = {t: spark.createDataFrame([], FACTS[t]) for t in FACTS}
     tables = {**seeded, **{t: empty[t] for t in FACTS if t != EVENTS}}
-    return store.publish(tables, empty[EVENTS], None, keep_events=False)
+    return store.publish(tables, empty[EVENTS], None, keep_events=False, buckets=buckets)
 
 
 def bootstrap(store: WarehouseStore, inputs: Inputs, until: dt.date, reprocess_days: int = 3) -> Manifest:
@@ -299,8 +334,8 @@ def bootstrap(store: WarehouseStore, inputs: Inputs, until: dt.date, reprocess_d
     if first is None or first >= until:
         return m
     stg = _staged_between(inputs, EPOCH, until - dt.timedelta(days=1))
-    applied = apply_drops(store.state(m), stg, reprocess_days)
-    return store.publish(applied.tables, applied.new_events, until - dt.timedelta(days=1))
+    applied = apply_drops(store, m, stg, reprocess_days)
+    return store.publish(applied.tables, applied.new_events, until - dt.timedelta(days=1), touched=applied.touched)
 
 
 def load_days(
@@ -328,7 +363,7 @@ def load_days(
     days = _days(start, end)
     if not days:
         return spark.createDataFrame([], "run_date date, status string")
-    problems = failures(inputs, store.read("fact_orders", m), days, reprocess_days)
+    problems = failures(inputs, _orders_of_lines(store, m, inputs, days[0], days[-1]), days, reprocess_days)
     bad = min(problems) if problems else None
     good = [d for d in days if bad is None or d < bad]
     size = chunk_days or max(1, len(good))
@@ -342,9 +377,9 @@ def load_days(
             "etl_run_audit",
             _run_rows(spark, [(ids[d], d, reprocess_days, started, None, "STARTED", None) for d in chunk]),
         )
-        applied = apply_drops(store.state(m), _staged_between(inputs, chunk[0], chunk[-1]), reprocess_days)
+        applied = apply_drops(store, m, _staged_between(inputs, chunk[0], chunk[-1]), reprocess_days)
         audit_rows = applied.audit.collect()
-        m = store.publish(applied.tables, applied.new_events, chunk[-1], on_progress)
+        m = store.publish(applied.tables, applied.new_events, chunk[-1], on_progress, touched=applied.touched)
         finished = dt.datetime.now()
         store.append_audit(
             "etl_run_audit",
@@ -385,7 +420,7 @@ def daily_load(store: WarehouseStore, inputs: Inputs, run_date: dt.date, reproce
     spark = store.spark
     m = store.manifest()
     stg = _staged_between(inputs, run_date, run_date)
-    problems = failures(inputs, store.read("fact_orders", m), [run_date], reprocess_days)
+    problems = failures(inputs, _orders_of_lines(store, m, inputs, run_date, run_date), [run_date], reprocess_days)
     run_id = store.next_run_id()
     started = dt.datetime.now()
     store.append_audit("etl_run_audit", _run_rows(spark, [(run_id, run_date, reprocess_days, started, None, "STARTED", None)]))
@@ -398,9 +433,10 @@ def daily_load(store: WarehouseStore, inputs: Inputs, run_date: dt.date, reproce
         rows = [(t, "FAILED", 0, 0) for t in FACT_ORDER]
         return spark.createDataFrame(rows, "table_name string, status string, inserted_rows long, updated_rows long")
     try:
-        applied = apply_drops(store.state(m), stg, reprocess_days)
+        applied = apply_drops(store, m, stg, reprocess_days)
         audit_rows = applied.audit.collect()
-        store.publish(applied.tables, applied.new_events, max(run_date, m.last_run_date or run_date))
+        store.publish(applied.tables, applied.new_events, max(run_date, m.last_run_date or run_date),
+                      touched=applied.touched)
     except Exception as exc:
         store.append_audit(
             "etl_run_audit",

@@ -3,11 +3,18 @@
 Layout under the warehouse root::
 
     staging/<stg table>/run_date=YYYY-MM-DD/   daily drops, one partition per day
-    versions/<n>-<commit>/<star table>/        snapshot of dimensions and upserted facts
+    versions/<n>-<commit>/<dimension>/         full snapshot of each dimension
+    versions/<n>-<commit>/<fact>/bucket=<b>/   the buckets of an upserted fact this version rewrote
     versions/<n>-<commit>/_manifest/           written last: the commit of version n
     events/commit=<id>/event_date=.../         insert-only tracking events, by commit
     audit/etl_run_audit/, audit/etl_table_audit/   append-only audit logs
 
+Upserted facts are bucketed by a hash of their business key (facts keyed by
+order line share one bucketing, so their lookups stay bucket-local).  A load
+rewrites only the buckets its drops touch; the manifest maps every bucket of
+every fact to the version folder that holds it, so a daily load costs the
+size of the touched buckets, not of the whole history.
+
 A version becomes visible only when its manifest exists, so a job that dies
 half-way publishes nothing: readers keep using the previous manifest, and
 the stray files are never read (every attempt writes to a folder of its own,
@@ -24,12 +31,16 @@ import uuid
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from otiflake.sources.schemas import AUDIT, DIMENSIONS, FACTS, STAGING
 
+PART = T.StructType(
+    [T.StructField("table", T.StringType()), T.StructField("bucket", T.IntegerType()),
+     T.StructField("folder", T.StringType())]
+)
 MANIFEST_SCHEMA = T.StructType(
     [
         T.StructField("version", T.LongType()),
@@ -37,12 +48,34 @@ MANIFEST_SCHEMA = T.StructType(
         T.StructField("folder", T.StringType()),
         T.StructField("last_run_date", T.DateType()),
         T.StructField("event_commits", T.ArrayType(T.StringType())),
+        T.StructField("buckets", T.IntegerType()),
+        T.StructField("parts", T.ArrayType(PART)),
+        T.StructField("max_ids", T.MapType(T.StringType(), T.LongType())),
         T.StructField("created_at", T.TimestampNTZType()),
     ]
 )
 
-SNAPSHOT_TABLES = [*DIMENSIONS, *[t for t in FACTS if t != "fact_tracking_events"]]
 EVENTS = "fact_tracking_events"
+# Upserted facts and the key columns their buckets hash.
+BUCKET_KEYS = {
+    "fact_orders": ["order_id"],
+    "fact_order_lines": ["order_id", "line_number"],
+    "fact_promises": ["order_id", "line_number"],
+    "fact_shipments": ["shipment_id"],
+    "fact_shipment_lines": ["order_id", "line_number"],
+}
+SNAPSHOT_TABLES = [*DIMENSIONS, *BUCKET_KEYS]
+# Buckets per upserted fact for a new warehouse; choose so one bucket stays
+# around a gigabyte at the expected size (thousands for tens of terabytes).
+DEFAULT_BUCKETS = 16
+# Surrogate-id column of each bucketed fact whose maximum the manifest keeps.
+FACT_IDS = {"fact_order_lines": "order_line_id", "fact_promises": "promise_id",
+            "fact_shipment_lines": "shipment_line_id", EVENTS: "event_id"}
+
+
+def bucket_of(columns: list[str], buckets: int) -> Column:
+    """Bucket number of a row: a 64-bit hash of its key columns modulo the bucket count."""
+    return F.pmod(F.xxhash64(*[F.col(c) for c in columns]), F.lit(buckets)).cast("int")
 
 
 @dataclass
@@ -52,6 +85,12 @@ class Manifest:
     folder: str | None = None
     last_run_date: dt.date | None = None
     event_commits: list[str] = field(default_factory=list)
+    buckets: int = DEFAULT_BUCKETS
+    parts: list[tuple[str, int, str]] = field(default_factory=list)
+    max_ids: dict[str, int] = field(default_factory=dict)
+
+    def folders(self, table: str, buckets: set[int] | None = None) -> dict[int, str]:
+        return {b: f for t, b, f in self.parts if t == table and (buckets is None or b in buckets)}
 
 
 class WarehouseStore:
@@ -78,17 +117,30 @@ class WarehouseStore:
             row = None
         if row is None:
             return Manifest()
-        return Manifest(row.version, row.commit, row.folder, row.last_run_date, list(row.event_commits or []))
+        return Manifest(
+            row.version, row.commit, row.folder, row.last_run_date, list(row.event_commits or []),
+            row.buckets or DEFAULT_BUCKETS, [(p.table, p.bucket, p.folder) for p in row.parts or []],
+            dict(row.max_ids or {}),
+        )
 
     # -- reads -------------------------------------------------------------
-    def read(self, table: str, manifest: Manifest | None = None) -> DataFrame:
-        """One star table as of ``manifest`` (default: the latest)."""
+    def read(self, table: str, manifest: Manifest | None = None, buckets: set[int] | None = None) -> DataFrame:
+        """One star table as of ``manifest`` (default: the latest).
+
+        For a bucketed fact, ``buckets`` restricts the read to those buckets;
+        only their folders are listed and scanned.
+        """
         m = manifest or self.manifest()
         if table == EVENTS:
             return self._read_events(m)
         schema = DIMENSIONS.get(table) or FACTS[table]
         if m.version == 0:
             return self._empty(schema)
+        if table in BUCKET_KEYS:
+            paths = [self.path("versions", f, table, f"bucket={b}") for b, f in sorted(m.folders(table, buckets).items())]
+            if not paths:
+                return self._empty(schema)
+            return self.spark.read.schema(schema).parquet(*paths)
         return self.spark.read.schema(schema).parquet(self.path("versions", m.folder, table))
 
     def _read_events(self, m: Manifest) -> DataFrame:
@@ -99,53 +151,82 @@ class WarehouseStore:
         stored = self.spark.read.schema(schema).option("basePath", self.path("events")).parquet(*paths)
         return stored.select(*schema.names)
 
-    def state(self, manifest: Manifest | None = None) -> dict[str, DataFrame]:
-        m = manifest or self.manifest()
-        return {t: self.read(t, m) for t in [*SNAPSHOT_TABLES, EVENTS]}
-
     # -- publish -----------------------------------------------------------
     def publish(
         self,
-        tables: dict[str, DataFrame],
-        new_events: DataFrame,
+        tables: dict[str, object],
+        new_events: object,
         last_run_date: dt.date | None,
         on_progress=None,
         keep_events: bool = True,
         commit_prefix: str = "",
+        touched: dict[str, set[int]] | None = None,
+        buckets: int | None = None,
     ) -> Manifest:
-        """Write a new version: snapshots in dependency order, new events, then the manifest.
-
-        ``tables`` maps every snapshot table to its new contents; entries may
-        be callables taking the already written tables (so facts can resolve
-        the ids of freshly written dimensions).  ``keep_events=False`` starts
-        the events fact afresh (a reset).
+        """Write a new version: dimensions, touched fact buckets, new events, then the manifest.
+
+        ``tables`` maps every snapshot table to its new contents -- for a
+        bucketed fact, only the rows of the buckets listed in ``touched``
+        (all buckets when ``touched`` has no entry for it).  Entries may be
+        callables taking a reader ``read(table, buckets)`` over the version
+        being written, so facts can resolve ids of freshly written tables.
+        ``keep_events=False`` starts the events fact afresh (a reset);
+        ``buckets`` sets the bucket count of a warehouse's first version.
         """
         prev = self.manifest()
         version = prev.version + 1
         commit = f"{commit_prefix}{uuid.uuid4().hex}"
         folder = f"{version:010d}-{commit}"
-        written: dict[str, DataFrame] = {}
+        n = buckets if (buckets and not prev.parts) else prev.buckets
+        parts = {(t, b): f for t, b, f in prev.parts}
+        max_ids = dict(prev.max_ids)
+        draft = Manifest(version, commit, folder, last_run_date, [], n, [], max_ids)
+
+        def reader(table: str, buckets: set[int] | None = None) -> DataFrame:
+            draft.parts = [(t, b, f) for (t, b), f in parts.items()]
+            return self.read(table, draft, buckets)
+
         for name in SNAPSHOT_TABLES:
             df = tables[name]
-            df = df(written) if callable(df) else df
-            target = self.path("versions", folder, name)
+            df = df(reader) if callable(df) else df
             schema = DIMENSIONS.get(name) or FACTS[name]
-            df.select(*schema.names).write.mode("errorifexists").parquet(target)
-            written[name] = self.spark.read.schema(schema).parquet(target)
+            target = self.path("versions", folder, name)
+            if name in BUCKET_KEYS:
+                out = df.select(*schema.names).withColumn("bucket", bucket_of(BUCKET_KEYS[name], n))
+                # One writer per bucket: a bucket becomes a few large files, not one per task.
+                out = out.repartition(F.col("bucket"))
+                out.write.mode("errorifexists").partitionBy("bucket").parquet(target)
+                written = (touched or {}).get(name)
+                if written is None:
+                    with_bucket = T.StructType([*schema.fields, T.StructField("bucket", T.IntegerType())])
+                    back = self.spark.read.schema(with_bucket).parquet(target)
+                    written = {r.bucket for r in back.select("bucket").distinct().collect()}
+                    for key in [k for k in parts if k[0] == name]:
+                        del parts[key]
+                for b in written:
+                    parts[(name, b)] = folder
+                if name in FACT_IDS and written:
+                    top = self.read(name, Manifest(version, commit, folder, parts=[(name, b, folder) for b in written]))
+                    new_max = top.agg(F.max(FACT_IDS[name])).first()[0]
+                    max_ids[name] = max(int(new_max or 0), int(max_ids.get(name, 0)))
+            else:
+                df.select(*schema.names).write.mode("errorifexists").parquet(target)
             if on_progress:
                 on_progress(name)
-        events = new_events(written) if callable(new_events) else new_events
-        (
-            events.select(*FACTS[EVENTS].names)
-            .write.mode("errorifexists")
-            .partitionBy("event_date")
-            .parquet(self.path("events", f"commit={commit}"))
-        )
+        events = new_events(reader) if callable(new_events) else new_events
+        ev_path = self.path("events", f"commit={commit}")
+        events.select(*FACTS[EVENTS].names).write.mode("errorifexists").partitionBy("event_date").parquet(ev_path)
+        ev_max = self.spark.read.schema(FACTS[EVENTS]).parquet(ev_path).agg(F.max("event_id")).first()[0]
+        if not keep_events:
+            max_ids.pop(EVENTS, None)
+        max_ids[EVENTS] = max(int(ev_max or 0), int(max_ids.get(EVENTS, 0)))
         if on_progress:
             on_progress(EVENTS)
         kept = prev.event_commits if keep_events else []
-        manifest = Manifest(version, commit, folder, last_run_date, [*kept, commit])
-        row = (version, commit, folder, last_run_date, manifest.event_commits, dt.datetime.now())
+        manifest = Manifest(version, commit, folder, last_run_date, [*kept, commit], n,
+                            [(t, b, f) for (t, b), f in sorted(parts.items())], max_ids)
+        row = (version, commit, folder, last_run_date, manifest.event_commits, n,
+               [(t, b, f) for t, b, f in manifest.parts], max_ids, dt.datetime.now())
         self.spark.createDataFrame([row], MANIFEST_SCHEMA).coalesce(1).write.json(
             self.path("versions", folder, "_manifest")
         )

@@ -162,8 +162,9 @@ def apply_otif_batch(batch: DataFrame, batch_id: int, store: WarehouseStore, out
     drops = {n: _unpack(batch, n) for n in STAGING}
     inputs = Inputs(**drops, **_masters(store))
     before = marts.line_status(wh.stored_facts(store, m)).select(*LINE_KEY, "promised_delivery_date")
-    applied = wh.apply_drops(store.state(m), inputs, reprocess_days)
-    new_m = store.publish(applied.tables, applied.new_events, m.last_run_date, commit_prefix=f"batch{batch_id}-")
+    applied = wh.apply_drops(store, m, inputs, reprocess_days)
+    new_m = store.publish(applied.tables, applied.new_events, m.last_run_date, commit_prefix=f"batch{batch_id}-",
+                          touched=applied.touched)
     after_facts = wh.stored_facts(store, new_m)
     status = marts.line_status(after_facts)
     moved = drops["stg_shipments"].select("shipment_id").unionByName(

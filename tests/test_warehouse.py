@@ -175,3 +175,18 @@ def test_failed_day_stops_the_range_and_publishes_nothing(spark, sample_dir, tmp
     assert _facts_rows(wh.stored_facts(store)) == _facts_rows(load_facts(clean_prefix, 3))
     audit = {r.run_date: r for r in wh.run_audit(store).collect()}
     assert audit[bad_day].status == "FAILED" and "not_null_customer_code" in audit[bad_day].error_message
+
+
+def test_a_daily_load_rewrites_only_touched_buckets(spark, sample_dir):
+    store, inputs, _ = _loaded(spark, sample_dir)
+    before = store.manifest()
+    wh.daily_load(store, inputs, DAYS[1], 3).collect()
+    after = store.manifest()
+    moved = {t: {b for t2, b, f in after.parts if t2 == t and f == after.folder} for t in ["fact_orders"]}
+    day_orders = inputs.stg_orders.where(F.col("run_date") == F.lit(DAYS[1]))
+    expected = {r.b for r in day_orders.select(
+        F.pmod(F.xxhash64("order_id"), F.lit(before.buckets)).cast("int").alias("b")).distinct().collect()}
+    assert moved["fact_orders"] == expected
+    assert len(expected) < before.buckets
+    untouched = {b: f for t, b, f in before.parts if t == "fact_orders" and b not in expected}
+    assert all(after.folders("fact_orders")[b] == f for b, f in untouched.items())
