@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -59,20 +60,24 @@ def _code_dim(existing: DataFrame, staged: DataFrame, code: str, name: str, attr
 
 
 def seed_dimensions(spark: SparkSession, inputs: Inputs, calendar: tuple[str, str]) -> dict[str, DataFrame]:
-    """Dimensions seeded from master data (ids by code order), with no facts."""
-    def seeded(df: DataFrame, code: str, id_col: str) -> DataFrame:
-        return assign_keys(df, [code], id_col, 0)
+    """Dimensions seeded from master data (ids by code order), with no facts.
 
+    The six id assignments are independent, so their jobs are submitted
+    concurrently.
+    """
     network = dims.build_lane_network(inputs.warehouse_master, inputs.destination_cities)
-    return {
-        "dim_date": dims.build_dim_date(spark, *calendar),
-        "dim_customer": seeded(inputs.customer_master, "customer_code", "customer_id"),
-        "dim_product": seeded(inputs.product_master, "sku", "product_id"),
-        "dim_warehouse": seeded(inputs.warehouse_master, "warehouse_code", "warehouse_id"),
-        "dim_carrier": seeded(inputs.carrier_master, "carrier_code", "carrier_id"),
-        "dim_service_level": seeded(inputs.service_level_master, "service_level_code", "service_level_id"),
-        "dim_lane": assign_keys(network, LANE_KEY, "lane_id", 0),
+    specs = {
+        "dim_customer": (inputs.customer_master, ["customer_code"], "customer_id"),
+        "dim_product": (inputs.product_master, ["sku"], "product_id"),
+        "dim_warehouse": (inputs.warehouse_master, ["warehouse_code"], "warehouse_id"),
+        "dim_carrier": (inputs.carrier_master, ["carrier_code"], "carrier_id"),
+        "dim_service_level": (inputs.service_level_master, ["service_level_code"], "service_level_id"),
+        "dim_lane": (network, LANE_KEY, "lane_id"),
     }
+    with ThreadPoolExecutor(max_workers=len(specs)) as pool:
+        futures = {name: pool.submit(assign_keys, df, order, id_col, 0) for name, (df, order, id_col) in specs.items()}
+        seeded = {name: fut.result() for name, fut in futures.items()}
+    return {"dim_date": dims.build_dim_date(spark, *calendar), **seeded}
 
 
 def _buckets(df: DataFrame, table: str, n: int) -> set[int]:
@@ -96,24 +101,6 @@ def apply_drops(store: WarehouseStore, m: Manifest, stg: Inputs, reprocess_days:
     def read(table: str, buckets: set[int] | None = None) -> DataFrame:
         return store.read(table, m, buckets)
 
-    dim = {
-        "dim_date": read("dim_date"),
-        "dim_service_level": read("dim_service_level"),
-        "dim_customer": _code_dim(read("dim_customer"), stg.stg_orders, "customer_code", "customer_name",
-                                  ["customer_segment", "country", "region"], "customer_id", preserve_names),
-        "dim_product": _code_dim(read("dim_product"), stg.stg_order_lines, "sku", "product_name",
-                                 ["product_category", "uom"], "product_id", preserve_names),
-        "dim_warehouse": _code_dim(read("dim_warehouse"), stg.stg_shipments, "warehouse_code", "warehouse_name",
-                                   ["country", "region", "city"], "warehouse_id", preserve_names),
-        "dim_carrier": _code_dim(read("dim_carrier"), stg.stg_shipments, "carrier_code", "carrier_name",
-                                 ["carrier_type"], "carrier_id", preserve_names),
-    }
-    lane_vals = ["origin_region", "dest_region", "distance_km"]
-    lanes_in = loads.staged_lanes(stg.stg_shipments).join(
-        stg.stg_shipments.groupBy(*LANE_KEY).agg(F.min("run_date").alias("_first_run")), LANE_KEY
-    )
-    dim["dim_lane"] = upsert(read("dim_lane"), lanes_in, LANE_KEY, lane_vals, "lane_id", ["_first_run", *LANE_KEY])
-
     touched: dict[str, set[int]] = {}
     existing: dict[str, DataFrame] = {}
 
@@ -122,19 +109,9 @@ def apply_drops(store: WarehouseStore, m: Manifest, stg: Inputs, reprocess_days:
         existing[table] = read(table, touched[table])
         return existing[table]
 
-    # Orders: loadable rows only (named customer, known service level).
-    levels = dim["dim_service_level"].select("service_level_code")
+    levels = read("dim_service_level").select("service_level_code")
     orders_st = stg.stg_orders.where(F.col("customer_code").isNotNull()).join(levels, "service_level_code", "left_semi")
-    orders_in = latest_per_key(orders_st, ["order_id"], loads.ORDER_VALUES)
-    orders = upsert(stored("fact_orders", orders_in), orders_in, ["order_id"], loads.ORDER_VALUES)
-
-    # Order lines: rows naming a SKU.
     lines_st = loads.loadable_lines(stg.stg_order_lines)
-    lines_in = latest_per_key(lines_st, LINE_KEY, loads.LINE_VALUES).join(
-        lines_st.groupBy(*LINE_KEY).agg(F.min("run_date").alias("_first_run")), LINE_KEY
-    )
-    lines = upsert(stored("fact_order_lines", lines_in), lines_in, LINE_KEY, loads.LINE_VALUES, "order_line_id",
-                   ["_first_run", *LINE_KEY], m.max_ids.get("fact_order_lines", 0))
 
     # Children of lines apply once their line is stored or loadable in the same or an
     # earlier drop.  Lines and their children share a bucketing, so the stored lines
@@ -152,22 +129,66 @@ def apply_drops(store: WarehouseStore, m: Manifest, stg: Inputs, reprocess_days:
         return j.where(F.col("run_date") >= F.col("line_first_run")).drop("line_first_run")
 
     prom_st = applied(stg.stg_promises)
-    prom_in = latest_per_key(prom_st, LINE_KEY, loads.PROMISE_VALUES).join(
-        prom_st.groupBy(*LINE_KEY).agg(F.min("run_date").alias("_first_run")), LINE_KEY
-    )
-    promises = upsert(stored("fact_promises", prom_in), prom_in, LINE_KEY, loads.PROMISE_VALUES, "promise_id",
-                      ["_first_run", *LINE_KEY], m.max_ids.get("fact_promises", 0))
-
-    ship_in = latest_per_key(stg.stg_shipments, ["shipment_id"], loads.SHIPMENT_VALUES)
-    shipments = upsert(stored("fact_shipments", ship_in), ship_in, ["shipment_id"], loads.SHIPMENT_VALUES)
-
     sl_key = ["shipment_id", *LINE_KEY]
     sl_st = applied(stg.stg_shipment_lines)
-    sl_in = latest_per_key(sl_st, sl_key, ["shipped_qty"]).join(
-        sl_st.groupBy(*sl_key).agg(F.min("run_date").alias("_first_run")), sl_key
-    )
-    ship_lines = upsert(stored("fact_shipment_lines", sl_in), sl_in, sl_key, ["shipped_qty"], "shipment_line_id",
-                        ["_first_run", *sl_key], m.max_ids.get("fact_shipment_lines", 0))
+
+    def with_first_run(latest: DataFrame, staged: DataFrame, key: list[str]) -> DataFrame:
+        return latest.join(staged.groupBy(*key).agg(F.min("run_date").alias("_first_run")), key)
+
+    def lanes() -> DataFrame:
+        lanes_in = with_first_run(loads.staged_lanes(stg.stg_shipments), stg.stg_shipments, LANE_KEY)
+        return upsert(read("dim_lane"), lanes_in, LANE_KEY, ["origin_region", "dest_region", "distance_km"],
+                      "lane_id", ["_first_run", *LANE_KEY])
+
+    def orders() -> DataFrame:
+        inc = latest_per_key(orders_st, ["order_id"], loads.ORDER_VALUES)
+        return upsert(stored("fact_orders", inc), inc, ["order_id"], loads.ORDER_VALUES)
+
+    def lines() -> DataFrame:
+        inc = with_first_run(latest_per_key(lines_st, LINE_KEY, loads.LINE_VALUES), lines_st, LINE_KEY)
+        return upsert(stored("fact_order_lines", inc), inc, LINE_KEY, loads.LINE_VALUES, "order_line_id",
+                      ["_first_run", *LINE_KEY], m.max_ids.get("fact_order_lines", 0))
+
+    def promises() -> DataFrame:
+        inc = with_first_run(latest_per_key(prom_st, LINE_KEY, loads.PROMISE_VALUES), prom_st, LINE_KEY)
+        return upsert(stored("fact_promises", inc), inc, LINE_KEY, loads.PROMISE_VALUES, "promise_id",
+                      ["_first_run", *LINE_KEY], m.max_ids.get("fact_promises", 0))
+
+    def shipments() -> DataFrame:
+        inc = latest_per_key(stg.stg_shipments, ["shipment_id"], loads.SHIPMENT_VALUES)
+        return upsert(stored("fact_shipments", inc), inc, ["shipment_id"], loads.SHIPMENT_VALUES)
+
+    def ship_lines() -> DataFrame:
+        inc = with_first_run(latest_per_key(sl_st, sl_key, ["shipped_qty"]), sl_st, sl_key)
+        return upsert(stored("fact_shipment_lines", inc), inc, sl_key, ["shipped_qty"], "shipment_line_id",
+                      ["_first_run", *sl_key], m.max_ids.get("fact_shipment_lines", 0))
+
+    steps = {
+        "dim_customer": lambda: _code_dim(read("dim_customer"), stg.stg_orders, "customer_code", "customer_name",
+                                          ["customer_segment", "country", "region"], "customer_id", preserve_names),
+        "dim_product": lambda: _code_dim(read("dim_product"), stg.stg_order_lines, "sku", "product_name",
+                                         ["product_category", "uom"], "product_id", preserve_names),
+        "dim_warehouse": lambda: _code_dim(read("dim_warehouse"), stg.stg_shipments, "warehouse_code",
+                                           "warehouse_name", ["country", "region", "city"], "warehouse_id",
+                                           preserve_names),
+        "dim_carrier": lambda: _code_dim(read("dim_carrier"), stg.stg_shipments, "carrier_code", "carrier_name",
+                                         ["carrier_type"], "carrier_id", preserve_names),
+        "dim_lane": lanes,
+        "orders": orders,
+        "lines": lines,
+        "promises": promises,
+        "shipments": shipments,
+        "ship_lines": ship_lines,
+    }
+    # The steps are independent; each runs a few small jobs (bucket lookups, id
+    # assignment), so they are submitted concurrently.
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        futures = {name: pool.submit(fn) for name, fn in steps.items()}
+        done = {name: fut.result() for name, fut in futures.items()}
+    dim = {"dim_date": read("dim_date"), "dim_service_level": read("dim_service_level"),
+           **{k: v for k, v in done.items() if k.startswith("dim_")}}
+    orders, lines, promises = done["orders"], done["lines"], done["promises"]
+    shipments, ship_lines = done["shipments"], done["ship_lines"]
 
     # Events: insert-only.  Only stored events dated inside the drops' windows can
     # share a key with a staged one, so the anti join reads just those partitions.

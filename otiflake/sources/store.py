@@ -27,7 +27,9 @@ DataFrame reads; no locking, so one writer at a time.
 from __future__ import annotations
 
 import datetime as dt
+import threading
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
@@ -65,6 +67,12 @@ BUCKET_KEYS = {
     "fact_shipment_lines": ["order_id", "line_number"],
 }
 SNAPSHOT_TABLES = [*DIMENSIONS, *BUCKET_KEYS]
+# Publishing order: facts resolve ids from dimensions, children from order lines.
+PUBLISH_WAVES = [
+    [*DIMENSIONS, "fact_tracking_events"],
+    ["fact_orders", "fact_order_lines", "fact_shipments"],
+    ["fact_promises", "fact_shipment_lines"],
+]
 # Buckets per upserted fact for a new warehouse; choose so one bucket stays
 # around a gigabyte at the expected size (thousands for tens of terabytes).
 DEFAULT_BUCKETS = 16
@@ -180,48 +188,59 @@ class WarehouseStore:
         n = buckets if (buckets and not prev.parts) else prev.buckets
         parts = {(t, b): f for t, b, f in prev.parts}
         max_ids = dict(prev.max_ids)
+        if not keep_events:
+            max_ids.pop(EVENTS, None)
         draft = Manifest(version, commit, folder, last_run_date, [], n, [], max_ids)
+        lock = threading.Lock()
 
         def reader(table: str, buckets: set[int] | None = None) -> DataFrame:
-            draft.parts = [(t, b, f) for (t, b), f in parts.items()]
+            with lock:
+                draft.parts = [(t, b, f) for (t, b), f in parts.items()]
             return self.read(table, draft, buckets)
 
-        for name in SNAPSHOT_TABLES:
+        def write(name: str) -> None:
+            if name == EVENTS:
+                events = new_events(reader) if callable(new_events) else new_events
+                ev_path = self.path("events", f"commit={commit}")
+                out = events.select(*FACTS[EVENTS].names)
+                out.write.mode("errorifexists").partitionBy("event_date").parquet(ev_path)
+                top = self.spark.read.schema(FACTS[EVENTS]).parquet(ev_path).agg(F.max("event_id")).first()[0]
+                with lock:
+                    max_ids[EVENTS] = max(int(top or 0), int(max_ids.get(EVENTS, 0)))
+                return
             df = tables[name]
             df = df(reader) if callable(df) else df
             schema = DIMENSIONS.get(name) or FACTS[name]
             target = self.path("versions", folder, name)
-            if name in BUCKET_KEYS:
-                out = df.select(*schema.names).withColumn("bucket", bucket_of(BUCKET_KEYS[name], n))
-                # One writer per bucket: a bucket becomes a few large files, not one per task.
-                out = out.repartition(F.col("bucket"))
-                out.write.mode("errorifexists").partitionBy("bucket").parquet(target)
-                written = (touched or {}).get(name)
-                if written is None:
-                    with_bucket = T.StructType([*schema.fields, T.StructField("bucket", T.IntegerType())])
-                    back = self.spark.read.schema(with_bucket).parquet(target)
-                    written = {r.bucket for r in back.select("bucket").distinct().collect()}
+            if name not in BUCKET_KEYS:
+                df.select(*schema.names).write.mode("errorifexists").parquet(target)
+                return
+            out = df.select(*schema.names).withColumn("bucket", bucket_of(BUCKET_KEYS[name], n))
+            # One writer per bucket: a bucket becomes a few large files, not one per task.
+            out.repartition(F.col("bucket")).write.mode("errorifexists").partitionBy("bucket").parquet(target)
+            with_bucket = T.StructType([*schema.fields, T.StructField("bucket", T.IntegerType())])
+            back = self.spark.read.schema(with_bucket).parquet(target)
+            written = (touched or {}).get(name)
+            if written is None:
+                written = {r.bucket for r in back.select("bucket").distinct().collect()}
+            top = back.agg(F.max(FACT_IDS[name])).first()[0] if name in FACT_IDS and written else None
+            with lock:
+                if (touched or {}).get(name) is None:
                     for key in [k for k in parts if k[0] == name]:
                         del parts[key]
                 for b in written:
                     parts[(name, b)] = folder
-                if name in FACT_IDS and written:
-                    top = self.read(name, Manifest(version, commit, folder, parts=[(name, b, folder) for b in written]))
-                    new_max = top.agg(F.max(FACT_IDS[name])).first()[0]
-                    max_ids[name] = max(int(new_max or 0), int(max_ids.get(name, 0)))
-            else:
-                df.select(*schema.names).write.mode("errorifexists").parquet(target)
-            if on_progress:
-                on_progress(name)
-        events = new_events(reader) if callable(new_events) else new_events
-        ev_path = self.path("events", f"commit={commit}")
-        events.select(*FACTS[EVENTS].names).write.mode("errorifexists").partitionBy("event_date").parquet(ev_path)
-        ev_max = self.spark.read.schema(FACTS[EVENTS]).parquet(ev_path).agg(F.max("event_id")).first()[0]
-        if not keep_events:
-            max_ids.pop(EVENTS, None)
-        max_ids[EVENTS] = max(int(ev_max or 0), int(max_ids.get(EVENTS, 0)))
-        if on_progress:
-            on_progress(EVENTS)
+                if top is not None:
+                    max_ids[name] = max(int(top), int(max_ids.get(name, 0)))
+
+        # Tables of one wave only depend on earlier waves, so their jobs run concurrently.
+        for wave in PUBLISH_WAVES:
+            with ThreadPoolExecutor(max_workers=len(wave)) as pool:
+                futures = {pool.submit(write, name): name for name in wave}
+                for fut, name in futures.items():
+                    fut.result()
+                    if on_progress:
+                        on_progress(name)
         kept = prev.event_commits if keep_events else []
         manifest = Manifest(version, commit, folder, last_run_date, [*kept, commit], n,
                             [(t, b, f) for (t, b), f in sorted(parts.items())], max_ids)

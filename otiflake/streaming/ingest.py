@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from otiflake.operators import kpi, loads, marts
+from otiflake.operators.facts import Facts
 from otiflake.operators.loads import EVENT_KEY, LINE_KEY
 from otiflake.plans import warehouse as wh
 from otiflake.sources.schemas import MASTER, STAGING
@@ -136,11 +137,28 @@ def _unpack(batch: DataFrame, name: str) -> DataFrame:
     return rows.select("r.*")
 
 
-def affected_dates(before: DataFrame, after: DataFrame, touched: DataFrame) -> DataFrame:
-    """Promised dates whose daily figures may change: old and new dates of touched lines."""
-    keyed = touched.select(*LINE_KEY).distinct()
-    b = before.join(keyed, LINE_KEY, "left_semi").select("promised_delivery_date")
-    a = after.join(keyed, LINE_KEY, "left_semi").select("promised_delivery_date")
+def facts_for_lines(facts: Facts, lines: DataFrame) -> Facts:
+    """The facts that decide the status of the given order lines, and nothing else.
+
+    Line-keyed facts are semi-joined to the lines, events to the shipments of
+    their shipment lines; dimensions are kept as they are.
+    """
+    keys = lines.select(*LINE_KEY).distinct()
+    ship_lines = facts.shipment_lines.join(keys, LINE_KEY, "left_semi")
+    ships = ship_lines.select("shipment_id").distinct()
+    return Facts(**{
+        **facts.tables(),
+        "order_lines": facts.order_lines.join(keys, LINE_KEY, "left_semi"),
+        "promises": facts.promises.join(keys, LINE_KEY, "left_semi"),
+        "shipment_lines": ship_lines,
+        "events": facts.events.join(ships, "shipment_id", "left_semi"),
+    })
+
+
+def affected_dates(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Promised dates whose daily figures may change: old and new dates of the touched lines."""
+    b = before.select("promised_delivery_date")
+    a = after.select("promised_delivery_date")
     return b.unionByName(a).where(F.col("promised_delivery_date").isNotNull()).distinct()
 
 
@@ -148,10 +166,14 @@ def apply_otif_batch(batch: DataFrame, batch_id: int, store: WarehouseStore, out
                      reprocess_days: int) -> None:
     """Apply one micro-batch of staged rows to the warehouse and revise the daily OTIF rows it affects.
 
-    The warehouse version published for a batch carries the batch id, so a
-    batch replayed after its publish is not applied twice (its output is
-    then rebuilt from the published facts if it was not written); the
-    revised output is written as the batch's own output version.
+    Only lines the batch touches (their own rows, their promises or shipment
+    lines, or events and re-sends of their shipments) can change status, so
+    only their old and new promised dates are recomputed, from the lines
+    promised on those dates.  The warehouse version published for a batch
+    carries the batch id, so a batch replayed after its publish is not
+    applied twice (its output is then rebuilt from the published facts if it
+    was not written); the revised output is written as the batch's own
+    output version.
     """
     m = store.manifest()
     if m.commit and m.commit.startswith(f"batch{batch_id}-"):
@@ -161,12 +183,11 @@ def apply_otif_batch(batch: DataFrame, batch_id: int, store: WarehouseStore, out
     batch = batch.persist()
     drops = {n: _unpack(batch, n) for n in STAGING}
     inputs = Inputs(**drops, **_masters(store))
-    before = marts.line_status(wh.stored_facts(store, m)).select(*LINE_KEY, "promised_delivery_date")
+    before_facts = wh.stored_facts(store, m)
     applied = wh.apply_drops(store, m, inputs, reprocess_days)
     new_m = store.publish(applied.tables, applied.new_events, m.last_run_date, commit_prefix=f"batch{batch_id}-",
                           touched=applied.touched)
     after_facts = wh.stored_facts(store, new_m)
-    status = marts.line_status(after_facts)
     moved = drops["stg_shipments"].select("shipment_id").unionByName(
         drops["stg_tracking_events"].select("shipment_id")
     ).distinct()
@@ -175,11 +196,18 @@ def apply_otif_batch(batch: DataFrame, batch_id: int, store: WarehouseStore, out
         .unionByName(drops["stg_promises"].select(*LINE_KEY))
         .unionByName(drops["stg_shipment_lines"].select(*LINE_KEY))
         .unionByName(after_facts.shipment_lines.join(moved, "shipment_id", "left_semi").select(*LINE_KEY))
-    )
-    dates = affected_dates(before, status.select(*LINE_KEY, "promised_delivery_date"), touched)
-    revised = kpi.daily_otif(status.join(dates, "promised_delivery_date", "left_semi"))
+    ).distinct()
+    touched = touched.persist()
+    before = before_facts.promises.join(touched, LINE_KEY, "left_semi")
+    after = after_facts.promises.join(touched, LINE_KEY, "left_semi")
+    dates = affected_dates(before, after).persist()
+    dated_lines = after_facts.promises.join(dates, "promised_delivery_date", "left_semi").select(*LINE_KEY)
+    status = marts.line_status(facts_for_lines(after_facts, dated_lines))
+    revised = kpi.daily_otif(status)
     kept = output.latest().join(dates, "promised_delivery_date", "left_anti")
     output.write(kept.unionByName(revised.select(*kept.columns)), batch_id)
+    dates.unpersist()
+    touched.unpersist()
     batch.unpersist()
 
 
