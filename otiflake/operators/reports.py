@@ -7,10 +7,10 @@ and bounded memory per group, however large the group is.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from otiflake.functions import hours_between
+from otiflake.functions import hours_between, rate
 from otiflake.operators.loads import LINE_KEY
 
 
@@ -60,3 +60,41 @@ def transit_time_quantiles(shipments: DataFrame, deliveries: DataFrame, accuracy
         "carrier_code", "origin_city", "dest_city", "shipments",
         F.col("_q")[0].alias("p50_hours"), F.col("_q")[1].alias("p90_hours"),
     )
+
+
+def carrier_lateness_profile(rows: DataFrame) -> DataFrame:
+    """Per carrier and lateness bucket: delivered lines and their share of the carrier's deliveries.
+
+    Built on the delivery rows; a line counts once per carrier even when two
+    of its shipments travelled with that carrier.  The share is rounded
+    half-up to 4 places; the window runs over the aggregated result only.
+    """
+    delivered = rows.where(F.col("shipment_id").isNotNull() & F.col("actual_delivery_at").isNotNull())
+    per_line = delivered.select("carrier_code", *LINE_KEY, "lateness_bucket").distinct()
+    g = per_line.groupBy("carrier_code", "lateness_bucket").agg(F.count("*").alias("delivered_lines"))
+    total = F.sum("delivered_lines").over(Window.partitionBy("carrier_code"))
+    return g.withColumn("share", rate(F.col("delivered_lines"), total))
+
+
+# Lag buckets, in days from the event's date to its ingestion date.
+INGEST_LAG_BUCKETS = [("before event", None, -1), ("same day", 0, 0), ("1-2 days", 1, 2),
+                      ("3-15 days", 3, 15), ("16+ days", 16, None)]
+
+
+def event_ingest_lag(stg_tracking_events: DataFrame) -> DataFrame:
+    """Per drop and lag bucket: staged events by days between the event and its ingestion.
+
+    Shows how far back a drop reaches, which is what the load's look-back
+    window must cover; "before event" counts scans stamped after ingestion.
+    """
+    lag = F.datediff(F.to_date("ingested_at"), F.to_date("event_time"))
+    bucket = None
+    for label, lo, hi in INGEST_LAG_BUCKETS:
+        cond = F.lit(True)
+        if lo is not None:
+            cond = cond & (lag >= lo)
+        if hi is not None:
+            cond = cond & (lag <= hi)
+        bucket = F.when(cond, label) if bucket is None else bucket.when(cond, label)
+    tagged = stg_tracking_events.select("run_date", bucket.alias("lag_bucket"))
+    return tagged.groupBy("run_date", "lag_bucket").agg(F.count("*").alias("events"))

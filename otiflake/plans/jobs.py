@@ -463,3 +463,14 @@ def predict_late_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
     features = predict.line_features(f, marts.line_status(f)).persist()
     model = predict.train_risk_model(features)
     return predict.score_open_lines(model, features)
+
+
+def carrier_lateness_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How late each carrier's deliveries are: delivered lines per lateness bucket."""
+    _, f = _facts(spark, tables_dir)
+    return reports.carrier_lateness_profile(marts.delivery_rows(f))
+
+
+def event_ingest_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per drop, staged events by days between event and ingestion."""
+    return reports.event_ingest_lag(Inputs.read(spark, tables_dir).stg_tracking_events)
