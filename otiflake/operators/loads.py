@@ -22,6 +22,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from otiflake.functions import avg2
+
 LINE_KEY = ["order_id", "line_number"]
 LANE_KEY = ["origin_country", "origin_city", "dest_country", "dest_city"]
 EVENT_KEY = ["shipment_id", "event_type", "event_time"]
@@ -401,3 +403,30 @@ def lane_conflicts(stg_shipments: DataFrame) -> DataFrame:
         F.count_distinct("shipment_id").alias("shipments"),
     )
     return g.where(F.col("variants") > 1)
+
+
+def promise_drift(stg_promises: DataFrame, stg_order_lines: DataFrame) -> DataFrame:
+    """Per final promised delivery date: lines whose promise moved later or earlier, and by how much.
+
+    Applied promises are reduced to one per (line, drop) with the load's tie
+    rule; a line's first and final promises are those of its earliest and
+    latest drops.  ``avg_days_moved`` is the mean of final minus first
+    promised date over moved lines, rounded half-up to 2 places.
+    """
+    per_drop = latest_per_key(applicable(stg_promises, stg_order_lines), [*LINE_KEY, "run_date"], ["promised_delivery_date"])
+    per_line = per_drop.groupBy(*LINE_KEY).agg(
+        F.min(F.struct("run_date", "promised_delivery_date")).alias("_first"),
+        F.max(F.struct("run_date", "promised_delivery_date")).alias("_last"),
+    )
+    moved = F.datediff(F.col("_last.promised_delivery_date"), F.col("_first.promised_delivery_date"))
+    g = per_line.groupBy(F.col("_last.promised_delivery_date").alias("promised_delivery_date")).agg(
+        F.count("*").alias("order_lines"),
+        F.count_if(moved > 0).alias("moved_later"),
+        F.count_if(moved < 0).alias("moved_earlier"),
+        F.sum(F.when(moved != 0, moved)).alias("_moved_days"),
+        F.count(F.when(moved != 0, moved)).alias("_moved_lines"),
+    )
+    return g.select(
+        "promised_delivery_date", "order_lines", "moved_later", "moved_earlier",
+        avg2("_moved_days", "_moved_lines").alias("avg_days_moved"),
+    )

@@ -474,3 +474,9 @@ def carrier_lateness_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 def event_ingest_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per drop, staged events by days between event and ingestion."""
     return reports.event_ingest_lag(Inputs.read(spark, tables_dir).stg_tracking_events)
+
+
+def promise_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per final promised date: lines re-promised later or earlier, and the mean shift."""
+    i = Inputs.read(spark, tables_dir)
+    return loads.promise_drift(i.stg_promises, i.stg_order_lines)
