@@ -16,12 +16,14 @@ from functools import lru_cache
 from itertools import chain
 
 import pandas as pd
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+NEVER = 1 << 30
 # Distinct words that a task remembers between batches.
-WORDS_KEPT = 500_000
+WORDS_KEPT = 1_000_000
 
 
 class TrieEncoder:
@@ -32,6 +34,8 @@ class TrieEncoder:
         self.end = model["model"]["end_of_word_suffix"]
         self.ids: dict[str, int] = model["model"]["vocab"]
         self.ranks = {tuple(pair): rank for rank, pair in enumerate(model["model"]["merges"])}
+        self.made = {a + b: (rank, (a, b)) for (a, b), rank in reversed(self.ranks.items())}
+        self.edges: tuple[dict, dict] = ({}, {})
         self.longest = max(map(len, self.ids))
         special = {t["content"]: t["id"] for t in model["added_tokens"]}
         self.special = re.compile("(" + "|".join(map(re.escape, special)) + ")") if special else None
@@ -40,27 +44,41 @@ class TrieEncoder:
         rules = Tokenizer.from_str(spec)
         self.normalize, self.split = rules.normalizer.normalize_str, rules.pre_tokenizer.pre_tokenize_str
         self.apart: dict[tuple[str, str], bool] = {}
+        self.words: dict[str, list[int]] = {token: [i] for token, i in special.items()}
         self.known: dict[str, list[int]] = {}
+        splits = [x for x in model["pre_tokenizer"]["pretokenizers"] if x["type"] == "Split"]
+        self.ascii_words = regex.compile(splits[0]["pattern"]["Regex"]).findall
 
-    def stay_apart(self, left: str, right: str) -> bool:
-        """Whether merging the joined symbols of two tokens gives these two tokens again."""
-        found = self.apart.get((left, right))
+    def edge(self, token: str, side: int) -> list[tuple[str, int, int]]:
+        """The symbols that stand at one end of a token while it is merged, each with
+        the rank that makes it and the rank that uses it up (side 0: left end, 1: right end)."""
+        found = self.edges[side].get(token)
         if found is None:
-            found = self.apart[left, right] = self.merge(self.symbols(left) + self.symbols(right)) == [left, right]
+            found, used = [], NEVER
+            while token in self.made:
+                rank, parts = self.made[token]
+                found.append((token, rank, used))
+                token, used = parts[side], rank
+            found.append((token, -1, used))
+            self.edges[side][found[0][0]] = found
         return found
 
-    def symbols(self, token: str) -> list[str]:
-        whole = token.removesuffix(self.end)
-        return [*whole[:-1], whole[-1] + token[len(whole) :]]
+    def stay_apart(self, left: str, right: str) -> bool:
+        """Whether encoding the joined text of two tokens gives these two tokens again.
 
-    def merge(self, parts: list[str]) -> list[str]:
-        """The merge rules applied to a few symbols, lowest rank first."""
-        while len(parts) > 1:
-            rank, i = min((self.ranks.get(pair, 1 << 30), i) for i, pair in enumerate(zip(parts, parts[1:])))
-            if rank == 1 << 30:
-                break
-            parts = [*parts[:i], parts[i] + parts[i + 1], *parts[i + 2 :]]
-        return parts
+        It does unless two symbols at their border exist at the same time and
+        have a merge rule whose turn comes before either is used up.
+        """
+        found = self.apart.get((left, right))
+        if found is None:
+            found = True
+            for a, a_made, a_used in self.edge(left, 1):
+                for b, b_made, b_used in self.edge(right, 0):
+                    rank = self.ranks.get((a, b))
+                    if rank is not None and a_made < rank < a_used and b_made < rank <= b_used:
+                        found = False
+            self.apart[left, right] = found
+        return found
 
     def last_token(self, word: str, end: int, last: list[str | None], suffix: str = "") -> str:
         """The last token of the encoding of ``word[:end]``; ``last`` has those of shorter prefixes."""
@@ -88,24 +106,35 @@ class TrieEncoder:
             out[word] = ids[::-1]
         return out
 
+    def words_in(self, text: str) -> list[str]:
+        """The words of a text without special tokens, as the tokenizer's rules write them."""
+        if text.isascii() and text.isprintable():
+            return self.ascii_words(text.lower())
+        return [word for word, _ in self.split(self.normalize(text))]
+
     def learn(self, chunks: set[str]) -> None:
         """Encode chunks of text without blanks and remember them."""
-        if len(self.known) + len(chunks) > WORDS_KEPT:
-            self.known.clear()
-            self.apart.clear()
         parts = {}
         for chunk in chunks:
-            pieces = self.special.split(chunk) if self.special and "<" in chunk else [chunk]
-            parts[chunk] = [([p] if p in self.special_ids else [w for w, _ in self.split(self.normalize(p))], p in self.special_ids) for p in pieces if p]
-        words = self.encode_words({w for found in parts.values() for ws, special in found if not special for w in ws})
+            if self.special and "<|" in chunk:
+                found = [[p] if p in self.special_ids else self.words_in(p) for p in self.special.split(chunk)]
+                parts[chunk] = list(chain.from_iterable(found))
+            else:
+                parts[chunk] = self.words_in(chunk)
+        new = {word for found in parts.values() for word in found if word not in self.words}
+        self.words |= self.encode_words(new)
         for chunk, found in parts.items():
-            self.known[chunk] = [i for ws, special in found for w in ws for i in ([self.special_ids[w]] if special else words[w])]
+            ids = [self.words[word] for word in found]
+            self.known[chunk] = ids[0] if len(ids) == 1 else list(chain.from_iterable(ids))
 
     def encode(self, texts: list[str]) -> list[list[int]]:
+        """Token ids of each text; its chunks between blanks are encoded on their own."""
         split = [text.replace("\n", " ").split(" ") for text in texts]
-        new = set().union(*split) - self.known.keys()
-        if new:
-            self.learn(new | (set().union(*split) if len(self.known) + len(new) > WORDS_KEPT else set()))
+        chunks = set().union(*split)
+        if len(self.known) + len(chunks) > WORDS_KEPT:
+            self.known.clear()
+            self.words = {token: [i] for token, i in self.special_ids.items()}
+        self.learn({chunk for chunk in chunks if chunk not in self.known})
         return [list(chain.from_iterable(map(self.known.__getitem__, chunks))) for chunks in split]
 
     def decode(self, ids: list[int]) -> str:
