@@ -6,12 +6,62 @@ over the whole table.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from otiflake.llm.language_id import identify_language, learn_dictionaries
+from otiflake.llm.line_dedup import remove_boilerplate
 from otiflake.llm.near_duplicates import near_duplicates
+from otiflake.llm.quality_rules import quality_rules
 from otiflake.llm.shared import table
+from otiflake.llm.source_mixing import mix_sources
+from otiflake.llm.tokens import decode_tokens, encode_documents
+from otiflake.llm.vector_search import nearest_vectors
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents grouped where 85% of their three-word shingles agree."""
     return near_duplicates(table(spark, tables_dir, "documents"), shingle_words=3, percent=85)
+
+
+def token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Length and SHA-256 of every document's token ids and of the text they decode to."""
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    encoded = encode_documents(table(spark, tables_dir, "documents").select("doc_id", "text"), file)
+    return decode_tokens(encoded, file).select(
+        "doc_id",
+        F.size("tokens").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("tokens").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts and verdict of the quality rules for every document."""
+    return quality_rules(table(spark, tables_dir, "documents"), carry=["doc_id"])
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted language of every document; a third of the labels is held out from learning."""
+    docs = table(spark, tables_dir, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+    dictionaries = learn_dictionaries(docs.where(~held_out).select("doc_id", "text", "lang"))
+    judged = identify_language(docs.select("doc_id", "text"), dictionaries)
+    return judged.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "accepted")
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten best inner products for every vector whose id is divisible by 100."""
+    return nearest_vectors(table(spark, tables_dir, "embeddings"), F.col("vec_id") % 100 == 0, k=10)
+
+
+def documents_without_boilerplate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with the lines that ten or more sources share taken out."""
+    return remove_boilerplate(table(spark, tables_dir, "documents"), min_sites=10)
+
+
+def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's place in an order that mixes the sources."""
+    return mix_sources(table(spark, tables_dir, "documents").select("doc_id", "source"))
