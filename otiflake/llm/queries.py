@@ -14,10 +14,13 @@ from pyspark.sql import functions as F
 from otiflake.llm.language_id import identify_language, learn_dictionaries
 from otiflake.llm.line_dedup import remove_boilerplate
 from otiflake.llm.near_duplicates import near_duplicates
+from otiflake.llm.private_data import KINDS, private_spans
 from otiflake.llm.quality_rules import quality_rules
 from otiflake.llm.shared import table
+from otiflake.llm.shared_passages import shared_passages
 from otiflake.llm.source_mixing import mix_sources
 from otiflake.llm.tokens import decode_tokens, encode_documents
+from otiflake.llm.url_filter import filter_urls, junk_page
 from otiflake.llm.vector_search import nearest_vectors
 
 
@@ -65,3 +68,27 @@ def documents_without_boilerplate(spark: SparkSession, tables_dir: str) -> DataF
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's place in an order that mixes the sources."""
     return mix_sources(table(spark, tables_dir, "documents").select("doc_id", "source"))
+
+
+URL_RULES = [("allow", "org", "/"), ("block", "example.org", "/es/"), ("block", "example.org", "/en/1"), ("allow", "com", "/fr/"), ("block", "com", "/de/")]
+
+
+def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page's host, path and verdict; pages count as bad when their visible text is junk."""
+    pages = table(spark, tables_dir, "pages")
+    return filter_urls(pages, URL_RULES, bad=junk_page(F.col("html"))).select("page_id", "host", "path", "rule", "verdict")
+
+
+def document_private_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts, spans and a digest of the personal data in every document."""
+    found = private_spans(table(spark, tables_dir, "documents"))
+    joined = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    counts = [F.size(F.array_remove("spans.kind", k)) for k in KINDS]
+    counts = [(F.size("spans") - rest).cast("long").alias(f"n_{k}") for k, rest in zip(KINDS, counts)]
+    fixed = F.filter("spans", lambda s: s["kind"] != "term")
+    return found.select("doc_id", *counts, F.sha2(joined(fixed), 256).alias("base_sha256"), joined("spans").alias("spans"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passages of 50 words or more that a document shares with another one."""
+    return shared_passages(table(spark, tables_dir, "documents"), min_words=50)
