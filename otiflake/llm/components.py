@@ -22,8 +22,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     a, b = links.columns
     down = links.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).where(f"{a} <> {b}").distinct()
-    down, state = pin(down, "components"), None
-    while True:
+    down = pin(down, "components")
+    while not _settled(down):
         both = down.unionByName(down.select(F.col("v").alias("u"), F.col("u").alias("v")))
         least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
         # (u, v) with v > u: v moves from u to u's smallest neighbour, or stays with u.
@@ -34,7 +34,11 @@ def connected_components(links: DataFrame) -> DataFrame:
         moved = large.join(least, "u")
         small = moved.select(F.col("v").alias("u"), F.col("m").alias("v")).where("u <> v").unionByName(least.toDF("u", "v")).distinct()
         down = pin(small, "components")
-        now = down.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-        if now == state:
-            return down.toDF("node", "component")
-        state = now
+    return down.toDF("node", "component")
+
+
+def _settled(down: DataFrame) -> bool:
+    """Whether every node hangs on one smaller node that itself hangs on none."""
+    ends = down.select(F.col("u").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("below"))
+    ends = ends.unionByName(down.select(F.col("v").alias("node"), F.lit(0).alias("up"), F.lit(1).alias("below")))
+    return ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("below").alias("below")).where("up > 1 or up + below > 1").isEmpty()

@@ -27,8 +27,8 @@ from otiflake.llm.shared import mix, pin, run_hashes, word_hashes, words_of
 
 BANDS, BAND_ROWS = 30, 5
 BINS = BANDS * BAND_ROWS
-# Random centres of a bucket in each round.
-CENTERS = 3
+# Random centres of a bucket in the first round; later rounds have one.
+CENTERS = 2
 # Standard deviations by which a signature may understate a pair's similarity
 # before the pair is given up unread: about one in a billion pairs.
 SLACK = 6.0
@@ -110,9 +110,9 @@ def _pairs(members: DataFrame, centers: list[Column]) -> DataFrame:
 def _open_pairs(members: DataFrame, labels: DataFrame, turn: int) -> tuple[DataFrame, DataFrame]:
     """Buckets that still hold several groups, and pairs that could join two of them.
 
-    The main group of a bucket is that of its best-connected member.  A few
-    random members outside it become centres, so that a document that missed
-    the first centres meets the whole bucket.
+    The main group of a bucket is that of its best-connected member.  A random
+    member outside it becomes the centre, so that a document that missed the
+    first centres meets the whole bucket.
     """
     group = members.select("rep").distinct().join(labels.withColumnRenamed("node", "rep"), "rep", "left")
     group = pin(group.select("rep", F.coalesce("component", "rep").alias("group")), "near-duplicate-groups")
@@ -127,8 +127,8 @@ def _open_pairs(members: DataFrame, labels: DataFrame, turn: int) -> tuple[DataF
 
 
 def _random(rep: Column, turn: int) -> list[Column]:
-    """A few members of each bucket by hash, other ones each turn; nulls don't count."""
-    seeds = range(CENTERS * turn, CENTERS * (turn + 1))
+    """Random members of each bucket, other ones each turn; nulls don't count."""
+    seeds = [turn] if turn else range(-CENTERS, 0)
     return [F.min_by(rep, F.when(rep.isNotNull(), F.xxhash64("bucket", "rep", F.lit(seed)))) for seed in seeds]
 
 
@@ -171,6 +171,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     agreement, overlap, sets_of = F.pandas_udf(_agreement, "double"), F.pandas_udf(_overlap, "long"), F.pandas_udf(_sets(shingle_words), "binary")
     copies = usable.join(classes.where("copies > 1"), "set_key").select(F.col("doc_id").alias("a"), F.col("rep").alias("b"))
     links = copies.where("a <> b")
+    # The texts that any round may read, stored once.
+    ids = members.select(F.col("rep").alias("doc_id")).distinct()
+    texts = pin(docs.select("doc_id", "text").join(ids.hint("shuffle_hash"), "doc_id", "left_semi"), "near-duplicate-texts")
     labels = None
     for turn in count():
         if labels is None:
@@ -187,8 +190,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         )
         likely = pin(likely, "near-duplicate-pairs")
         ids = likely.select(F.explode(F.array("center", "rep")).alias("doc_id")).distinct()
-        sets = docs.select("doc_id", "text").join(ids.hint("shuffle_hash"), "doc_id", "left_semi")
-        sets = pin(sets.select("doc_id", sets_of("text").alias("shingles")), "near-duplicate-sets")
+        sets = texts.join(ids, "doc_id", "left_semi").select("doc_id", sets_of("text").alias("shingles"))
+        sets = pin(sets, "near-duplicate-sets")
         checked = (
             likely.join(sets.toDF("rep", "shingles"), "rep")
             .join(sets.toDF("center", "center_shingles"), "center")
