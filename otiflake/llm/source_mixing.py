@@ -22,7 +22,7 @@ from otiflake.llm.shared import pin
 # Least number of slots in a cycle: the resolution of the weights.
 CYCLE = 1000
 # Documents that are numbered together in one task.
-BUCKET_DOCS = 20_000
+BUCKET_DOCS = 2_000
 
 
 def whole_shares(weights: Mapping[str, float], cycle: int) -> dict[str, int]:

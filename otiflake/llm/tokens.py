@@ -15,6 +15,7 @@ from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
 
+import numpy as np
 import pandas as pd
 import regex
 from pyspark.sql import DataFrame
@@ -23,7 +24,9 @@ from tokenizers import Tokenizer
 
 NEVER = 1 << 30
 # Distinct words that a task remembers between batches.
-WORDS_KEPT = 1_000_000
+WORDS_KEPT = 500_000
+# Texts that are split into words at the same time.
+TEXTS_AT_ONCE = 500
 
 
 class TrieEncoder:
@@ -127,7 +130,7 @@ class TrieEncoder:
             ids = [self.words[word] for word in found]
             self.known[chunk] = ids[0] if len(ids) == 1 else list(chain.from_iterable(ids))
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Token ids of each text; its chunks between blanks are encoded on their own."""
         split = [text.replace("\n", " ").split(" ") for text in texts]
         chunks = set().union(*split)
@@ -135,7 +138,7 @@ class TrieEncoder:
             self.known.clear()
             self.words = {token: [i] for token, i in self.special_ids.items()}
         self.learn({chunk for chunk in chunks if chunk not in self.known})
-        return [list(chain.from_iterable(map(self.known.__getitem__, chunks))) for chunks in split]
+        return [np.fromiter(chain.from_iterable(map(self.known.__getitem__, chunks)), np.int32) for chunks in split]
 
     def decode(self, ids: list[int]) -> str:
         """The tokens' pieces, separated by blanks as the tokenizer's missing decoder leaves them."""
@@ -160,7 +163,9 @@ def encode_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encoder = _encoder(spec)
         for texts in batches:
-            yield pd.Series(encoder.encode(texts.fillna("").tolist()), dtype=object)
+            whole = texts.fillna("").tolist()
+            parts = (encoder.encode(whole[i : i + TEXTS_AT_ONCE]) for i in range(0, len(whole), TEXTS_AT_ONCE))
+            yield pd.Series(list(chain.from_iterable(parts)), dtype=object)
 
     return docs.withColumn("tokens", F.pandas_udf(encode, "array<int>")("text"))
 
