@@ -203,7 +203,7 @@ def gen_shipments(
 
 def gen_shipment_lines(stg_order_lines: DataFrame, stg_shipments: DataFrame) -> DataFrame:
     """Ship the full staged quantity of each distinct line whose order's shipment is staged that day."""
-    lines = stg_order_lines.select("order_id", "line_number", "ordered_qty", "run_date").distinct()
+    lines = stg_order_lines.distinct().select("order_id", "line_number", "ordered_qty", "run_date")
     lines = lines.withColumn("shipment_id", F.lit(10) * F.col("order_id") + 1)
     ships = stg_shipments.select("shipment_id", "run_date")
     shipped = lines.join(ships, ["shipment_id", "run_date"], "left_semi")

@@ -351,14 +351,45 @@ def create_warehouse(store: WarehouseStore, inputs: Inputs, calendar: tuple[str,
 def bootstrap(store: WarehouseStore, inputs: Inputs, until: dt.date, reprocess_days: int = 3) -> Manifest:
     """Load every drop before ``until`` without validation, as the permissive loads define."""
     m = store.manifest()
-    first = inputs.stg_orders.agg(F.min("run_date")).first()[0]
-    if first is None or first >= until:
-        return m
     stg = _staged_between(inputs, EPOCH, until - dt.timedelta(days=1))
+    if all(df.isEmpty() for df in stg.staging().values()):
+        return m
     applied = apply_drops(store, m, stg, reprocess_days)
     return store.publish(applied.tables, applied.new_events, until - dt.timedelta(days=1), touched=applied.touched)
 
 
+def settle_runs(store: WarehouseStore, m: Manifest) -> None:
+    """Finish the audit of runs that a stopped process left at STARTED.
+
+    The latest version lists the runs it holds: those succeeded, and their
+    table rows are written if they are missing; the others published nothing.
+    """
+    left = run_audit(store).where("status = 'STARTED'").select("run_id", "run_date", "reprocess_days").collect()
+    if not left:
+        return
+    published = {run_id for run_id, *_ in m.loads}
+    logged = {r.run_id for r in store.read_audit("etl_table_audit").select("run_id").distinct().where(F.col("run_id").isin([r.run_id for r in left])).collect()}
+    _log_tables(store, [row for row in m.loads if row[0] in {r.run_id for r in left} - logged])
+    now = dt.datetime.now()
+    ends = {True: ("SUCCESS", None), False: ("FAILED", "stopped before its tables were published")}
+    rows = [(r.run_id, r.run_date, r.reprocess_days, now, now, *ends[r.run_id in published]) for r in left]
+    store.append_audit("etl_run_audit", _run_rows(store.spark, rows))
+
+
+def _log_tables(store: WarehouseStore, loads: list[tuple]) -> None:
+    """Write the table audit of some runs from what their version recorded."""
+    if loads:
+        now = dt.datetime.now()
+        rows = [(0, run_id, day, table, new, changed, None, now) for run_id, day, table, new, changed in loads]
+        store.append_audit("etl_table_audit", _number_table_audit(store.spark.createDataFrame(rows, AUDIT["etl_table_audit"])))
+
+
+def _loads(ids: dict[dt.date, int], counted: list) -> list[tuple]:
+    """One row for each run and fact table: run, day, table, inserted and updated rows."""
+    counts = {(r.run_date, r.table_name): (r.inserted_rows, r.updated_rows) for r in counted}
+    return [(run_id, day, table, *counts.get((day, table), (0, 0))) for day, run_id in ids.items() for table in FACT_ORDER]
+
+
 def load_days(
     store: WarehouseStore,
     inputs: Inputs,
@@ -379,6 +410,7 @@ def load_days(
     """
     spark = store.spark
     m = store.manifest()
+    settle_runs(store, m)
     if resume and m.last_run_date is not None and m.last_run_date >= start:
         start = m.last_run_date + dt.timedelta(days=1)
     days = _days(start, end)
@@ -398,20 +430,20 @@ def load_days(
             "etl_run_audit",
             _run_rows(spark, [(ids[d], d, reprocess_days, started, None, "STARTED", None) for d in chunk]),
         )
-        applied = apply_drops(store, m, _staged_between(inputs, chunk[0], chunk[-1]), reprocess_days)
-        audit_rows = applied.audit.collect()
-        m = store.publish(applied.tables, applied.new_events, chunk[-1], on_progress, touched=applied.touched)
+        try:
+            applied = apply_drops(store, m, _staged_between(inputs, chunk[0], chunk[-1]), reprocess_days)
+            loads = _loads(ids, applied.audit.collect())
+            m = store.publish(applied.tables, applied.new_events, chunk[-1], on_progress, touched=applied.touched, loads=loads)
+        except Exception as exc:
+            failed = [(ids[d], d, reprocess_days, started, dt.datetime.now(), "FAILED", repr(exc)) for d in chunk]
+            store.append_audit("etl_run_audit", _run_rows(spark, failed))
+            raise
+        _log_tables(store, loads)
         finished = dt.datetime.now()
         store.append_audit(
             "etl_run_audit",
             _run_rows(spark, [(ids[d], d, reprocess_days, started, finished, "SUCCESS", None) for d in chunk]),
         )
-        counts = {(r.run_date, r.table_name): (r.inserted_rows, r.updated_rows) for r in audit_rows}
-        table_rows = [
-            (0, ids[d], d, t, *counts.get((d, t), (0, 0)), None, finished) for d in chunk for t in FACT_ORDER
-        ]
-        table_df = spark.createDataFrame(table_rows, AUDIT["etl_table_audit"])
-        store.append_audit("etl_table_audit", _number_table_audit(table_df))
         attempted += [(d, "SUCCESS") for d in chunk]
     if bad is not None:
         run_id = store.next_run_id()
@@ -440,11 +472,12 @@ def daily_load(store: WarehouseStore, inputs: Inputs, run_date: dt.date, reproce
     """
     spark = store.spark
     m = store.manifest()
-    stg = _staged_between(inputs, run_date, run_date)
-    problems = failures(inputs, _orders_of_lines(store, m, inputs, run_date, run_date), [run_date], reprocess_days)
+    settle_runs(store, m)
     run_id = store.next_run_id()
     started = dt.datetime.now()
     store.append_audit("etl_run_audit", _run_rows(spark, [(run_id, run_date, reprocess_days, started, None, "STARTED", None)]))
+    stg = _staged_between(inputs, run_date, run_date)
+    problems = failures(inputs, _orders_of_lines(store, m, inputs, run_date, run_date), [run_date], reprocess_days)
     if problems:
         msg = f"drop {run_date} failed validation: " + "; ".join(problems[run_date])
         store.append_audit(
@@ -455,23 +488,21 @@ def daily_load(store: WarehouseStore, inputs: Inputs, run_date: dt.date, reproce
         return spark.createDataFrame(rows, "table_name string, status string, inserted_rows long, updated_rows long")
     try:
         applied = apply_drops(store, m, stg, reprocess_days)
-        audit_rows = applied.audit.collect()
+        loads = _loads({run_date: run_id}, applied.audit.collect())
         store.publish(applied.tables, applied.new_events, max(run_date, m.last_run_date or run_date),
-                      touched=applied.touched)
+                      touched=applied.touched, loads=loads)
     except Exception as exc:
         store.append_audit(
             "etl_run_audit",
             _run_rows(spark, [(run_id, run_date, reprocess_days, started, dt.datetime.now(), "FAILED", repr(exc))]),
         )
         raise
+    _log_tables(store, loads)
     finished = dt.datetime.now()
     store.append_audit(
         "etl_run_audit", _run_rows(spark, [(run_id, run_date, reprocess_days, started, finished, "SUCCESS", None)])
     )
-    counts = {r.table_name: (r.inserted_rows, r.updated_rows) for r in audit_rows if r.run_date == run_date}
-    table_rows = [(0, run_id, run_date, t, *counts.get(t, (0, 0)), None, finished) for t in FACT_ORDER]
-    store.append_audit("etl_table_audit", _number_table_audit(spark.createDataFrame(table_rows, AUDIT["etl_table_audit"])))
-    rows = [(t, "SUCCESS", *counts.get(t, (0, 0))) for t in FACT_ORDER]
+    rows = [(table, "SUCCESS", new, changed) for _, _, table, new, changed in loads]
     return spark.createDataFrame(rows, "table_name string, status string, inserted_rows long, updated_rows long")
 
 

@@ -79,9 +79,8 @@ def stage_daily_drop(spark: SparkSession, tables_dir: str, run_date: str | None
     inputs = Inputs.read(spark, tables_dir)
     day = dt.date.fromisoformat(run_date) if run_date else latest_order_drop(inputs)
     store = _new_store(spark, "staging")
-    for _ in range(2):
-        for name, df in inputs.staging().items():
-            store.stage(name, df.where(F.col("run_date") == F.lit(day)))
+    for name, df in inputs.staging().items():
+        store.stage(name, df, day)
     out = None
     for name in STAGING:
         part = (
@@ -111,38 +110,43 @@ def daily_load(spark: SparkSession, tables_dir: str, run_date: str | None = None
     return wh.daily_load(store, inputs, day, REPROCESS_DAYS)
 
 
-def _loaded_range(spark: SparkSession, tables_dir: str) -> tuple[WarehouseStore, DataFrame]:
+def _loaded_range(
+    spark: SparkSession, tables_dir: str, start: str | None, end: str | None, reprocess_days: int
+) -> tuple[WarehouseStore, DataFrame]:
     inputs = Inputs.read(spark, tables_dir)
-    lo, hi = staged_days(inputs)
+    lo, hi = staged_days(inputs) if start is None or end is None else (None, None)
+    lo, hi = (dt.date.fromisoformat(given) if given else day for given, day in ((start, lo), (end, hi)))
     store = _new_store(spark, "load-range")
     wh.create_warehouse(store, inputs, CALENDAR)
-    result = wh.load_days(store, inputs, lo, hi, REPROCESS_DAYS)
-    return store, result
+    return store, wh.load_days(store, inputs, lo, hi, reprocess_days)
 
 
-def load_range(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Validated daily loads over every staged day, stopping at the first failed day."""
-    _, result = _loaded_range(spark, tables_dir)
-    return result
+def load_range(
+    spark: SparkSession, tables_dir: str, start: str | None = None, end: str | None = None, reprocess_days: int = REPROCESS_DAYS
+) -> DataFrame:
+    """Validated daily loads from ``start`` to ``end`` (default: every staged day), stopping at the first failed day."""
+    return _loaded_range(spark, tables_dir, start, end, reprocess_days)[1]
 
 
-def run_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Run audit after a range load over every staged day."""
-    store, _ = _loaded_range(spark, tables_dir)
-    return wh.run_audit(store)
+def run_audit(
+    spark: SparkSession, tables_dir: str, start: str | None = None, end: str | None = None, reprocess_days: int = REPROCESS_DAYS
+) -> DataFrame:
+    """Run audit after a range load (default: over every staged day)."""
+    return wh.run_audit(_loaded_range(spark, tables_dir, start, end, reprocess_days)[0])
 
 
-def table_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Table audit after a range load over every staged day."""
-    store, _ = _loaded_range(spark, tables_dir)
-    return wh.table_audit(store)
+def table_audit(
+    spark: SparkSession, tables_dir: str, start: str | None = None, end: str | None = None, reprocess_days: int = REPROCESS_DAYS
+) -> DataFrame:
+    """Table audit after a range load (default: over every staged day)."""
+    return wh.table_audit(_loaded_range(spark, tables_dir, start, end, reprocess_days)[0])
 
 
 class Interrupted(RuntimeError):
     """Raised by a progress hook to stop a load part-way, as a lost driver would."""
 
 
-def restart_load_range(spark: SparkSession, tables_dir: str, chunk_days: int = 7) -> DataFrame:
+def restart_load_range(spark: SparkSession, tables_dir: str, chunk_days: int = 1) -> DataFrame:
     """A range load stopped part-way through its second chunk, then started again.
 
     Returns one row per attempted day over both runs, from the run audit:

@@ -43,6 +43,11 @@ PART = T.StructType(
     [T.StructField("table", T.StringType()), T.StructField("bucket", T.IntegerType()),
      T.StructField("folder", T.StringType())]
 )
+# What the loads of a version did, so that a stopped load's audit can be completed.
+LOADED = T.StructType(
+    [T.StructField("run_id", T.LongType()), T.StructField("run_date", T.DateType()), T.StructField("table_name", T.StringType()),
+     T.StructField("inserted_rows", T.LongType()), T.StructField("updated_rows", T.LongType())]
+)
 MANIFEST_SCHEMA = T.StructType(
     [
         T.StructField("version", T.LongType()),
@@ -54,6 +59,7 @@ MANIFEST_SCHEMA = T.StructType(
         T.StructField("parts", T.ArrayType(PART)),
         T.StructField("max_ids", T.MapType(T.StringType(), T.LongType())),
         T.StructField("created_at", T.TimestampNTZType()),
+        T.StructField("loads", T.ArrayType(LOADED)),
     ]
 )
 
@@ -96,6 +102,7 @@ class Manifest:
     buckets: int = DEFAULT_BUCKETS
     parts: list[tuple[str, int, str]] = field(default_factory=list)
     max_ids: dict[str, int] = field(default_factory=dict)
+    loads: list[tuple] = field(default_factory=list)
 
     def folders(self, table: str, buckets: set[int] | None = None) -> dict[int, str]:
         return {b: f for t, b, f in self.parts if t == table and (buckets is None or b in buckets)}
@@ -128,7 +135,7 @@ class WarehouseStore:
         return Manifest(
             row.version, row.commit, row.folder, row.last_run_date, list(row.event_commits or []),
             row.buckets or DEFAULT_BUCKETS, [(p.table, p.bucket, p.folder) for p in row.parts or []],
-            dict(row.max_ids or {}),
+            dict(row.max_ids or {}), [tuple(x) for x in row.loads or []],
         )
 
     # -- reads -------------------------------------------------------------
@@ -170,6 +177,7 @@ class WarehouseStore:
         commit_prefix: str = "",
         touched: dict[str, set[int]] | None = None,
         buckets: int | None = None,
+        loads: list[tuple] | None = None,
     ) -> Manifest:
         """Write a new version: dimensions, touched fact buckets, new events, then the manifest.
 
@@ -179,7 +187,8 @@ class WarehouseStore:
         callables taking a reader ``read(table, buckets)`` over the version
         being written, so facts can resolve ids of freshly written tables.
         ``keep_events=False`` starts the events fact afresh (a reset);
-        ``buckets`` sets the bucket count of a warehouse's first version.
+        ``buckets`` sets the bucket count of a warehouse's first version;
+        ``loads`` (rows of ``LOADED``) becomes part of the commit.
         """
         prev = self.manifest()
         version = prev.version + 1
@@ -243,9 +252,9 @@ class WarehouseStore:
                         on_progress(name)
         kept = prev.event_commits if keep_events else []
         manifest = Manifest(version, commit, folder, last_run_date, [*kept, commit], n,
-                            [(t, b, f) for (t, b), f in sorted(parts.items())], max_ids)
+                            [(t, b, f) for (t, b), f in sorted(parts.items())], max_ids, loads or [])
         row = (version, commit, folder, last_run_date, manifest.event_commits, n,
-               [(t, b, f) for t, b, f in manifest.parts], max_ids, dt.datetime.now())
+               [(t, b, f) for t, b, f in manifest.parts], max_ids, dt.datetime.now(), manifest.loads)
         self.spark.createDataFrame([row], MANIFEST_SCHEMA).coalesce(1).write.json(
             self.path("versions", folder, "_manifest")
         )
@@ -266,15 +275,16 @@ class WarehouseStore:
         return int(v or 0) + 1
 
     # -- staging -----------------------------------------------------------
-    def stage(self, table: str, rows: DataFrame) -> None:
-        """Write drops as ``run_date`` partitions, replacing only the days present in ``rows``."""
-        (
-            rows.select(*STAGING[table].names)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("run_date")
-            .parquet(self.path("staging", table))
-        )
+    def stage(self, table: str, rows: DataFrame, day: dt.date | None = None) -> None:
+        """Write drops as ``run_date`` partitions, replacing only the days present in ``rows``.
+
+        With ``day``, the rows of that day replace its partition even if there are none.
+        """
+        rows, target = rows.select(*STAGING[table].names), self.path("staging", table)
+        if day is not None:
+            rows.where(F.col("run_date") == F.lit(day)).drop("run_date").write.mode("overwrite").parquet(f"{target}/run_date={day}")
+        else:
+            rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_date").parquet(target)
 
     def read_staging(self, table: str) -> DataFrame:
         try:

@@ -190,3 +190,38 @@ def test_a_daily_load_rewrites_only_touched_buckets(spark, sample_dir):
     assert len(expected) < before.buckets
     untouched = {b: f for t, b, f in before.parts if t == "fact_orders" and b not in expected}
     assert all(after.folders("fact_orders")[b] == f for b, f in untouched.items())
+
+
+def test_a_stop_between_publish_and_audit_loses_nothing(spark, sample_dir, monkeypatch):
+    inputs = Inputs.read(spark, sample_dir)
+    store = _store(spark)
+    wh.create_warehouse(store, inputs, CALENDAR)
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):
+        patched.setattr(wh, "_log_tables", stop)
+        wh.load_days(store, inputs, DAYS[0], DAYS[0], 3)
+    assert [r.status for r in wh.run_audit(store).collect()] == ["STARTED"]
+    wh.load_days(store, inputs, DAYS[0], DAYS[0] + dt.timedelta(days=1), 3)
+    assert [r.status for r in wh.run_audit(store).orderBy("run_date").collect()] == ["SUCCESS", "SUCCESS"]
+    tables = wh.table_audit(store).groupBy("run_date").count().collect()
+    assert {r.run_date: r["count"] for r in tables} == {DAYS[0]: 6, DAYS[0] + dt.timedelta(days=1): 6}
+
+
+def test_bootstrap_loads_other_tables_without_orders(spark, sample_dir):
+    inputs = Inputs.read(spark, sample_dir)
+    inputs = inputs.with_staging(stg_orders=inputs.stg_orders.limit(0))
+    store = _store(spark)
+    wh.create_warehouse(store, inputs, CALENDAR)
+    wh.bootstrap(store, inputs, DAYS[1] + dt.timedelta(days=1))
+    assert store.read("fact_shipments").count() == inputs.stg_shipments.select("shipment_id").distinct().count() > 0
+
+
+def test_staging_an_empty_day_replaces_the_earlier_copy(spark, sample_dir):
+    store, orders = _store(spark), Inputs.read(spark, sample_dir).stg_orders
+    for day in DAYS:
+        store.stage("stg_orders", orders, day)
+    store.stage("stg_orders", orders.limit(0), DAYS[0])
+    assert canonical(store.read_staging("stg_orders").collect()) == canonical(orders.where(F.col("run_date") == F.lit(DAYS[1])).collect())
