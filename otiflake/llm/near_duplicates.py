@@ -5,8 +5,9 @@ one-permutation hashing: one hash function deals the shingles to bins and
 each bin keeps its smallest value; empty bins borrow from a random other bin
 (optimal densification).  Bands of the signature are bucket keys.  A bucket
 never emits all its pairs: its members are compared with a few centres
-only, the bucket's best-connected member and random ones.  Buckets that still
-hold several groups get rounds with fresh centres until no new link appears.  Each link is
+only, the bucket's best-connected member and random ones.  In buckets that
+still hold several groups, members outside the main group meet fresh random
+centres, round after round, until no new link appears.  Each link is
 confirmed on the full shingle sets.
 """
 
@@ -27,11 +28,15 @@ from otiflake.llm.shared import mix, pin, run_hashes, word_hashes, words_of
 
 BANDS, BAND_ROWS = 30, 5
 BINS = BANDS * BAND_ROWS
-# Random centres of a bucket in the first round; later rounds have one.
+# Random centres of a bucket in the first round.
 CENTERS = 2
+# Random centres from a bucket's main group in each later round; one more comes from outside it.
+INSIDE = 4
 # Standard deviations by which a signature may understate a pair's similarity
 # before the pair is given up unread: about one in a billion pairs.
 SLACK = 6.0
+# A bucket member as others see it.
+MEMBER = "struct(rep, n, group)"
 
 
 def shingle_set(text: str | None, words: int) -> np.ndarray:
@@ -100,36 +105,40 @@ def _overlap(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series([len(np.intersect1d(x, y, assume_unique=True)) for x, y in pairs], dtype="int64")
 
 
-def _pairs(members: DataFrame, centers: list[Column]) -> DataFrame:
-    """Each bucket member with its bucket's centres: distinct (center, rep) pairs."""
-    stars = members.groupBy("bucket").agg(F.array_compact(F.array_distinct(F.array(*centers))).alias("centers"))
-    pairs = members.join(pin(stars.where("size(centers) > 0"), "near-duplicate-centers"), "bucket")
-    return pairs.select("rep", F.explode("centers").alias("center")).where("rep <> center").distinct()
+def _pairs(members: DataFrame, centers: list[Column], percent: int) -> tuple[DataFrame, DataFrame]:
+    """The centres of each bucket, and distinct pairs of a searching member and a centre of another group.
+
+    Pairs whose set sizes alone rule out a link are left out.  A member meets
+    each centre once, however many buckets they share.
+    """
+    stars = members.groupBy("bucket").agg(F.max("size").alias("size"), F.array_compact(F.array_distinct(F.array(*centers))).alias("centers"))
+    stars = pin(stars, "near-duplicate-centers")
+    fits = lambda c: (c["group"] != F.col("group")) & (F.least(c["n"], "n") * 100 >= F.greatest(c["n"], "n") * percent)
+    met = members.where("searching").join(stars.drop("size"), "bucket").select("rep", "group", F.filter("centers", fits).alias("centers"))
+    met = met.groupBy("rep", "group").agg(F.array_distinct(F.flatten(F.collect_list("centers"))).alias("centers"))
+    pairs = met.select("rep", "group", F.explode("centers").alias("c"))
+    return stars, pairs.select("rep", "group", F.col("c.rep").alias("center"), F.col("c.group").alias("center_group"))
+
+
+def _random(who: Column, seeds: range, *within: str) -> list[Column]:
+    """Random members of each bucket among those for which ``who`` holds.
+
+    Without ``within``, buckets that share members tend to choose the same ones.
+    """
+    return [F.min_by(F.expr(MEMBER), F.when(who, F.xxhash64(*within, "rep", F.lit(seed)))) for seed in seeds]
 
 
-def _open_pairs(members: DataFrame, labels: DataFrame, turn: int) -> tuple[DataFrame, DataFrame]:
-    """Buckets that still hold several groups, and pairs that could join two of them.
+def _open_buckets(members: DataFrame, labels: DataFrame) -> DataFrame:
+    """Buckets that still hold several groups; members outside the main one go on searching.
 
-    The main group of a bucket is that of its best-connected member.  A random
-    member outside it becomes the centre, so that a document that missed the
-    first centres meets the whole bucket.
+    The main group of a bucket is that of its best-connected member.
     """
     group = members.select("rep").distinct().join(labels.withColumnRenamed("node", "rep"), "rep", "left")
     group = pin(group.select("rep", F.coalesce("component", "rep").alias("group")), "near-duplicate-groups")
-    now = members.join(group, "rep")
+    now = members.drop("group", "searching").join(group, "rep")
     main = now.groupBy("bucket").agg(F.max_by("group", _rank()).alias("main"), F.min("group").alias("low"), F.max("group").alias("high"))
-    members = pin(now.join(main.where("low <> high").select("bucket", "main"), "bucket"), "near-duplicate-buckets")
-    outside = F.when(F.col("group") != F.col("main"), F.col("rep"))
-    pairs = _pairs(members, _random(outside, turn))
-    other = group.toDF("center", "center_group")
-    pairs = pairs.join(group, "rep").join(other, "center").where("group <> center_group").select("rep", "center")
-    return members.select("bucket", "rep", "reach"), pairs
-
-
-def _random(rep: Column, turn: int) -> list[Column]:
-    """Random members of each bucket, other ones each turn; nulls don't count."""
-    seeds = [turn] if turn else range(-CENTERS, 0)
-    return [F.min_by(rep, F.when(rep.isNotNull(), F.xxhash64("bucket", "rep", F.lit(seed)))) for seed in seeds]
+    now = now.join(main.where("low <> high").select("bucket", "main"), "bucket")
+    return pin(now.withColumn("searching", F.col("group") != F.col("main")).drop("main"), "near-duplicate-buckets")
 
 
 def _rank() -> Column:
@@ -137,6 +146,13 @@ def _rank() -> Column:
     return F.col("reach") * F.lit(1 << 16) + F.pmod(F.xxhash64("rep"), F.lit(1 << 16))
 
 
+def _merged(labels: DataFrame, found: DataFrame) -> DataFrame:
+    """Labels after links between groups, which are named by their smallest member."""
+    joined = pin(connected_components(found), "near-duplicate-joined")
+    moved = labels.join(joined.toDF("component", "target"), "component", "left")
+    return pin(moved.select("node", F.coalesce("target", "component").alias("component")).unionByName(joined), "near-duplicate-labels")
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose shingle sets overlap by ``percent`` or more.
 
@@ -159,34 +175,36 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     # Equal sets are one class; only its smallest id takes part in the search.
     classes = pin(usable.groupBy("set_key").agg(F.min("doc_id").alias("rep"), F.count("*").alias("copies")), "near-duplicate-classes")
     reps = usable.join(classes.withColumnRenamed("rep", "doc_id"), ["set_key", "doc_id"], "left_semi")
-    buckets = reps.select(F.col("doc_id").alias("rep"), F.explode("bands").alias("bucket"))
+    buckets = reps.select(F.col("doc_id").alias("rep"), F.col("n_shingles").alias("n"), F.explode("bands").alias("bucket"))
     shared = buckets.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     members = pin(buckets.join(shared, "bucket"), "near-duplicate-members")
     reach = members.groupBy("rep").agg(F.sum("size").alias("reach"))
-    members = pin(members.join(reach, "rep"), "near-duplicate-buckets")
+    everyone = F.lit(True)
+    members = pin(members.join(reach, "rep").withColumns({"group": F.col("rep"), "searching": everyone}), "near-duplicate-buckets")
 
-    sketches = reps.select(F.col("doc_id").alias("rep"), "sketch", F.col("n_shingles").alias("n"))
+    sketches = reps.select(F.col("doc_id").alias("rep"), "sketch")
     sim = percent / 100
     least = sim - SLACK * (sim * (1 - sim) / BINS) ** 0.5
     agreement, overlap, sets_of = F.pandas_udf(_agreement, "double"), F.pandas_udf(_overlap, "long"), F.pandas_udf(_sets(shingle_words), "binary")
     copies = usable.join(classes.where("copies > 1"), "set_key").select(F.col("doc_id").alias("a"), F.col("rep").alias("b"))
-    links = copies.where("a <> b")
     # The texts that any round may read, stored once.
     ids = members.select(F.col("rep").alias("doc_id")).distinct()
     texts = pin(docs.select("doc_id", "text").join(ids.hint("shuffle_hash"), "doc_id", "left_semi"), "near-duplicate-texts")
     labels = None
     for turn in count():
         if labels is None:
-            pairs = _pairs(members, [F.max_by("rep", _rank()), *_random(F.col("rep"), turn)])
-            members = members.where("size > 2").drop("size")  # smaller buckets are settled by now
+            stars, pairs = _pairs(members, [F.max_by(F.expr(MEMBER), _rank()), *_random(everyone, range(CENTERS))], percent)
+            # Where all but one member were centres, every pair has been compared.
+            members = members.join(stars.where("size(centers) < size - 1").select("bucket"), "bucket", "left_semi")
         else:
-            members, pairs = _open_pairs(members, labels, turn)
+            members = _open_buckets(members, labels)
+            inside = _random(~F.col("searching"), range(turn * INSIDE, (turn + 1) * INSIDE), "bucket")
+            _, pairs = _pairs(members, inside + _random(F.col("searching"), range(-turn, 1 - turn), "bucket"), percent)
         likely = (
             pairs.join(sketches, "rep")
-            .join(sketches.toDF("center", "center_sketch", "center_n"), "center")
-            .where(F.least("n", "center_n") * 100 >= F.greatest("n", "center_n") * percent)
+            .join(sketches.toDF("center", "center_sketch"), "center")
             .where(agreement("sketch", "center_sketch") >= least)
-            .select("center", "rep")
+            .drop("sketch", "center_sketch")
         )
         likely = pin(likely, "near-duplicate-pairs")
         ids = likely.select(F.explode(F.array("center", "rep")).alias("doc_id")).distinct()
@@ -198,13 +216,15 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
             .withColumn("shared", overlap("center_shingles", "shingles"))
             .withColumn("union", (F.length("shingles") + F.length("center_shingles")) / 8 - F.col("shared"))
             .where(F.col("shared") * 100 >= F.col("union") * percent)
-            .select(F.col("rep").alias("a"), F.col("center").alias("b"))
+            .select(F.col("group").alias("a"), F.col("center_group").alias("b"))
         )
-        found = pin(checked, "near-duplicate-links")
-        if labels is not None and found.isEmpty():
+        found = pin(checked.distinct(), "near-duplicate-links")
+        if labels is None:
+            labels = connected_components(copies.where("a <> b").unionByName(found))
+        elif found.isEmpty():
             break
-        links = links.unionByName(found) if labels is None else labels.toDF("a", "b").unionByName(found)
-        labels = connected_components(links)
+        else:
+            labels = _merged(labels, found)
 
     per_doc = features.groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles"), F.count("*").alias("n_rows"))
     component = F.coalesce("component", "doc_id")
