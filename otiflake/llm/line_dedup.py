@@ -33,7 +33,8 @@ def boilerplate_lines(docs: DataFrame, min_sites: int = 10, min_chars: int = 20,
     held = docs.where(F.col(site).isNotNull()).select(F.explode(keys).alias("line"), F.xxhash64(site).alias("site"))
     # A line on enough sites is in as many documents; most lines are in one and need no sketch.
     frequent = pin(held.groupBy("line").agg(F.count("*").alias("n")).where(F.col("n") >= min_sites).select("line"), "frequent-lines")
-    seen = held.join(frequent, "line", "left_semi")
+    # Stored, so that the join can split a line that very many documents hold.
+    seen = pin(held.join(frequent, "line", "left_semi"), "frequent-line-sites")
     spread = seen.groupBy("line").agg(F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(SKETCH_LG))).alias("n_sites"))
     spread = pin(spread.where(F.col("n_sites") >= min_sites * (1 - NEAR)), "line-spread")
     unsure = spread.where(F.col("n_sites") <= min_sites * (1 + NEAR)).select("line")
