@@ -27,6 +27,8 @@ NEVER = 1 << 30
 WORDS_KEPT = 500_000
 # Texts that are split into words at the same time.
 TEXTS_AT_ONCE = 500
+# Characters from which a word counts as long.
+LONG_WORD = 200
 
 
 class TrieEncoder:
@@ -43,12 +45,11 @@ class TrieEncoder:
         special = {t["content"]: t["id"] for t in model["added_tokens"]}
         self.special = re.compile("(" + "|".join(map(re.escape, special)) + ")") if special else None
         self.special_ids = special
-        self.pieces = {i: p for p, i in (self.ids | special).items()}
         rules = Tokenizer.from_str(spec)
         self.normalize, self.split = rules.normalizer.normalize_str, rules.pre_tokenizer.pre_tokenize_str
         self.apart: dict[tuple[str, str], bool] = {}
-        self.words: dict[str, list[int]] = {token: [i] for token, i in special.items()}
-        self.known: dict[str, list[int]] = {}
+        self.words: dict[str, tuple[int, ...]] = {token: (i,) for token, i in special.items()}
+        self.known: dict[str, tuple[int, ...]] = {}
         splits = [x for x in model["pre_tokenizer"]["pretokenizers"] if x["type"] == "Split"]
         self.ascii_words = regex.compile(splits[0]["pattern"]["Regex"]).findall
 
@@ -84,29 +85,41 @@ class TrieEncoder:
         return found
 
     def last_token(self, word: str, end: int, last: list[str | None], suffix: str = "") -> str:
-        """The last token of the encoding of ``word[:end]``; ``last`` has those of shorter prefixes."""
+        """The last token of the encoding of ``word[:end]``.
+
+        ``last`` has those of shorter prefixes; it is filled in where one is first needed.
+        """
         for start in range(max(0, end - self.longest), end):
             token = word[start:end] + suffix
-            if token in self.ids and (start == 0 or self.stay_apart(last[start], token)):
+            if token not in self.ids:
+                continue
+            if start and last[start] is None:
+                last[start] = self.last_token(word, start, last)
+            if not start or self.stay_apart(last[start], token):
                 return token
         raise ValueError(f"no token ends {word[:end]!r}")
 
-    def encode_words(self, words: list[str]) -> dict[str, list[int]]:
+    def encode_words(self, words: list[str]) -> dict[str, tuple[int, ...]]:
         """Token ids of each word, visiting the words' trie depth first."""
         out, path, last = {}, "", [None]
         for word in sorted(words):
-            same = next((i for i, (a, b) in enumerate(zip(path, word)) if a != b), min(len(path), len(word)))
-            del last[same + 1 :]
-            for end in range(len(last), len(word)):
-                last.append(self.last_token(word, end, last))
-            path, token, end, ids = word[: len(last) - 1], self.last_token(word, len(word), last, self.end), len(word), []
+            same = 0
+            for a, b in zip(path, word):
+                if a != b:
+                    break
+                same += 1
+            last[same + 1 :] = [None] * (len(word) - same)
+            # In a long word, prefixes are taken in order, so that none waits for many others.
+            for end in range(1, len(word) if len(word) > LONG_WORD else 0):
+                last[end] = last[end] or self.last_token(word, end, last)
+            path, token, end, ids = word, self.last_token(word, len(word), last, self.end), len(word), []
             while True:
                 ids.append(self.ids[token])
                 end -= len(token.removesuffix(self.end) if len(ids) == 1 else token)
                 if not end:
                     break
                 token = last[end]
-            out[word] = ids[::-1]
+            out[word] = tuple(ids[::-1])
         return out
 
     def words_in(self, text: str) -> list[str]:
@@ -128,7 +141,7 @@ class TrieEncoder:
         self.words |= self.encode_words(new)
         for chunk, found in parts.items():
             ids = [self.words[word] for word in found]
-            self.known[chunk] = ids[0] if len(ids) == 1 else list(chain.from_iterable(ids))
+            self.known[chunk] = ids[0] if len(ids) == 1 else tuple(chain.from_iterable(ids))
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Token ids of each text; its chunks between blanks are encoded on their own."""
@@ -136,14 +149,11 @@ class TrieEncoder:
         chunks = set().union(*split)
         if len(self.known) + len(chunks) > WORDS_KEPT:
             self.known.clear()
-            self.words = {token: [i] for token, i in self.special_ids.items()}
+            self.apart.clear()
+            self.words = {token: (i,) for token, i in self.special_ids.items()}
         self.learn({chunk for chunk in chunks if chunk not in self.known})
         return [np.fromiter(chain.from_iterable(map(self.known.__getitem__, chunks)), np.int32) for chunks in split]
 
-    def decode(self, ids: list[int]) -> str:
-        """The tokens' pieces, separated by blanks as the tokenizer's missing decoder leaves them."""
-        return " ".join(map(self.pieces.__getitem__, ids))
-
 
 @lru_cache(maxsize=2)
 def _encoder(spec: str) -> TrieEncoder:
@@ -171,13 +181,14 @@ def encode_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
 
 
 def decode_tokens(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
-    """Add ``decoded``, the text that each row's ``tokens`` spell; no tokens spell an empty text."""
-    with open(tokenizer_file, encoding="utf-8") as f:
-        spec = f.read()
-
-    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder = _encoder(spec)
-        for tokens in batches:
-            yield pd.Series([encoder.decode(ids.tolist()) if ids is not None else "" for ids in tokens], dtype=object)
+    """Add ``decoded``, the text that each row's ``tokens`` spell; no tokens spell an empty text.
 
-    return encoded.withColumn("decoded", F.pandas_udf(decode, "string")("tokens"))
+    The tokens' pieces are separated by blanks, as the tokenizer's missing decoder leaves them.
+    """
+    with open(tokenizer_file, encoding="utf-8") as f:
+        model = json.load(f)
+    piece_of = {i: piece for piece, i in model["model"]["vocab"].items()} | {t["id"]: t["content"] for t in model["added_tokens"]}
+    # One constant of the plan: Spark splits it once, before the query runs.
+    pieces = F.split(F.lit("\n".join(piece_of.get(i, "") for i in range(max(piece_of) + 1))), "\n")
+    spelled = F.array_join(F.transform("tokens", lambda token: F.element_at(pieces, token + 1)), " ")
+    return encoded.withColumn("decoded", F.coalesce(spelled, F.lit("")))
