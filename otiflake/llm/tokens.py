@@ -25,7 +25,7 @@ from tokenizers import Tokenizer
 NEVER = 1 << 30
 # Distinct words that a task remembers between batches.
 WORDS_KEPT = 500_000
-# Texts that are split into words at the same time.
+# Texts that are encoded and handed back at the same time.
 TEXTS_AT_ONCE = 500
 # Characters from which a word counts as long.
 LONG_WORD = 200
@@ -45,7 +45,8 @@ class TrieEncoder:
         special = {t["content"]: t["id"] for t in model["added_tokens"]}
         self.special = re.compile("(" + "|".join(map(re.escape, special)) + ")") if special else None
         self.special_ids = special
-        rules = Tokenizer.from_str(spec)
+        # The library only normalises and splits, so it gets no vocabulary to hold.
+        rules = Tokenizer.from_str(json.dumps(model | {"model": {"type": "BPE", "vocab": {}, "merges": []}}))
         self.normalize, self.split = rules.normalizer.normalize_str, rules.pre_tokenizer.pre_tokenize_str
         self.apart: dict[tuple[str, str], bool] = {}
         self.words: dict[str, tuple[int, ...]] = {token: (i,) for token, i in special.items()}
@@ -173,9 +174,8 @@ def encode_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encoder = _encoder(spec)
         for texts in batches:
-            whole = texts.fillna("").tolist()
-            parts = (encoder.encode(whole[i : i + TEXTS_AT_ONCE]) for i in range(0, len(whole), TEXTS_AT_ONCE))
-            yield pd.Series(list(chain.from_iterable(parts)), dtype=object)
+            for i in range(0, len(texts), TEXTS_AT_ONCE):
+                yield pd.Series(encoder.encode(texts[i : i + TEXTS_AT_ONCE].fillna("").tolist()), dtype=object)
 
     return docs.withColumn("tokens", F.pandas_udf(encode, "array<int>")("text"))
 
