@@ -36,7 +36,7 @@ def half_up_ratio(num: Column | str, den: Column | str, places: int) -> Column:
     d = _col(den).cast("long")
     s = 10**places
     mag = (F.lit(2) * F.abs(n) * F.lit(s) + d).cast("long")
-    q = F.floor(mag / (F.lit(2) * d)).cast("long")
+    q = F.call_function("div", mag, F.lit(2) * d)
     signed = F.when(n < 0, -q).otherwise(q)
     return F.when(d.isNull() | (d == 0), F.lit(None).cast("double")).otherwise(
         signed.cast("double") / F.lit(float(s))

@@ -113,12 +113,16 @@ def _with_order(status: DataFrame, orders: DataFrame, cols: list[str]) -> DataFr
 
 
 def geo_performance(status: DataFrame, orders: DataFrame, customers: DataFrame) -> DataFrame:
-    """OTIF by customer country and region (NULLs form groups); unknown orders drop out."""
-    s = _with_order(status, orders, ["customer_code"]).join(
-        customers.select("customer_code", "country", "region"), "customer_code", "left"
+    """OTIF by customer country and region (NULLs form groups); unknown orders drop out.
+
+    Lines are summed up per customer before they meet the customers.
+    """
+    per_customer = _with_order(status, orders, ["customer_code"]).groupBy("customer_code").agg(
+        F.count("*").alias("lines"), F.sum("is_otif").alias("otif")
     )
-    g = s.groupBy("country", "region").agg(
-        F.count("*").alias("order_lines"), F.sum("is_otif").cast("long").alias("otif_lines")
+    places = customers.select("customer_code", "country", "region")
+    g = per_customer.join(places, "customer_code", "left").groupBy("country", "region").agg(
+        F.sum("lines").alias("order_lines"), F.sum("otif").alias("otif_lines")
     )
     return g.withColumn("otif_rate", rate("otif_lines", "order_lines"))
 

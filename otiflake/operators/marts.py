@@ -203,9 +203,13 @@ def daily_metrics(rows: DataFrame, start: str = CALENDAR_START, end: str = CALEN
 
 
 def carrier_metrics(rows: DataFrame, carriers: DataFrame, start: str = CALENDAR_START, end: str = CALENDAR_END) -> DataFrame:
-    """Carrier mart: shipped rows per carrier and promised delivery date."""
-    r = _dated(rows, start, end).where(F.col("shipment_id").isNotNull()).join(carriers, "carrier_code", "inner")
-    g = r.groupBy("carrier_code", "carrier_name", "carrier_type", "promised_delivery_date").agg(
+    """Carrier mart: shipped rows per carrier and promised delivery date.
+
+    Like the marts below, it aggregates by code and joins names to the small
+    result, so that no shuffle gathers all rows of a dominant carrier.
+    """
+    r = _dated(rows, start, end).where(F.col("shipment_id").isNotNull())
+    g = r.groupBy("carrier_code", "promised_delivery_date").agg(
         F.count_distinct("order_id").alias("total_orders"),
         F.count("*").alias("total_order_lines"),
         F.sum(F.col("shipped_qty").cast("long")).alias("total_units_shipped"),
@@ -214,7 +218,7 @@ def carrier_metrics(rows: DataFrame, carriers: DataFrame, start: str = CALENDAR_
         _mean("days_late").alias("avg_days_late"),
         _mean("transit_days").alias("avg_transit_days"),
     )
-    return g.select(
+    return g.join(carriers, "carrier_code").select(
         "carrier_code", "carrier_name", "carrier_type", "promised_delivery_date",
         "total_orders", "total_order_lines", "total_units_shipped", "otif_lines",
         rate("otif_lines", "total_order_lines").alias("otif_rate"),
@@ -225,16 +229,16 @@ def carrier_metrics(rows: DataFrame, carriers: DataFrame, start: str = CALENDAR_
 
 def warehouse_metrics(rows: DataFrame, warehouses: DataFrame, start: str = CALENDAR_START, end: str = CALENDAR_END) -> DataFrame:
     """Warehouse mart: shipped rows per warehouse and promised delivery date."""
-    r = _dated(rows, start, end).where(F.col("shipment_id").isNotNull()).join(warehouses, "warehouse_code", "inner")
+    r = _dated(rows, start, end).where(F.col("shipment_id").isNotNull())
     keys = ["warehouse_code", "warehouse_name", "country", "region", "city", "promised_delivery_date"]
-    g = r.groupBy(*keys).agg(
+    g = r.groupBy("warehouse_code", "promised_delivery_date").agg(
         F.count_distinct("order_id").alias("total_orders"),
         F.count("*").alias("total_order_lines"),
         F.sum("is_otif").cast("long").alias("otif_lines"),
         F.sum("is_on_time").cast("long").alias("_on_time"),
         _mean("days_late").alias("avg_days_late"),
     )
-    return g.select(
+    return g.join(warehouses, "warehouse_code").select(
         *keys, "total_orders", "total_order_lines", "otif_lines",
         rate("otif_lines", "total_order_lines").alias("otif_rate"),
         rate("_on_time", "total_order_lines").alias("on_time_rate"),
@@ -245,14 +249,13 @@ def warehouse_metrics(rows: DataFrame, warehouses: DataFrame, start: str = CALEN
 def lane_metrics(rows: DataFrame, lanes: DataFrame, start: str = CALENDAR_START, end: str = CALENDAR_END) -> DataFrame:
     """Lane mart: shipped rows per lane (both countries and cities) and promised date."""
     r = _dated(rows, start, end).where(F.col("shipment_id").isNotNull())
-    r = r.join(lanes.select(*LANE_KEY, "distance_km"), LANE_KEY, "left")
-    g = r.groupBy(*LANE_KEY, "distance_km", "promised_delivery_date").agg(
+    g = r.groupBy(*LANE_KEY, "promised_delivery_date").agg(
         F.count("*").alias("total_order_lines"),
         F.sum("is_otif").cast("long").alias("otif_lines"),
         _mean("days_late").alias("avg_days_late"),
         _mean("transit_days").alias("avg_transit_days"),
     )
-    return g.select(
+    return g.join(lanes.select(*LANE_KEY, "distance_km"), LANE_KEY, "left").select(
         *LANE_KEY, lane_label("origin_city", "dest_city").alias("lane_name"), "distance_km",
         "promised_delivery_date", "total_order_lines", "otif_lines",
         rate("otif_lines", "total_order_lines").alias("otif_rate"),
@@ -266,18 +269,28 @@ def customer_metrics(
     """Customer mart per segment, country, region (NULLs form groups) and promised date.
 
     Rows whose order is unknown drop out; shipped or not, every row counts.
+    Rows are first summed up per customer and date: an order has one
+    customer, so its distinct count stays exact when customers are added up.
     """
     o = orders.select("order_id", "customer_code")
     c = customers.select("customer_code", "customer_segment", "country", "region")
-    r = _dated(rows, start, end).join(o, "order_id", "inner").join(c, "customer_code", "left")
+    r = _dated(rows, start, end).join(o, "order_id", "inner")
+    per_customer = r.groupBy("customer_code", "promised_delivery_date").agg(
+        F.count_distinct("order_id").alias("orders"),
+        F.count("*").alias("lines"),
+        F.sum(F.col("ordered_qty").cast("long")).alias("units"),
+        F.sum("is_otif").alias("otif"),
+        F.sum("days_late").alias("late"),
+        F.count("days_late").alias("dated"),
+    )
     keys = ["customer_segment", "country", "region", "promised_delivery_date"]
-    g = r.groupBy(*keys).agg(
-        F.count_distinct("customer_code").alias("unique_customers"),
-        F.count_distinct("order_id").alias("total_orders"),
-        F.count("*").alias("total_order_lines"),
-        F.sum(F.col("ordered_qty").cast("long")).alias("total_units_ordered"),
-        F.sum("is_otif").cast("long").alias("otif_lines"),
-        _mean("days_late").alias("avg_days_late"),
+    g = per_customer.join(c, "customer_code", "left").groupBy(*keys).agg(
+        F.count("customer_code").alias("unique_customers"),
+        F.sum("orders").alias("total_orders"),
+        F.sum("lines").alias("total_order_lines"),
+        F.sum("units").alias("total_units_ordered"),
+        F.sum("otif").alias("otif_lines"),
+        avg2(F.sum("late"), F.sum("dated")).alias("avg_days_late"),
     )
     return g.select(
         *keys, "unique_customers", "total_orders", "total_order_lines", "total_units_ordered", "otif_lines",
@@ -290,9 +303,9 @@ def service_level_metrics(
 ) -> DataFrame:
     """Service-level mart per service level and promised date; unknown orders drop out."""
     o = orders.select("order_id", "service_level_code")
-    r = _dated(rows, start, end).join(o, "order_id", "inner").join(levels, "service_level_code", "inner")
+    r = _dated(rows, start, end).join(o, "order_id", "inner")
     keys = ["service_level_code", "service_level_name", "promised_days", "promised_delivery_date"]
-    g = r.groupBy(*keys).agg(
+    g = r.groupBy("service_level_code", "promised_delivery_date").agg(
         F.count_distinct("order_id").alias("total_orders"),
         F.count("*").alias("total_order_lines"),
         F.sum("is_otif").cast("long").alias("otif_lines"),
@@ -300,7 +313,7 @@ def service_level_metrics(
         _mean("days_late").alias("avg_days_late"),
         _mean("transit_days").alias("avg_transit_days"),
     )
-    return g.select(
+    return g.join(levels, "service_level_code").select(
         *keys, "total_orders", "total_order_lines", "otif_lines",
         rate("otif_lines", "total_order_lines").alias("otif_rate"),
         rate("_on_time", "total_order_lines").alias("on_time_rate"),

@@ -26,6 +26,14 @@ def test_rounding_matches_decimal(spark, pairs):
         assert row.r2 == _half_up(row.a, row.b, 2)
 
 
+def test_rounding_is_exact_for_large_sums(spark):
+    # Just below a half: a division of doubles would round it up.
+    count = 2_000_000_001
+    total = (count * 20_000_001 - 1) // 20_000
+    row = spark.createDataFrame([(total, count)], "a long, b long").select(rate("a", "b").alias("r")).first()
+    assert row.r == _half_up(total, count, 4) == 1000.0
+
+
 def test_rate_of_zero_denominator_is_null(spark):
     row = spark.createDataFrame([(3, 0), (201, 200)], "a long, b long").select(
         rate("a", "b").alias("r"), avg2("a", "b").alias("m")
