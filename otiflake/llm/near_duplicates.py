@@ -5,17 +5,17 @@ one-permutation hashing: one hash function deals the shingles to bins and
 each bin keeps its smallest value; empty bins borrow from a random other bin
 (optimal densification).  Bands of the signature are bucket keys.  A bucket
 never emits all its pairs: its members are compared with a few centres
-only, the bucket's best-connected member and random ones.  In buckets that
-still hold several groups, members outside the main group meet fresh random
-centres, round after round, until no new link appears.  Each link is
-confirmed on the full shingle sets.
+only, the bucket's best-connected member and random ones, which joins most
+groups.  What this missed is then found exactly: two sets that overlap enough
+share one of their rarest shingles, so the members of buckets that still hold
+several groups are joined on those.  Each link is confirmed on the full
+shingle sets.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -28,15 +28,15 @@ from otiflake.llm.shared import mix, pin, run_hashes, word_hashes, words_of
 
 BANDS, BAND_ROWS = 30, 5
 BINS = BANDS * BAND_ROWS
-# Random centres of a bucket in the first round.
+# Random centres of a bucket.
 CENTERS = 2
-# Random centres from a bucket's main group in each later round; one more comes from outside it.
-INSIDE = 4
 # Standard deviations by which a signature may understate a pair's similarity
 # before the pair is given up unread: about one in a billion pairs.
 SLACK = 6.0
+# Counters that shingles are hashed to when their frequency is estimated.
+COUNTERS = 1 << 20
 # A bucket member as others see it.
-MEMBER = "struct(rep, n, group)"
+MEMBER = "struct(rep, n)"
 
 
 def shingle_set(text: str | None, words: int) -> np.ndarray:
@@ -105,40 +105,96 @@ def _overlap(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series([len(np.intersect1d(x, y, assume_unique=True)) for x, y in pairs], dtype="int64")
 
 
-def _pairs(members: DataFrame, centers: list[Column], percent: int) -> tuple[DataFrame, DataFrame]:
-    """The centres of each bucket, and distinct pairs of a searching member and a centre of another group.
+def _counter(shingles: np.ndarray) -> np.ndarray:
+    return (mix(shingles) % np.uint64(COUNTERS)).astype(np.int64)
 
-    Pairs whose set sizes alone rule out a link are left out.  A member meets
-    each centre once, however many buckets they share.
+
+def _count_shingles(words: int):
+    """Number of texts that add to each counter, summed within a batch."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            held = np.concatenate([_counter(shingle_set(text, words)) for text in batch.text] or [np.array([], np.int64)])
+            counters, n = np.unique(held, return_counts=True)
+            yield pd.DataFrame({"counter": counters, "n": n})
+
+    return run
+
+
+def rarest_shingles(shingles: np.ndarray, frequency: np.ndarray, percent: int) -> tuple[np.ndarray, int]:
+    """The rarest shingles of a set, rarest first, and how many of them suffice against larger sets.
+
+    Sets that overlap by ``percent`` share one of these shingles, and it is
+    among the sufficient ones of the smaller set.  This holds for any order
+    that all sets have in common, so ``frequency`` may be an estimate.
     """
-    stars = members.groupBy("bucket").agg(F.max("size").alias("size"), F.array_compact(F.array_distinct(F.array(*centers))).alias("centers"))
-    stars = pin(stars, "near-duplicate-centers")
-    fits = lambda c: (c["group"] != F.col("group")) & (F.least(c["n"], "n") * 100 >= F.greatest(c["n"], "n") * percent)
-    met = members.where("searching").join(stars.drop("size"), "bucket").select("rep", "group", F.filter("centers", fits).alias("centers"))
-    met = met.groupBy("rep", "group").agg(F.array_distinct(F.flatten(F.collect_list("centers"))).alias("centers"))
-    pairs = met.select("rep", "group", F.explode("centers").alias("c"))
-    return stars, pairs.select("rep", "group", F.col("c.rep").alias("center"), F.col("c.group").alias("center_group"))
+    n = len(shingles)
+    order = np.lexsort((shingles, frequency[_counter(shingles)]))
+    return shingles[order[: n + 1 + -percent * n // 100]], n + 1 + -2 * percent * n // (100 + percent)
 
 
-def _random(who: Column, seeds: range, *within: str) -> list[Column]:
-    """Random members of each bucket among those for which ``who`` holds.
+def _rarest(words: int, frequency: np.ndarray, percent: int):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            sets = [shingle_set(text, words) for text in batch.text]
+            rare = [rarest_shingles(s, frequency, percent) for s in sets]
+            yield pd.DataFrame({"rep": batch.doc_id, "n": [len(s) for s in sets], "rare": [r.view(np.int64) for r, _ in rare], "enough": [k for _, k in rare]})
+
+    return run
 
-    Without ``within``, buckets that share members tend to choose the same ones.
+
+def _rare_pairs(texts: DataFrame, groups: DataFrame, words: int, percent: int) -> DataFrame:
+    """All pairs of documents of different ``groups`` that can overlap by ``percent``, by their rarest shingles.
+
+    A shingle that a template gives to many documents is among the rarest of
+    few of them.  Two members of the group that holds a shingle most often
+    never meet through it.
     """
-    return [F.min_by(F.expr(MEMBER), F.when(who, F.xxhash64(*within, "rep", F.lit(seed)))) for seed in seeds]
+    texts = texts.join(groups.select(F.col("rep").alias("doc_id")), "doc_id", "left_semi")
+    counts = texts.select("text").mapInPandas(_count_shingles(words), "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n")).toPandas()
+    frequency = np.zeros(COUNTERS, np.int64)
+    frequency[counts.counter.to_numpy(np.int64)] = counts.n.to_numpy(np.int64)
+    id_type = groups.schema["rep"].dataType.simpleString()
+    rare = texts.select("doc_id", "text").mapInPandas(_rarest(words, frequency, percent), f"rep {id_type}, n long, rare array<long>, enough long")
+    rare = rare.join(groups, "rep").select("rep", "group", "n", "enough", F.posexplode("rare").alias("at", "shingle"))
+    rare = pin(rare.withColumn("short", F.col("at") < F.col("enough")).drop("enough"), "near-duplicate-rare")
+    held = rare.groupBy("shingle", "group").agg(F.count("*").alias("size"), F.max("short").alias("short"))
+    main = held.groupBy("shingle").agg(F.max_by("group", F.struct("size", "group")).alias("main"), F.count("*").alias("groups"), F.max("short").alias("met"))
+    rare = rare.join(pin(main.where("groups > 1 and met").select("shingle", "main"), "near-duplicate-rare-groups"), "shingle")
+    rare = pin(rare.withColumn("outside", F.col("group") != F.col("main")).drop("main"), "near-duplicate-rare-shared")
+    # Outsiders of a shingle's main group meet everyone, its members only outsiders.
+    smaller = rare.where("short").select("shingle", "outside", "rep", "group", "n", "at")
+    everyone = rare.select("shingle", F.explode(F.when(F.col("outside"), F.array(F.lit(True), F.lit(False))).otherwise(F.array(F.lit(True)))).alias("outside"), *[F.col(c).alias(f"center_{c}") for c in ("rep", "group", "n", "at")])
+    # Sets that overlap enough have this many shingles in common, none of them before the first shared one.
+    common = F.col("n") + F.col("center_n")
+    possible = lambda n, at: (F.col(n) - F.col(at)) * (100 + percent) >= common * percent
+    ordered = (F.col("n") < F.col("center_n")) | ((F.col("n") == F.col("center_n")) & (F.col("rep") != F.col("center_rep")))
+    met = smaller.join(everyone, ["shingle", "outside"]).where(ordered & (F.col("group") != F.col("center_group")) & possible("n", "at") & possible("center_n", "center_at"))
+    return met.select("rep", "group", F.col("center_rep").alias("center"), "center_group").distinct()
 
 
-def _open_buckets(members: DataFrame, labels: DataFrame) -> DataFrame:
-    """Buckets that still hold several groups; members outside the main one go on searching.
+def _pairs(members: DataFrame, centers: list[Column], percent: int) -> tuple[DataFrame, DataFrame]:
+    """The centres of each bucket, and distinct pairs of a member and a centre.
 
-    The main group of a bucket is that of its best-connected member.
+    Pairs whose set sizes alone rule out a link are left out.  A member meets
+    each centre once, however many buckets they share.
     """
+    stars = members.groupBy("bucket").agg(F.max("size").alias("size"), F.array_compact(F.array_distinct(F.array(*centers))).alias("centers"))
+    stars = pin(stars, "near-duplicate-centers")
+    fits = lambda c: (c["rep"] != F.col("rep")) & (F.least(c["n"], "n") * 100 >= F.greatest(c["n"], "n") * percent)
+    met = members.join(stars.drop("size"), "bucket").select("rep", F.filter("centers", fits).alias("centers"))
+    met = met.groupBy("rep").agg(F.array_distinct(F.flatten(F.collect_list("centers"))).alias("centers"))
+    pairs = met.select("rep", F.explode("centers").alias("c")).select("rep", F.col("c.rep").alias("center"))
+    return stars, pairs.select("rep", F.col("rep").alias("group"), "center", F.col("center").alias("center_group"))
+
+
+def _open_members(members: DataFrame, labels: DataFrame) -> DataFrame:
+    """Members of buckets that still hold several groups, each with its ``group``."""
     group = members.select("rep").distinct().join(labels.withColumnRenamed("node", "rep"), "rep", "left")
     group = pin(group.select("rep", F.coalesce("component", "rep").alias("group")), "near-duplicate-groups")
-    now = members.drop("group", "searching").join(group, "rep")
-    main = now.groupBy("bucket").agg(F.max_by("group", _rank()).alias("main"), F.min("group").alias("low"), F.max("group").alias("high"))
-    now = now.join(main.where("low <> high").select("bucket", "main"), "bucket")
-    return pin(now.withColumn("searching", F.col("group") != F.col("main")).drop("main"), "near-duplicate-buckets")
+    now = members.select("rep", "bucket").join(group, "rep")
+    several = now.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low <> high")
+    return pin(now.join(several.select("bucket"), "bucket", "left_semi").select("rep", "group").distinct(), "near-duplicate-open")
 
 
 def _rank() -> Column:
@@ -179,27 +235,19 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     shared = buckets.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     members = pin(buckets.join(shared, "bucket"), "near-duplicate-members")
     reach = members.groupBy("rep").agg(F.sum("size").alias("reach"))
-    everyone = F.lit(True)
-    members = pin(members.join(reach, "rep").withColumns({"group": F.col("rep"), "searching": everyone}), "near-duplicate-buckets")
+    members = pin(members.join(reach, "rep"), "near-duplicate-buckets")
 
     sketches = reps.select(F.col("doc_id").alias("rep"), "sketch")
     sim = percent / 100
     least = sim - SLACK * (sim * (1 - sim) / BINS) ** 0.5
     agreement, overlap, sets_of = F.pandas_udf(_agreement, "double"), F.pandas_udf(_overlap, "long"), F.pandas_udf(_sets(shingle_words), "binary")
     copies = usable.join(classes.where("copies > 1"), "set_key").select(F.col("doc_id").alias("a"), F.col("rep").alias("b"))
-    # The texts that any round may read, stored once.
+    # The texts that may be compared, stored once.
     ids = members.select(F.col("rep").alias("doc_id")).distinct()
     texts = pin(docs.select("doc_id", "text").join(ids.hint("shuffle_hash"), "doc_id", "left_semi"), "near-duplicate-texts")
-    labels = None
-    for turn in count():
-        if labels is None:
-            stars, pairs = _pairs(members, [F.max_by(F.expr(MEMBER), _rank()), *_random(everyone, range(CENTERS))], percent)
-            # Where all but one member were centres, every pair has been compared.
-            members = members.join(stars.where("size(centers) < size - 1").select("bucket"), "bucket", "left_semi")
-        else:
-            members = _open_buckets(members, labels)
-            inside = _random(~F.col("searching"), range(turn * INSIDE, (turn + 1) * INSIDE), "bucket")
-            _, pairs = _pairs(members, inside + _random(F.col("searching"), range(-turn, 1 - turn), "bucket"), percent)
+
+    def confirmed(pairs: DataFrame) -> DataFrame:
+        """Links between the groups of those pairs that overlap enough."""
         likely = (
             pairs.join(sketches, "rep")
             .join(sketches.toDF("center", "center_sketch"), "center")
@@ -218,13 +266,15 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
             .where(F.col("shared") * 100 >= F.col("union") * percent)
             .select(F.col("group").alias("a"), F.col("center_group").alias("b"))
         )
-        found = pin(checked.distinct(), "near-duplicate-links")
-        if labels is None:
-            labels = connected_components(copies.where("a <> b").unionByName(found))
-        elif found.isEmpty():
-            break
-        else:
-            labels = _merged(labels, found)
+        return pin(checked.distinct(), "near-duplicate-links")
+
+    stars, pairs = _pairs(members, [F.max_by(F.expr(MEMBER), _rank()), *[F.min_by(F.expr(MEMBER), F.xxhash64("rep", F.lit(seed))) for seed in range(CENTERS)]], percent)
+    # Where all but one member were centres, every pair has been compared.
+    members = members.join(stars.where("size(centers) < size - 1").select("bucket"), "bucket", "left_semi")
+    labels = connected_components(copies.where("a <> b").unionByName(confirmed(pairs)))
+    found = confirmed(pin(_rare_pairs(texts, _open_members(members, labels), shingle_words, percent), "near-duplicate-rare-pairs"))
+    if not found.isEmpty():
+        labels = _merged(labels, found)
 
     per_doc = features.groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles"), F.count("*").alias("n_rows"))
     component = F.coalesce("component", "doc_id")

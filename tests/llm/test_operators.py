@@ -63,6 +63,16 @@ def test_near_duplicates_match_brute_force(spark):
     assert [r.kept for r in got if r.doc_id is None] == [True]
 
 
+def test_near_duplicates_within_a_common_template(spark):
+    # Each document shares 90% of its shingles with all others, and 93% with its partner only.
+    template = [f"t{i}" for i in range(902)]
+    text = lambda i: " ".join(template + [f"p{i // 2}-{k}" for k in range(30)] + [f"own{i}-{k}" for k in range(68)])
+    found = near_duplicates(spark.createDataFrame([(i, text(i)) for i in range(1000)], "doc_id long, text string"), 3, 86).collect()
+    sets = [set(shingle_set(text(i), 3).tolist()) for i in range(3)]
+    assert 100 * len(sets[0] & sets[1]) >= 86 * len(sets[0] | sets[1]) and 100 * len(sets[0] & sets[2]) < 86 * len(sets[0] | sets[2])
+    assert [r for r in found if r.component_id != r.doc_id // 2 * 2] == []
+
+
 def test_pattern_spans_agree_with_plain_patterns():
     kinds = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"}
     draw = random.Random(3)
