@@ -1,7 +1,8 @@
 """Quality rules for documents: fixed limits, then robust multivariate outliers.
 
 The outlier test estimates centre and covariance of a vector of text
-statistics for each language and source by minimum covariance determinant:
+statistics for each language and source by minimum covariance determinant
+(small groups are judged by the fit of their language, or of all documents):
 starting from medians, it repeatedly refits on the documents nearest to the
 last fit, and rejects documents by their Mahalanobis distance.  Everything is
 built-in DataFrame functions.
@@ -23,9 +24,10 @@ SUBSET, REFITS = 0.75, 3
 # Median of the chi-squared distribution with as many degrees of freedom as
 # there are statistics (4), to scale distances; the limit is its 1 - 1e-9 quantile.
 CHI2_MEDIAN, CHI2_LIMIT = 3.357, 48.0
-# Groups below this size have no covariance worth using.
+# Groups below this size are judged by a wider group's fit.
 LEAST_DOCS = 50
-GROUP = ["lang_group", "source_group"]
+# A group is an array: language and source, language alone, or nothing for all documents.
+GROUP = ["fit_group"]
 # Smallest standard deviation that a fit may claim of each statistic: word
 # length, share of symbols, of repeated lines and of repeated words.
 FLOORS = [0.03, 0.03, 0.05, 0.05]
@@ -116,31 +118,49 @@ def _with_distance(vectors: DataFrame, fit: DataFrame) -> DataFrame:
     return out.withColumn("distance", distance).drop(*extra, *[f"z{i}" for i in range(len(FLOORS))])
 
 
-def fit_groups(counted: DataFrame) -> DataFrame:
-    """The robust fit of each language and source, from documents with their counts.
+def judging_groups(counted: DataFrame) -> DataFrame:
+    """For each language and source, the group whose fit judges it and the groups whose fits it enters.
+
+    The first has at least ``LEAST_DOCS`` documents that pass the base rules,
+    unless all documents together have fewer.
+    """
+    sizes = pin(counted.groupBy("lang_group", "source_group").agg(F.count_if(~F.col("base_failed")).alias("n")), "quality-sizes")
+    languages = pin(sizes.groupBy("lang_group").agg(F.sum("n").alias("n_lang"), F.min("n").alias("n_least")), "quality-languages")
+    any_small = not languages.where(F.col("n_lang") < LEAST_DOCS).isEmpty()
+    own, language, everything = F.array("lang_group", "source_group"), F.array("lang_group"), F.array().cast("array<string>")
+    large, large_language = F.col("n") >= LEAST_DOCS, F.col("n_lang") >= LEAST_DOCS
+    judge = F.when(large, own).when(large_language, language).otherwise(everything)
+    enters = F.array(F.when(large, own), F.when(large_language & (F.col("n_least") < LEAST_DOCS), language), F.when(F.lit(any_small), everything))
+    return pin(sizes.join(languages, "lang_group").select("lang_group", "source_group", judge.alias(GROUP[0]), F.array_compact(enters).alias("enters")), "quality-groups")
+
+
+def fit_groups(counted: DataFrame, groups: DataFrame) -> DataFrame:
+    """The robust fit of each of the ``groups`` that judge, from documents with their counts.
 
     Starts at the documents within the middle of every statistic and refits on
     the nearest ``SUBSET`` of each group.  ``scale`` turns distances into those
-    of a normal distribution; groups under ``LEAST_DOCS`` documents have no row.
+    of a normal distribution.
     """
     x = [f"x{i}" for i in range(len(FLOORS))]
-    vectors = pin(counted.where("not base_failed").select(*_group(), *[c.alias(n) for n, c in zip(x, _vector())]), "quality-vectors")
-    middle = vectors.groupBy(*GROUP).agg(*[F.percentile_approx(c, F.array(F.lit(0.1), F.lit(0.9))).alias(f"q{c}") for c in x], F.count("*").alias("n_docs"))
-    middle = pin(middle.where(F.col("n_docs") >= LEAST_DOCS), "quality-middles")
+    entered = counted.where("not base_failed").join(groups.select("lang_group", "source_group", "enters"), ["lang_group", "source_group"])
+    vectors = pin(entered.select(F.explode("enters").alias(GROUP[0]), *[c.alias(n) for n, c in zip(x, _vector())]), "quality-vectors")
+    middle = vectors.groupBy(*GROUP).agg(*[F.percentile_approx(c, F.array(F.lit(0.1), F.lit(0.9))).alias(f"q{c}") for c in x])
+    middle = pin(middle, "quality-middles")
     inside = F.lit(True)
     for c in x:
         inside = inside & F.col(c).between(F.col(f"q{c}")[0], F.col(f"q{c}")[1])
     fit = pin(_fit(vectors.join(middle, GROUP).where(inside).select(*GROUP, *x)), "quality-fit")
     for _ in range(REFITS):
         apart = _with_distance(vectors, fit)
-        near = apart.groupBy(*GROUP).agg(F.percentile_approx("distance", F.lit(SUBSET), F.lit(1000)).alias("cut"))
+        # Stored, so that its size is known and the documents of a large group need not meet in one task.
+        near = pin(apart.groupBy(*GROUP).agg(F.percentile_approx("distance", F.lit(SUBSET), F.lit(1000)).alias("cut")), "quality-cuts")
         fit = pin(_fit(apart.join(near, GROUP).where("distance <= cut").select(*GROUP, *x)), "quality-fit")
     middle_distance = _with_distance(vectors, fit).groupBy(*GROUP).agg(F.percentile_approx("distance", F.lit(0.5), F.lit(1000)).alias("half"))
     return pin(fit.join(middle_distance, GROUP).withColumn("scale", F.lit(CHI2_MEDIAN) / F.greatest("half", F.lit(CHI2_MEDIAN))).drop("half"), "quality-fit")
 
 
 def _group() -> list[Column]:
-    return [F.coalesce(F.col(c).cast("string"), F.lit("")).alias(g) for c, g in zip(("lang", "source"), GROUP)]
+    return [F.coalesce(F.col(c).cast("string"), F.lit("")).alias(g) for c, g in zip(("lang", "source"), ("lang_group", "source_group"))]
 
 
 def quality_rules(docs: DataFrame, carry: list[str] | None = None) -> DataFrame:
@@ -148,21 +168,22 @@ def quality_rules(docs: DataFrame, carry: list[str] | None = None) -> DataFrame:
 
     ``base_failed``: under 50 words, or more than half of them in repeated
     three-word windows.  The rest is kept unless its statistics lie far outside
-    those of its language and source.  ``carry`` names the input columns to
+    those of its language and source, of its language where these have under
+    ``LEAST_DOCS`` documents, or of all where the language has.  ``carry`` names the input columns to
     return (default: all); columns that clash with the results are replaced.
 
     Null and empty texts fail the base rules.  Null languages and sources are
-    groups of their own.  Groups too small for a fit keep all that passes the
-    base rules.  Repeated rows are judged alike and all returned.
+    groups of their own.  Repeated rows are judged alike and all returned.
     """
     results = [*COUNTS, "base_failed", "distance", "kept"]
     carried = [c for c in (docs.columns if carry is None else carry) if c not in results]
     failed = (F.col("n_words") < 50) | (F.col("n_repeat_words") * 100 > F.col("n_words") * 50)
     inputs = docs.select(*[F.col(c).alias(f"in_{c}") for c in carried], "text", "lang", "source")
-    counted = pin(text_statistics(inputs).drop("text").withColumn("base_failed", failed), "quality-counts")
-    fit = fit_groups(counted)
+    counted = pin(text_statistics(inputs).drop("text").select("*", failed.alias("base_failed"), *_group()), "quality-counts")
+    groups = judging_groups(counted)
+    fit = fit_groups(counted, groups)
     x = [c.alias(f"x{i}") for i, c in enumerate(_vector())]
-    judged = _with_distance(counted.select("*", *_group(), *x), fit.drop("scale")).join(fit.select(*GROUP, "scale"), GROUP, "left")
+    judged = _with_distance(counted.select("*", *x).join(groups.drop("enters"), ["lang_group", "source_group"]), fit.drop("scale")).join(fit.select(*GROUP, "scale"), GROUP, "left")
     distance = F.col("distance") * F.col("scale")
     kept = ~F.col("base_failed") & F.coalesce(distance <= CHI2_LIMIT, F.lit(True))
     return judged.select(*[F.col(f"in_{c}").alias(c) for c in carried], *COUNTS, "base_failed", distance.alias("distance"), kept.alias("kept"))

@@ -134,6 +134,14 @@ def test_quality_counts_and_outliers(spark):
         assert row.base_failed == (row.doc_id > 500) and row.kept == (row.doc_id < 500)
 
 
+def test_small_groups_are_judged_by_wider_ones(spark):
+    rows = [(i, " ".join(prose(i, 200)), "en", f"s{i % 30}") for i in range(120)]
+    rows += [(200 + i, " ".join(prose(i, 200)), f"l{i}", "a") for i in range(5)]
+    odd = " ".join(w + "###" for w in prose(1, 200))
+    rows += [(500, odd, "en", "s1"), (501, odd, "l1", "a"), (502, odd, "new", None)]
+    assert {r.doc_id for r in quality_rules(spark.createDataFrame(rows, DOCS)).collect() if not r.kept} == {500, 501, 502}
+
+
 def test_boilerplate_goes_and_copies_stay(spark):
     notice = "All rights are reserved by the site"
     rows = [(i, "\n".join([f"own line number {i} of this page", f"more text {i} that is its own", notice]), "en", f"s{i % 12}") for i in range(24)]
