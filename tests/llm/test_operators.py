@@ -161,6 +161,13 @@ def test_shared_passages_exact_and_fuzzy(spark):
     assert found == {(1, 100, 170, 2), (2, 20, 90, 1), (4, 0, 80, 5), (5, 0, 80, 4)}
 
 
+def test_passage_whose_parts_are_in_shorter_documents(spark):
+    shared = prose(99, 60)
+    texts = {1: shared[:34] + prose(1, 20), 2: prose(2, 20) + shared[-34:], 3: prose(3, 100) + shared, 4: shared + prose(4, 100)}
+    found = shared_passages(spark.createDataFrame([(i, " ".join(t)) for i, t in texts.items()], "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.start_word, r.end_word, r.match_id) for r in found} == {(3, 100, 160, 4), (4, 0, 60, 3)}
+
+
 def test_nearest_vectors_match_brute_force(spark):
     random_vectors = np.random.default_rng(1).normal(size=(900, 8))
     random_vectors[300:600] = random_vectors[7]
