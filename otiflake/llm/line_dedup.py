@@ -46,24 +46,34 @@ def boilerplate_lines(docs: DataFrame, min_sites: int = 10, min_chars: int = 20,
 def remove_boilerplate(docs: DataFrame, min_sites: int = 10, min_chars: int = 20, max_removed: float = 0.5, site: str = "source") -> DataFrame:
     """``docs`` with boilerplate lines taken out of ``text``, and ``n_removed`` lines counted.
 
-    A document that would lose more than ``max_removed`` of its characters is
-    a copy of other documents rather than a page with boilerplate; it stays as
-    it is, for near-duplicate removal to judge.  Rows without a site don't
+    A document that would lose more than ``max_removed`` of its characters may
+    be a copy of other documents rather than a page with boilerplate.  It loses
+    only lines that ``min_sites`` sites hold on pages that keep more; lines that
+    spread through copies stay, for near-duplicate removal to judge.  Rows without a site don't
     count towards a line's spread but are cleaned.  A null text stays null.
     White space around lines is ignored in comparisons and kept in texts.
     Every row is returned; an existing ``n_removed`` is replaced.
     """
     known = boilerplate_lines(docs, min_sites, min_chars, site).select("line")
-    key = F.struct("doc_id", F.xxhash64("text").alias("text"))
-    lines = docs.select(key.alias("_doc"), F.explode(F.split("text", "\n")).alias("line"))
-    lines = lines.where(F.length(_trimmed(F.col("line"))) >= min_chars).select("_doc", F.xxhash64(_trimmed(F.col("line"))).alias("line"))
-    hits = lines.join(known, "line", "left_semi").groupBy("_doc").agg(F.collect_set("line").alias("_lines"))
-    hits = pin(hits.select(F.col("_doc.doc_id").alias("_id"), F.col("_doc.text").alias("_text"), "_lines"), "boilerplate-documents")
+    key = F.struct("doc_id", F.xxhash64("text").alias("text"), F.length("text").alias("n"), F.when(F.col(site).isNotNull(), F.xxhash64(site)).alias("site"))
+    lines = docs.select(key.alias("_doc"), F.posexplode(F.split("text", "\n")).alias("at", "line"))
+    lines = lines.where(F.length(_trimmed(F.col("line"))) >= min_chars).select("_doc", "at", F.length("line").alias("n"), F.xxhash64(_trimmed(F.col("line"))).alias("line"))
+    hits = lines.join(known, "line", "left_semi").groupBy("_doc").agg(F.collect_set(F.struct("at", "n", "line")).alias("_hits"))
+    lost = F.aggregate("_hits", F.lit(0), lambda n, hit: n + hit["n"] + 1)
+    hits = hits.select("_doc.*", F.array_distinct("_hits.line").alias("_lines"), (lost > F.col("_doc.n") * max_removed).alias("mostly"))
+    hits = pin(hits, "boilerplate-documents")
+    # Of documents that are mostly shared lines, those lines that ordinary pages spread too.
+    doubtful = hits.where("mostly").select("doc_id", "text", "site", F.explode("_lines").alias("line"))
+    ordinary = hits.where("not mostly and site is not null").select("site", F.explode("_lines").alias("line")).distinct()
+    spread = ordinary.join(doubtful.select("line").distinct(), "line", "left_semi").groupBy("line").agg(F.count("*").alias("n")).where(F.col("n") >= min_sites)
+    sure = doubtful.join(pin(spread.select("line"), "ordinary-boilerplate"), "line", "left_semi").groupBy("doc_id", "text", "site").agg(F.collect_set("line").alias("_lines"))
+    hits = hits.where("not mostly").select("doc_id", "text", "site", "_lines").unionByName(sure).groupBy("doc_id", "text").agg(F.first("_lines").alias("_lines"))
+    hits = pin(hits.toDF("_id", "_text", "_lines"), "boilerplate-found")
     same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_text"))
     found = docs.join(hits.hint("shuffle_hash"), same, "left")
     rest = F.filter(F.split("text", "\n"), lambda line: (F.length(_trimmed(line)) < min_chars) | ~F.array_contains("_lines", F.xxhash64(_trimmed(line))))
     cleaned = F.array_join(rest, "\n")
-    taken = F.col("_lines").isNotNull() & (F.length(cleaned) >= F.length("text") * (1 - max_removed))
+    taken = F.col("_lines").isNotNull()
     removed = F.when(taken, F.size(F.split("text", "\n")) - F.size(rest)).otherwise(0)
     columns = [F.when(taken, cleaned).otherwise(F.col("text")).alias("text") if c == "text" else F.col(c) for c in docs.columns if c != "n_removed"]
     return found.select(*columns, removed.alias("n_removed"))

@@ -147,9 +147,11 @@ def test_boilerplate_goes_and_copies_stay(spark):
     rows = [(i, "\n".join([f"own line number {i} of this page", f"more text {i} that is its own", notice]), "en", f"s{i % 12}") for i in range(24)]
     rows += [(100 + i, "a page that was copied as a whole\nwith both of its lines", "en", f"s{i}") for i in range(12)]
     rows += [(200, None, "en", "s1"), (201, notice + "\nanother line that is long enough to stay", "en", None)]
+    rows += [(300, notice + "\nshort page", "en", "s3")]
     found = {r.doc_id: r for r in remove_boilerplate(spark.createDataFrame(rows, DOCS)).collect()}
     assert len(found) == len(rows) and found[3].text == rows[3][1].removesuffix("\n" + notice) and found[3].n_removed == 1
     assert found[105].text == rows[24][1] and found[200].text is None and notice not in found[201].text
+    assert found[300].text == "short page"
 
 
 def test_shared_passages_exact_and_fuzzy(spark):
