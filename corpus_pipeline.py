@@ -47,14 +47,17 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Every document, stored in an order that mixes the sources by their weights."""
+    """Every document with its ``slot`` and ``place`` in an order that mixes the sources by their weights."""
     mixed = mix_sources(docs.select("doc_id", "source", F.struct("*").alias("document")))
-    return mixed.orderBy("slot", "place").select("document.*")
+    return mixed.orderBy("slot", "place").select(*[f"document.{c}" for c in docs.columns if c not in ("slot", "place")], "slot", "place")
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Every document with its token ids in ``tokens``."""
-    return encode_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    """Every document with its token ids in ``tokens``, in mixed order.
+
+    Stored rows are not read back in the order of their files, so they are sorted anew.
+    """
+    return encode_documents(docs.orderBy("slot", "place"), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
 
 
 STAGES = [
@@ -67,8 +70,8 @@ STAGES = [
 
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` of a folder."""
+    """Apply all stages to the ``documents`` of a folder; ``slot, place`` is the order to read them in."""
     docs = table(spark, tables_dir, "documents")
     for name, stage in STAGES:
         docs = pin(stage(spark, docs, tables_dir), f"corpus-{name.replace(' ', '-')}")
-    return docs
+    return docs.orderBy("slot", "place")

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from otiflake.llm import queries
 from otiflake.llm.components import connected_components
 from otiflake.llm.language_id import identify_language, learn_dictionaries
@@ -199,6 +200,15 @@ def test_mixing_stays_within_one_block_of_the_weights(spark):
     assert first == {"a": 500, None: 500}
 
 
+def test_corpus_keeps_the_mixed_order_in_many_files(spark, tmp_path):
+    docs = spark.createDataFrame([(i, " ".join(prose(i, 20)), "en", "a" if i % 4 else "b") for i in range(400)], DOCS)
+    docs = corpus_pipeline.mix_by_source(spark, docs, "")
+    docs.repartition(5, "doc_id").write.parquet(str(tmp_path / "mixed"))
+    rows = corpus_pipeline.tokenize(spark, spark.read.parquet(str(tmp_path / "mixed")), "").collect()
+    assert [r.doc_id for r in rows] == [r.doc_id for r in docs.collect()] and len(rows) == 400
+    assert [(r.slot, r.place) for r in rows] == sorted({(r.slot, r.place) for r in rows})
+
+
 def test_language_of_held_out_texts(spark):
     tongues = {"xx": ["lorum", "ipsen", "dolar", "sitta"], "yy": ["krazh", "vokt", "shtuv", "grozk"]}
     draw = random.Random(2)
