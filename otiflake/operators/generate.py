@@ -228,6 +228,9 @@ def gen_tracking_events(stg_shipments: DataFrame) -> DataFrame:
     )
 
 
+MILESTONE_COLUMNS = ["shipment_id", "event_type", "event_time", "ingested_at", "event_city", "event_country"]
+
+
 def backfill_milestones(shipments: DataFrame, events: DataFrame) -> DataFrame:
     """Standard milestones each shipped shipment lacks (exact type match); only the added rows.
 
@@ -245,6 +248,4 @@ def backfill_milestones(shipments: DataFrame, events: DataFrame) -> DataFrame:
     lag = F.when(F.col("event_type") == "DELIVERED", F.col("event_time")).otherwise(
         F.timestamp_add("MINUTE", F.lit(BACKFILL_INGEST_LAG_MINUTES), F.col("event_time"))
     )
-    return missing.select(
-        "shipment_id", "event_type", "event_time", lag.alias("ingested_at"), "event_city", "event_country"
-    )
+    return missing.withColumn("ingested_at", lag).select(*MILESTONE_COLUMNS)

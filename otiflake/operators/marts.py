@@ -171,9 +171,13 @@ def _dated(rows: DataFrame, start: str, end: str) -> DataFrame:
     return rows.where(in_calendar("promised_delivery_date", start, end))
 
 
-def daily_metrics(rows: DataFrame, start: str = CALENDAR_START, end: str = CALENDAR_END) -> DataFrame:
-    """Daily mart by promised delivery date with calendar attributes and all measures."""
-    g = _dated(rows, start, end).groupBy(F.col("promised_delivery_date").alias("calendar_date")).agg(
+def daily_metrics(rows: DataFrame, orders: DataFrame, start: str = CALENDAR_START, end: str = CALENDAR_END) -> DataFrame:
+    """Daily mart by promised delivery date with calendar attributes and all measures.
+
+    Rows whose order is unknown, or whose line was created outside the calendar, drop out.
+    """
+    known = _dated(rows, start, end).where(in_calendar("created_date", start, end)).join(orders.select("order_id"), "order_id", "left_semi")
+    g = known.groupBy(F.col("promised_delivery_date").alias("calendar_date")).agg(
         F.count_distinct("order_id").alias("total_orders"),
         F.count("*").alias("total_order_lines"),
         F.sum(F.col("ordered_qty").cast("long")).alias("total_units_ordered"),

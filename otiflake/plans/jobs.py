@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
-from otiflake.operators import dashboard, dims, generate, kpi, loads, marts, quality, reports
+from otiflake.operators import codes, dashboard, dims, generate, kpi, loads, marts, otif_reports, quality, reports
 from otiflake.operators.facts import Facts, load_facts
 from otiflake.sources.tables import Inputs
 
@@ -230,7 +230,7 @@ def order_delivery_detail(spark: SparkSession, tables_dir: str) -> DataFrame:
 def daily_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily delivery mart."""
     _, f = _facts(spark, tables_dir)
-    return marts.daily_metrics(marts.delivery_rows(f))
+    return marts.daily_metrics(marts.delivery_rows(f), f.orders)
 
 
 def carrier_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -449,12 +449,6 @@ def gen_tracking_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return generate.gen_tracking_events(Inputs.read(spark, tables_dir).stg_shipments)
 
 
-def backfill_milestones(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Milestones the loaded shipments lack, derived from their ship times."""
-    _, f = _facts(spark, tables_dir)
-    return generate.backfill_milestones(f.shipments, f.events)
-
-
 def predict_late_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train on delivered lines, then score the open ones for the risk of missing OTIF."""
     from otiflake.operators import predict
@@ -480,3 +474,30 @@ def promise_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per final promised date: lines re-promised later or earlier, and the mean shift."""
     i = Inputs.read(spark, tables_dir)
     return loads.promise_drift(i.stg_promises, i.stg_order_lines)
+
+
+def overdue_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per calendar day: order lines overdue, newly overdue and delivered late."""
+    i, f = _facts(spark, tables_dir)
+    return otif_reports.overdue_backlog(marts.line_status(f), i.stg_tracking_events)
+
+
+def otif_failure_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Carriers, warehouses, lanes, service levels, categories and segments ranked by missed lines above the average."""
+    _, f = _facts(spark, tables_dir)
+    return otif_reports.otif_failure_drivers(
+        marts.line_status(f), f.order_lines, f.orders, f.shipment_lines, f.shipments, f.products, f.customers
+    )
+
+
+def reconcile_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staged codes that are in no master as spelled, with the master code they mean."""
+    return codes.reconcile_codes(Inputs.read(spark, tables_dir))
+
+
+def reconcile_daily_figures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per promised date: why the daily mart and the daily OTIF report differ."""
+    _, f = _facts(spark, tables_dir)
+    status = marts.line_status_detail(f)
+    mart = marts.daily_metrics(marts.delivery_rows(f, status), f.orders)
+    return otif_reports.reconcile_daily_figures(kpi.daily_otif(status), mart, status, f.order_lines, f.orders)

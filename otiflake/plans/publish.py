@@ -64,7 +64,7 @@ def view_definitions(facts: Facts, status: DataFrame, rows: DataFrame) -> dict[s
         "vw_dq_duplicate_tracking_events": dups,
         "vw_dq_kpi_risk_summary": lambda: quality.dq_kpi_risk_summary(missing(), status, invalid()),
         "vw_dashboard_order_delivery": lambda: marts.order_delivery_detail(facts, rows),
-        "vw_dashboard_daily_metrics": lambda: marts.daily_metrics(rows),
+        "vw_dashboard_daily_metrics": lambda: marts.daily_metrics(rows, facts.orders),
         "vw_dashboard_carrier_metrics": lambda: marts.carrier_metrics(rows, facts.carriers),
         "vw_dashboard_warehouse_metrics": lambda: marts.warehouse_metrics(rows, facts.warehouses),
         "vw_dashboard_lane_metrics": lambda: marts.lane_metrics(rows, facts.lanes),

@@ -13,4 +13,6 @@ SELECT promised_delivery_date AS calendar_date,
        CAST(max(days_late) AS INTEGER) AS max_days_late,
        CASE WHEN (count(transit_days)) = 0 THEN NULL ELSE CAST(sign(CAST(sum(transit_days) AS BIGINT)) * ((2 * abs(CAST(sum(transit_days) AS BIGINT)) * 100 + (count(transit_days))) // (2 * (count(transit_days)))) AS DOUBLE) / 100 END AS avg_transit_days
 FROM labels WHERE promised_delivery_date BETWEEN DATE '2024-01-01' AND DATE '2026-12-31'
+  AND order_id IN (SELECT order_id FROM f_orders)
+  AND (order_id, line_number) IN (SELECT (order_id, line_number) FROM f_order_lines WHERE created_date BETWEEN DATE '2024-01-01' AND DATE '2026-12-31')
 GROUP BY promised_delivery_date

@@ -1,64 +1,55 @@
 """Streaming jobs: drops arrive over time, a restartable stream keeps the result current.
 
 Each job stages the input drops in two deliveries (the earlier half of the
-days, then the rest), runs its stream after each delivery with the same
-checkpoint -- the second run is a restart that picks up only the new files --
-and returns the final result, which equals the batch result over all drops.
+days, then the rest) and runs its stream after each with the same checkpoint.
+The second run picks up only the new files; the result equals the batch result.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from otiflake.functions import CALENDAR_END, CALENDAR_START
-from otiflake.plans import warehouse as wh
+from otiflake.plans import warehouse
 from otiflake.plans.warehouse_jobs import staged_days
 from otiflake.session import work_dir
-from otiflake.sources.schemas import MASTER
-from otiflake.sources.store import VersionedTable, WarehouseStore
+from otiflake.sources import daily_otif
+from otiflake.sources.store import Warehouse
 from otiflake.sources.tables import Inputs
 from otiflake.streaming import ingest
 
 REPROCESS_DAYS = 3
 
 
-def _deliveries(inputs: Inputs):
-    """Split every staging table at the middle staged day: two deliveries in run_date order."""
-    lo, hi = staged_days(inputs)
-    mid = lo + (hi - lo) / 2
-    first = {n: df.where(F.col("run_date") <= F.lit(mid)) for n, df in inputs.staging().items()}
-    second = {n: df.where(F.col("run_date") > F.lit(mid)) for n, df in inputs.staging().items()}
-    return first, second
+def _deliveries(inputs: Inputs) -> Iterator[dict[str, DataFrame]]:
+    first, last = staged_days(inputs)
+    early = F.col("run_date") <= F.lit(first + (last - first) / 2)
+    for part in (early, ~early):
+        yield {name: df.where(part) for name, df in inputs.staging().items()}
 
 
 def stream_tracking_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tracking events ingested as a stream, insert-only within the look-back window."""
-    inputs = Inputs.read(spark, tables_dir)
-    root = work_dir(spark, "event-stream")
-    store = WarehouseStore(spark, root)
-    for delivery in _deliveries(inputs):
-        store.stage("stg_tracking_events", delivery["stg_tracking_events"])
+    wh = Warehouse(spark, work_dir(spark, "event-stream"))
+    for delivery in _deliveries(Inputs.read(spark, tables_dir)):
+        wh.stage("stg_tracking_events", delivery["stg_tracking_events"])
         ingest.stream_tracking_events(
-            spark, store.path("staging"), store.path("events"), store.path("rejected"),
-            store.path("checkpoints", "events"), REPROCESS_DAYS,
+            spark, wh.path("staging"), wh.path("events"), wh.path("rejected"), wh.path("checkpoints", "events"), REPROCESS_DAYS
         )
-    return ingest.stored_events(spark, store.path("events"))
+    return ingest.stored_events(spark, wh.path("events"))
 
 
 def streaming_daily_otif(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily OTIF kept current by a stream over all six staging tables."""
     inputs = Inputs.read(spark, tables_dir)
-    root = work_dir(spark, "otif-stream")
-    store = WarehouseStore(spark, root)
-    wh.create_warehouse(store, inputs, (CALENDAR_START, CALENDAR_END))
-    for name in MASTER:
-        getattr(inputs, name).write.parquet(store.path("master", name))
-    output = VersionedTable(spark, store.path("marts", "daily_otif"),
-                            "promised_delivery_date date, order_lines long, otif_lines long, otif_rate double")
+    wh = Warehouse(spark, work_dir(spark, "otif-stream"))
+    wh.create()
+    warehouse.seed(wh, inputs, (CALENDAR_START, CALENDAR_END))
     for delivery in _deliveries(inputs):
         for name, df in delivery.items():
-            store.stage(name, df)
-        ingest.streaming_daily_otif(spark, store.path("staging"), store, output,
-                                    store.path("checkpoints", "otif"), REPROCESS_DAYS)
-    return output.latest()
+            wh.stage(name, df)
+        ingest.stream_daily_otif(spark, wh, wh.path("daily_otif"), wh.path("checkpoints", "otif"), REPROCESS_DAYS)
+    return daily_otif.read(spark, wh.path("daily_otif"))

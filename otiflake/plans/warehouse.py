@@ -1,551 +1,328 @@
-"""The persisted warehouse: staged drops in, audited versions of the star schema out.
-
-:func:`apply_drops` applies any number of consecutive drops to a stored
-state in one set-based pass -- the same result as applying them one day at a
-time, because every upsert keeps the latest applicable drop per key and the
-event load keeps the earliest.  Around it:
-
-* :func:`daily_load` validates one drop, applies it and audits the run;
-* :func:`load_range` validates every day of a range in one job, finds the
-  first failing day, applies the good prefix in chunks and publishes each
-  chunk as a new version, recording the last completed day in the manifest
-  so an interrupted run resumes where it stopped;
-* run and table audit rows are appended to the audit logs.
-
-Nothing is published unless the whole chunk succeeds: validation happens
-before any write, and a version exists only once its manifest is written.
+"""Loads into a persisted warehouse: daily, over ranges, and of curated data.
+
+:func:`apply_drops` works out what any number of drops change, all days in one
+pass, and writes those rows under the run of their day.  Around it,
+:func:`load_days` validates the days before anything is written, stops at the
+first bad one, and goes on after the last loaded day when it is called again.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from otiflake.operators import dims, loads
-from otiflake.operators.keys import assign_keys, change_log, max_id, upsert
-from otiflake.operators.loads import EVENT_KEY, LANE_KEY, LINE_KEY, latest_per_key
-from otiflake.operators.validate import blocking, validation_report
-from otiflake.sources.schemas import AUDIT, FACT_ORDER, FACTS
+from otiflake.operators import dims, generate, loads
 from otiflake.operators.facts import Facts
-from otiflake.sources.store import BUCKET_KEYS, EVENTS, Manifest, WarehouseStore, bucket_of
+from otiflake.operators.history import changes
+from otiflake.operators.keys import assign_keys, max_id
+from otiflake.operators.loads import EVENT_KEY, LANE_KEY, LINE_KEY, latest_per_key
+from otiflake.operators.validate import blocking, column_report
+from otiflake.sources.schemas import FACT_ORDER, STAGING, STAR, STAR_KEYS
+from otiflake.sources.store import EVENTS, SEED_RUN, Warehouse
 from otiflake.sources.tables import Inputs
 
-EPOCH = dt.date(1900, 1, 1)
+BEFORE_ALL = dt.date(1900, 1, 1)
+LANE_VALUES = ["origin_region", "dest_region", "distance_km"]
+# Dimensions of codes: staging table, code, name, surrogate id, master table.
+CODE_DIMENSIONS = {
+    "dim_customer": ("stg_orders", "customer_code", "customer_name", "customer_id", "customer_master"),
+    "dim_product": ("stg_order_lines", "sku", "product_name", "product_id", "product_master"),
+    "dim_warehouse": ("stg_shipments", "warehouse_code", "warehouse_name", "warehouse_id", "warehouse_master"),
+    "dim_carrier": ("stg_shipments", "carrier_code", "carrier_name", "carrier_id", "carrier_master"),
+}
 
 
-@dataclass
-class Applied:
-    """New contents of every star table plus the per-drop change counts."""
+def together(tasks: dict) -> dict:
+    """Run independent steps side by side, each of them a few Spark jobs."""
+    with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
+        running = {name: pool.submit(task) for name, task in tasks.items()}
+        return {name: job.result() for name, job in running.items()}
 
-    tables: dict[str, object]
-    new_events: object
-    audit: DataFrame
-    touched: dict[str, set[int]]
 
+def numbered(rows: DataFrame, wh: Warehouse, table: str, id_col: str) -> DataFrame:
+    """Changed rows with their surrogate ids: stored keys keep theirs, inserted keys get the next ones."""
+    key = STAR_KEYS[table]
+    fresh = assign_keys(rows.where("inserted").select(*key, "run_date"), ["run_date", *key], id_col, max_id(wh.all_rows(table), id_col))
+    ids = wh.current(table, rows).select(*key, id_col).unionByName(fresh.select(*key, id_col))
+    return rows.drop(id_col).join(ids, key)
 
-def _code_dim(existing: DataFrame, staged: DataFrame, code: str, name: str, attrs: list[str], id_col: str,
-              preserve_names: bool) -> DataFrame:
-    """Upsert staged codes into a code dimension; names become the code unless preserved."""
-    first = staged.where(F.col(code).isNotNull()).groupBy(code).agg(F.min("run_date").alias("_first_run"))
-    prior = existing.select(code, name, *attrs)
-    inc = first.join(prior, code, "left")
-    name_col = F.coalesce(F.col(name), F.col(code)) if preserve_names else F.col(code)
-    incoming = inc.select(code, name_col.alias(name), *attrs, "_first_run")
-    return upsert(existing, incoming, [code], [name, *attrs], id_col, ["_first_run", code])
 
+def seed(wh: Warehouse, inputs: Inputs, calendar: tuple[str, str]) -> None:
+    """Fill the dimensions from master data and the calendar; the facts stay empty."""
+    frames = {table: (getattr(inputs, master), id_col) for table, (_, _, _, id_col, master) in CODE_DIMENSIONS.items()}
+    frames["dim_service_level"] = inputs.service_level_master, "service_level_id"
+    frames["dim_lane"] = dims.build_lane_network(inputs.warehouse_master, inputs.destination_cities), "lane_id"
 
-def seed_dimensions(spark: SparkSession, inputs: Inputs, calendar: tuple[str, str]) -> dict[str, DataFrame]:
-    """Dimensions seeded from master data (ids by code order), with no facts.
-
-    The six id assignments are independent, so their jobs are submitted
-    concurrently.
-    """
-    network = dims.build_lane_network(inputs.warehouse_master, inputs.destination_cities)
-    specs = {
-        "dim_customer": (inputs.customer_master, ["customer_code"], "customer_id"),
-        "dim_product": (inputs.product_master, ["sku"], "product_id"),
-        "dim_warehouse": (inputs.warehouse_master, ["warehouse_code"], "warehouse_id"),
-        "dim_carrier": (inputs.carrier_master, ["carrier_code"], "carrier_id"),
-        "dim_service_level": (inputs.service_level_master, ["service_level_code"], "service_level_id"),
-        "dim_lane": (network, LANE_KEY, "lane_id"),
-    }
-    with ThreadPoolExecutor(max_workers=len(specs)) as pool:
-        futures = {name: pool.submit(assign_keys, df, order, id_col, 0) for name, (df, order, id_col) in specs.items()}
-        seeded = {name: fut.result() for name, fut in futures.items()}
-    return {"dim_date": dims.build_dim_date(spark, *calendar), **seeded}
+    def write(table: str, rows: DataFrame) -> None:
+        loaded = rows.select("*", F.lit(True).alias("inserted"), F.lit(BEFORE_ALL).alias("run_date"))
+        loaded.select(*STAR[table].names, "inserted", "run_date").write.mode("overwrite").parquet(wh.path(table, f"run_id={SEED_RUN}"))
 
+    tasks = {t: lambda t=t, df=df, i=i: write(t, assign_keys(df, STAR_KEYS[t], i)) for t, (df, i) in frames.items()}
+    together({**tasks, "dim_date": lambda: write("dim_date", dims.build_dim_date(wh.spark, *calendar))})
 
-def _buckets(df: DataFrame, table: str, n: int) -> set[int]:
-    """Buckets of ``table`` that the keys in ``df`` fall into (at most ``n`` small ints)."""
-    rows = df.select(bucket_of(BUCKET_KEYS[table], n).alias("b")).distinct().collect()
-    return {r.b for r in rows}
 
+def first_known(stored: DataFrame, staged: DataFrame, key: list[str]) -> DataFrame:
+    """Per key the first day it is known: long ago if stored, else its first drop."""
+    known = stored.select(*key, F.lit(BEFORE_ALL).alias("run_date")).unionByName(staged.select(*key, "run_date"))
+    return known.groupBy(*key).agg(F.min("run_date").alias("known_from"))
 
-def apply_drops(store: WarehouseStore, m: Manifest, stg: Inputs, reprocess_days: int = 3,
-                preserve_names: bool = False) -> Applied:
-    """Apply the staged drops in ``stg`` (any number of days) on top of version ``m``.
 
-    Only the fact buckets that the drops' keys fall into are read and
-    rewritten; new surrogate ids continue from the maxima the manifest keeps.
-    Foreign keys are not enforced here; :func:`daily_load` validates first.
-    Facts resolve dimension ids from the freshly written dimensions, so the
-    fact entries are callables of a reader over the version being written.
-    """
-    n = m.buckets
+def _code_changes(wh: Warehouse, table: str, stg: Inputs, preserve_names: bool) -> DataFrame:
+    """New codes, and stored codes whose name is not yet the code itself."""
+    staging, code, name, id_col, _ = CODE_DIMENSIONS[table]
+    first = getattr(stg, staging).where(F.col(code).isNotNull()).groupBy(code).agg(F.min("run_date").alias("run_date"))
+    rows = first.join(wh.current(table), code, "left").withColumn("inserted", F.col(id_col).isNull())
+    renamed = F.lit(False) if preserve_names else F.col(name) != F.col(code)
+    return numbered(rows.where(F.col("inserted") | renamed).withColumn(name, F.col(code)), wh, table, id_col)
 
-    def read(table: str, buckets: set[int] | None = None) -> DataFrame:
-        return store.read(table, m, buckets)
 
-    touched: dict[str, set[int]] = {}
-    existing: dict[str, DataFrame] = {}
+def _new_events(wh: Warehouse, staged: DataFrame, reprocess_days: int) -> DataFrame:
+    stored = wh.rows(EVENTS).select(*EVENT_KEY)
+    fresh = staged.join(stored, EVENT_KEY, "left_anti")
+    if reprocess_days <= 0:
+        fresh = fresh.limit(0)
+    new = loads.classify_events(fresh, max(reprocess_days, 1)).where("load_outcome = 'loaded'")
+    return new.select("*", F.to_date("event_time").alias("event_date"), F.lit(True).alias("inserted"))
 
-    def stored(table: str, incoming: DataFrame) -> DataFrame:
-        touched[table] = _buckets(incoming, table, n)
-        existing[table] = read(table, touched[table])
-        return existing[table]
 
-    levels = read("dim_service_level").select("service_level_code")
-    orders_st = stg.stg_orders.where(F.col("customer_code").isNotNull()).join(levels, "service_level_code", "left_semi")
-    lines_st = loads.loadable_lines(stg.stg_order_lines)
+def apply_drops(wh: Warehouse, stg: Inputs, run_id: Column, reprocess_days: int = 3, preserve_names: bool = False) -> None:
+    """Write what the staged drops in ``stg`` change, in every star table.
 
-    # Children of lines apply once their line is stored or loadable in the same or an
-    # earlier drop.  Lines and their children share a bucketing, so the stored lines
-    # needed are those in the children's buckets.
+    ``run_id`` gives the run of a ``run_date``.  Rows apply as in the set-based
+    loads: upserts keep the latest drop of a key, promises and shipment lines need
+    their order line by then, events are only added.  Foreign keys are not checked.
+    """
+    lines_in = loads.loadable_lines(stg.stg_order_lines)
     children = stg.stg_promises.select(*LINE_KEY).unionByName(stg.stg_shipment_lines.select(*LINE_KEY))
-    known = read("fact_order_lines", _buckets(children, "fact_order_lines", n)).select(
-        *LINE_KEY, F.lit(EPOCH).alias("run_date")
-    )
-    first = known.unionByName(lines_st.select(*LINE_KEY, "run_date")).groupBy(*LINE_KEY).agg(
-        F.min("run_date").alias("line_first_run")
-    )
-
-    def applied(child: DataFrame) -> DataFrame:
-        j = child.join(first, LINE_KEY, "inner")
-        return j.where(F.col("run_date") >= F.col("line_first_run")).drop("line_first_run")
-
-    prom_st = applied(stg.stg_promises)
-    sl_key = ["shipment_id", *LINE_KEY]
-    sl_st = applied(stg.stg_shipment_lines)
-
-    def with_first_run(latest: DataFrame, staged: DataFrame, key: list[str]) -> DataFrame:
-        return latest.join(staged.groupBy(*key).agg(F.min("run_date").alias("_first_run")), key)
-
-    def lanes() -> DataFrame:
-        lanes_in = with_first_run(loads.staged_lanes(stg.stg_shipments), stg.stg_shipments, LANE_KEY)
-        return upsert(read("dim_lane"), lanes_in, LANE_KEY, ["origin_region", "dest_region", "distance_km"],
-                      "lane_id", ["_first_run", *LANE_KEY])
-
-    def orders() -> DataFrame:
-        inc = latest_per_key(orders_st, ["order_id"], loads.ORDER_VALUES)
-        return upsert(stored("fact_orders", inc), inc, ["order_id"], loads.ORDER_VALUES)
-
-    def lines() -> DataFrame:
-        inc = with_first_run(latest_per_key(lines_st, LINE_KEY, loads.LINE_VALUES), lines_st, LINE_KEY)
-        return upsert(stored("fact_order_lines", inc), inc, LINE_KEY, loads.LINE_VALUES, "order_line_id",
-                      ["_first_run", *LINE_KEY], m.max_ids.get("fact_order_lines", 0))
-
-    def promises() -> DataFrame:
-        inc = with_first_run(latest_per_key(prom_st, LINE_KEY, loads.PROMISE_VALUES), prom_st, LINE_KEY)
-        return upsert(stored("fact_promises", inc), inc, LINE_KEY, loads.PROMISE_VALUES, "promise_id",
-                      ["_first_run", *LINE_KEY], m.max_ids.get("fact_promises", 0))
-
-    def shipments() -> DataFrame:
-        inc = latest_per_key(stg.stg_shipments, ["shipment_id"], loads.SHIPMENT_VALUES)
-        return upsert(stored("fact_shipments", inc), inc, ["shipment_id"], loads.SHIPMENT_VALUES)
-
-    def ship_lines() -> DataFrame:
-        inc = with_first_run(latest_per_key(sl_st, sl_key, ["shipped_qty"]), sl_st, sl_key)
-        return upsert(stored("fact_shipment_lines", inc), inc, sl_key, ["shipped_qty"], "shipment_line_id",
-                      ["_first_run", *sl_key], m.max_ids.get("fact_shipment_lines", 0))
-
-    steps = {
-        "dim_customer": lambda: _code_dim(read("dim_customer"), stg.stg_orders, "customer_code", "customer_name",
-                                          ["customer_segment", "country", "region"], "customer_id", preserve_names),
-        "dim_product": lambda: _code_dim(read("dim_product"), stg.stg_order_lines, "sku", "product_name",
-                                         ["product_category", "uom"], "product_id", preserve_names),
-        "dim_warehouse": lambda: _code_dim(read("dim_warehouse"), stg.stg_shipments, "warehouse_code",
-                                           "warehouse_name", ["country", "region", "city"], "warehouse_id",
-                                           preserve_names),
-        "dim_carrier": lambda: _code_dim(read("dim_carrier"), stg.stg_shipments, "carrier_code", "carrier_name",
-                                         ["carrier_type"], "carrier_id", preserve_names),
-        "dim_lane": lanes,
-        "orders": orders,
-        "lines": lines,
-        "promises": promises,
-        "shipments": shipments,
-        "ship_lines": ship_lines,
+    known_lines = first_known(wh.current("fact_order_lines", children), lines_in, LINE_KEY)
+
+    def of_known_lines(child: DataFrame) -> DataFrame:
+        return child.join(known_lines, LINE_KEY).where("run_date >= known_from")
+
+    def upserted(table: str, staged: DataFrame, order: tuple[str, ...] = ("run_date",), values: list[str] | None = None) -> DataFrame:
+        key = STAR_KEYS[table]
+        values = values or [c for c in STAR[table].names if c not in key and c != "order_line_id"]
+        per_drop = latest_per_key(staged, [*key, "run_date"], values, order)
+        return changes(per_drop, key, values, wh.current(table, per_drop))
+
+    changed = {
+        **{t: lambda t=t: _code_changes(wh, t, stg, preserve_names) for t in CODE_DIMENSIONS},
+        "dim_lane": lambda: numbered(upserted("dim_lane", stg.stg_shipments, ("shipment_id",), LANE_VALUES), wh, "dim_lane", "lane_id"),
+        "fact_orders": lambda: upserted("fact_orders", loads.loadable_orders(stg.stg_orders, wh.current("dim_service_level"))),
+        "fact_order_lines": lambda: numbered(upserted("fact_order_lines", lines_in), wh, "fact_order_lines", "order_line_id"),
+        "fact_promises": lambda: upserted("fact_promises", of_known_lines(stg.stg_promises)),
+        "fact_shipments": lambda: upserted("fact_shipments", stg.stg_shipments),
+        "fact_shipment_lines": lambda: upserted("fact_shipment_lines", of_known_lines(stg.stg_shipment_lines)),
+        EVENTS: lambda: _new_events(wh, stg.stg_tracking_events, reprocess_days),
     }
-    # The steps are independent; each runs a few small jobs (bucket lookups, id
-    # assignment), so they are submitted concurrently.
-    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
-        futures = {name: pool.submit(fn) for name, fn in steps.items()}
-        done = {name: fut.result() for name, fut in futures.items()}
-    dim = {"dim_date": read("dim_date"), "dim_service_level": read("dim_service_level"),
-           **{k: v for k, v in done.items() if k.startswith("dim_")}}
-    orders, lines, promises = done["orders"], done["lines"], done["promises"]
-    shipments, ship_lines = done["shipments"], done["ship_lines"]
-
-    # Events: insert-only.  Only stored events dated inside the drops' windows can
-    # share a key with a staged one, so the anti join reads just those partitions.
-    ev_st = stg.stg_tracking_events
-    bounds = ev_st.agg(F.min("run_date"), F.max("run_date")).first()
-    if bounds[0] is None or reprocess_days <= 0:
-        new_events_rows = ev_st.where(F.lit(False))
-    else:
-        lo = bounds[0] - dt.timedelta(days=reprocess_days - 1)
-        stored_ev = read(EVENTS).where(F.col("event_date").between(F.lit(lo), F.lit(bounds[1])))
-        fresh = ev_st.join(stored_ev.select(*EVENT_KEY).distinct(), EVENT_KEY, "left_anti")
-        new_events_rows = loads.classify_events(fresh, reprocess_days).where(F.col("load_outcome") == "loaded")
-    ev_cols = ["shipment_id", "event_type", "event_time", "event_city", "event_country", "ingested_at"]
-    new_events = assign_keys(
-        new_events_rows.select(*ev_cols, "run_date", F.to_date("event_time").alias("event_date")),
-        ["run_date", *EVENT_KEY, "ingested_at", "event_city", "event_country"],
-        "event_id",
-        m.max_ids.get(EVENTS, 0),
-    )
+    together({t: lambda t=t, rows=rows: wh.append(t, rows().withColumn("run_id", run_id.cast("long"))) for t, rows in changed.items()})
 
-    audit = _audit(existing, orders_st, lines_st, prom_st, stg.stg_shipments, sl_st, new_events)
 
-    def fact_orders(r) -> DataFrame:
-        return (
-            orders.join(r("dim_customer").select("customer_code", "customer_id"), "customer_code", "left")
-            .join(r("dim_service_level").select("service_level_code", "service_level_id"), "service_level_code", "left")
-            .withColumn("created_date", F.to_date("order_created_at"))
-        )
-
-    def fact_order_lines(r) -> DataFrame:
-        return lines.join(r("dim_product").select("sku", "product_id"), "sku", "left").withColumn(
-            "created_date", F.to_date("order_line_created_at")
-        )
+def drops_between(inputs: Inputs, first: dt.date, last: dt.date) -> Inputs:
+    days = F.col("run_date").between(F.lit(first), F.lit(last))
+    return inputs.with_staging(**{name: df.where(days) for name, df in inputs.staging().items()})
 
-    def fact_promises(r) -> DataFrame:
-        ids = r("fact_order_lines", touched["fact_promises"]).select(*LINE_KEY, "order_line_id")
-        return promises.join(ids, LINE_KEY, "left")
 
-    def fact_shipments(r) -> DataFrame:
-        return (
-            shipments.join(r("dim_carrier").select("carrier_code", "carrier_id"), "carrier_code", "left")
-            .join(r("dim_warehouse").select("warehouse_code", "warehouse_id"), "warehouse_code", "left")
-            .join(r("dim_lane").select(*LANE_KEY, "lane_id"), LANE_KEY, "left")
-            .withColumn("created_date", F.to_date("shipment_created_at"))
-        )
+def problems(wh: Warehouse, stg: Inputs, reprocess_days: int = 3) -> dict[dt.date, list[str]]:
+    """What keeps each of the staged days from loading: one short text for each broken rule.
 
-    def fact_shipment_lines(r) -> DataFrame:
-        ids = r("fact_order_lines", touched["fact_shipment_lines"]).select(*LINE_KEY, "order_line_id")
-        return ship_lines.join(ids, LINE_KEY, "left")
-
-    tables = {**dim, "fact_orders": fact_orders, "fact_order_lines": fact_order_lines,
-              "fact_promises": fact_promises, "fact_shipments": fact_shipments,
-              "fact_shipment_lines": fact_shipment_lines}
-    return Applied(tables, new_events, audit, touched)
-
-
-def _audit(s: dict[str, DataFrame], orders_st, lines_st, prom_st, ship_st, sl_st, new_events) -> DataFrame:
-    """Per drop and fact table: keys inserted and keys whose stored values changed."""
-    parts = [
-        ("fact_orders", change_log(s["fact_orders"], orders_st, ["order_id"], loads.ORDER_VALUES)),
-        ("fact_order_lines", change_log(s["fact_order_lines"], lines_st, LINE_KEY, loads.LINE_VALUES)),
-        ("fact_promises", change_log(s["fact_promises"], prom_st, LINE_KEY, loads.PROMISE_VALUES)),
-        ("fact_shipments", change_log(s["fact_shipments"], ship_st, ["shipment_id"], loads.SHIPMENT_VALUES)),
-        ("fact_shipment_lines", change_log(s["fact_shipment_lines"], sl_st, ["shipment_id", *LINE_KEY], ["shipped_qty"])),
-        (EVENTS, new_events.groupBy("run_date").agg(
-            F.count("*").alias("inserted_rows"), F.lit(0).cast("long").alias("updated_rows"))),
-    ]
-    out = None
-    for name, df in parts:
-        part = df.select("run_date", F.lit(name).alias("table_name"), "inserted_rows", "updated_rows")
-        out = part if out is None else out.unionByName(part)
-    return out
-
-
-# ---------------------------------------------------------------------------
-# Validation gate
-# ---------------------------------------------------------------------------
-
-
-def failures(stg: Inputs, state_orders: DataFrame, days: list[dt.date], reprocess_days: int = 3) -> dict:
-    """Blocking problems per day (``{day: [reason, ...]}``) for the given drops.
-
-    Constraint rules come from :func:`validation_report`; in addition a day
-    fails when one of its lines belongs to an order that is neither stored
-    nor loadable by that day (for example dropped for an unknown service
-    level).  The result has at most one entry per day and rule.
+    Besides the rules on columns, an order line needs a loaded order, and a shipment
+    line or an event in its window a loaded shipment, from the warehouse or from a
+    drop up to its own.  Only these days' drops are read, never earlier ones.
     """
-    if not days:
-        return {}
-    lo, hi = F.lit(min(days)), F.lit(max(days))
-    upto = {n: df.where(F.col("run_date") <= hi) for n, df in stg.staging().items()}
-    scoped = stg.with_staging(**upto)
-    report = blocking(validation_report(scoped, reprocess_days)).where(F.col("run_date") >= lo)
-    levels = stg.service_level_master.select("service_level_code")
-    loadable = (
-        scoped.stg_orders.where((F.col("run_date") >= lo) & F.col("customer_code").isNotNull())
-        .join(levels, "service_level_code", "left_semi")
-        .select("order_id", "run_date")
-        .unionByName(state_orders.select("order_id", F.lit(EPOCH).alias("run_date")))
-        .groupBy("order_id")
-        .agg(F.min("run_date").alias("_ok_from"))
-    )
-    lines = scoped.stg_order_lines.where(F.col("run_date") >= lo).join(loadable, "order_id", "left")
-    unloaded = (
-        lines.where(F.col("_ok_from").isNull() | (F.col("_ok_from") > F.col("run_date")))
-        .groupBy("run_date")
-        .agg(F.count("*").alias("violations"))
-        .select("run_date", F.lit("stg_order_lines").alias("table_name"),
-                F.lit("order_not_loaded").alias("rule"), "violations")
-    )
-    rows = report.unionByName(unloaded).where(F.col("violations") > 0).collect()
-    out: dict = {}
-    for r in sorted(rows, key=lambda r: (r.run_date, r.table_name, r.rule)):
-        out.setdefault(r.run_date, []).append(f"{r.table_name}.{r.rule}: {r.violations} rows")
-    return out
-
-
-# ---------------------------------------------------------------------------
-# Runs
-# ---------------------------------------------------------------------------
-
-
-def _orders_of_lines(store: WarehouseStore, m: Manifest, inputs: Inputs, lo: dt.date, hi: dt.date) -> DataFrame:
-    """Stored orders in the buckets that the staged lines of ``[lo, hi]`` refer to."""
-    lines = inputs.stg_order_lines.where(F.col("run_date").between(F.lit(lo), F.lit(hi)))
-    return store.read("fact_orders", m, _buckets(lines, "fact_orders", m.buckets))
-
+    dated = F.to_date("event_time")
+    events = stg.stg_tracking_events.where(dated.between(F.date_sub("run_date", reprocess_days - 1), F.col("run_date")))
+    orders_in = loads.loadable_orders(stg.stg_orders, wh.current("dim_service_level"))
+    shipments = stg.stg_shipment_lines.select("shipment_id").unionByName(events.select("shipment_id"))
+    orders = first_known(wh.current("fact_orders", stg.stg_order_lines), orders_in, ["order_id"])
+    shipments = first_known(wh.current("fact_shipments", shipments), stg.stg_shipments, ["shipment_id"])
+
+    def orphans(name: str, child: DataFrame, parents: DataFrame, rule: str) -> DataFrame:
+        counted = child.groupBy(parents.columns[0], "run_date").agg(F.count("*").alias("rows"))
+        lost = counted.join(parents, parents.columns[0], "left").where("known_from is null or known_from > run_date")
+        return lost.groupBy("run_date").agg(F.sum("rows").alias("violations")).select(
+            "run_date", F.lit(name).alias("table_name"), F.lit(rule).alias("rule"), "violations"
+        )
 
-def _staged_between(inputs: Inputs, lo: dt.date, hi: dt.date) -> Inputs:
-    sel = {n: df.where(F.col("run_date").between(F.lit(lo), F.lit(hi))) for n, df in inputs.staging().items()}
-    return inputs.with_staging(**sel)
+    broken = reduce(DataFrame.unionByName, [
+        blocking(column_report(stg)),
+        orphans("stg_order_lines", stg.stg_order_lines, orders, "orphan_order"),
+        orphans("stg_shipment_lines", stg.stg_shipment_lines, shipments, "orphan_shipment"),
+        orphans("stg_tracking_events", events, shipments, "orphan_shipment"),
+    ])
+    found: dict[dt.date, list[str]] = {}
+    for r in broken.orderBy("run_date", "table_name", "rule").collect():
+        found.setdefault(r.run_date, []).append(f"{r.table_name}.{r.rule}: {r.violations} rows")
+    return found
+
+
+def _log_tables(wh: Warehouse, runs: dict[dt.date, int]) -> None:
+    """Log each run's inserted and updated rows of the six facts; they count once the run is logged as successful."""
+    spark = wh.spark
+    every = spark.createDataFrame([(i, d, t) for d, i in runs.items() for t in FACT_ORDER], "run_id long, run_date date, table_name string")
+    of_runs = F.col("run_id").between(min(runs.values()), max(runs.values()))
+    counts = reduce(DataFrame.unionByName, [
+        wh.all_rows(t).where(of_runs).groupBy("run_id", F.lit(t).alias("table_name")).agg(
+            F.count_if("inserted").alias("inserted_rows"), F.count_if(~F.col("inserted")).alias("updated_rows")
+        ) for t in FACT_ORDER
+    ])
+    rows = every.join(counts, ["run_id", "table_name"], "left").fillna(0)
+    rows.select("run_id", "run_date", "table_name", "inserted_rows", "updated_rows").coalesce(1).write.mode("append").parquet(wh.path("etl_table_audit"))
+
+
+def _run(wh: Warehouse, days: list[dt.date], reprocess_days: int, work) -> None:
+    """Log a run for each day, do the work on them, and log how they ended."""
+    started, first = dt.datetime.now(), wh.next_run_id()
+    runs = {day: first + i for i, day in enumerate(days)}
+
+    def log(status: str, end: dt.datetime | None = None, error: str | None = None) -> None:
+        wh.log_runs([(i, day, reprocess_days, started, end, status, error) for day, i in runs.items()])
+
+    log("STARTED")
+    try:
+        work(runs)
+    except Exception as error:
+        log("FAILED", dt.datetime.now(), str(error) or repr(error))
+        raise
+    log("SUCCESS", dt.datetime.now())
 
 
-def _run_rows(spark, rows: list[tuple]) -> DataFrame:
-    return spark.createDataFrame(rows, AUDIT["etl_run_audit"])
+class InvalidDrop(ValueError):
+    """A drop breaks a constraint of the warehouse."""
 
 
-def _days(lo: dt.date, hi: dt.date) -> list[dt.date]:
-    return [lo + dt.timedelta(days=k) for k in range((hi - lo).days + 1)]
+def close_stopped_runs(wh: Warehouse) -> None:
+    """Log runs that a stopped process left open as failed; none of their rows count."""
+    now = dt.datetime.now()
+    open_runs = run_audit(wh).where("status = 'STARTED'").select("run_id", "run_date", "reprocess_days").collect()
+    if open_runs:
+        wh.log_runs([(r.run_id, r.run_date, r.reprocess_days, now, now, "FAILED", "stopped before it ended") for r in open_runs])
 
 
-def create_warehouse(store: WarehouseStore, inputs: Inputs, calendar: tuple[str, str], reset: bool = False,
-                     buckets: int | None = None) -> Manifest:
-    """Publish the first version: dimensions seeded from master data, no facts.
+def load_days(wh: Warehouse, inputs: Inputs, start: dt.date, end: dt.date, reprocess_days: int = 3,
+              chunk_days: int | None = None, repeat: bool = False) -> None:
+    """Load the days from ``start`` to ``end`` in order, up to the first that fails validation.
 
-    With ``reset`` a new empty version replaces the star tables of an
-    existing warehouse; staging partitions and audit logs are kept.
-    ``buckets`` sets how many buckets each upserted fact is split into.
-    """
-    current = store.manifest()
-    if current.version and not reset:
-        return current
-    spark = store.spark
-    seeded = seed_dimensions(spark, inputs, calendar)
-    empty = {t: spark.createDataFrame([], FACTS[t]) for t in FACTS}
-    tables = {**seeded, **{t: empty[t] for t in FACTS if t != EVENTS}}
-    return store.publish(tables, empty[EVENTS], None, keep_events=False, buckets=buckets)
-
-
-def bootstrap(store: WarehouseStore, inputs: Inputs, until: dt.date, reprocess_days: int = 3) -> Manifest:
-    """Load every drop before ``until`` without validation, as the permissive loads define."""
-    m = store.manifest()
-    stg = _staged_between(inputs, EPOCH, until - dt.timedelta(days=1))
-    if all(df.isEmpty() for df in stg.staging().values()):
-        return m
-    applied = apply_drops(store, m, stg, reprocess_days)
-    return store.publish(applied.tables, applied.new_events, until - dt.timedelta(days=1), touched=applied.touched)
-
-
-def settle_runs(store: WarehouseStore, m: Manifest) -> None:
-    """Finish the audit of runs that a stopped process left at STARTED.
-
-    The latest version lists the runs it holds: those succeeded, and their
-    table rows are written if they are missing; the others published nothing.
+    Days the warehouse holds already are skipped unless ``repeat`` is set.  Days are
+    loaded ``chunk_days`` at a time (default: all); each chunk becomes visible as a
+    whole, with a run for each of its days.
     """
-    left = run_audit(store).where("status = 'STARTED'").select("run_id", "run_date", "reprocess_days").collect()
-    if not left:
-        return
-    published = {run_id for run_id, *_ in m.loads}
-    logged = {r.run_id for r in store.read_audit("etl_table_audit").select("run_id").distinct().where(F.col("run_id").isin([r.run_id for r in left])).collect()}
-    _log_tables(store, [row for row in m.loads if row[0] in {r.run_id for r in left} - logged])
-    now = dt.datetime.now()
-    ends = {True: ("SUCCESS", None), False: ("FAILED", "stopped before its tables were published")}
-    rows = [(r.run_id, r.run_date, r.reprocess_days, now, now, *ends[r.run_id in published]) for r in left]
-    store.append_audit("etl_run_audit", _run_rows(store.spark, rows))
-
-
-def _log_tables(store: WarehouseStore, loads: list[tuple]) -> None:
-    """Write the table audit of some runs from what their version recorded."""
-    if loads:
-        now = dt.datetime.now()
-        rows = [(0, run_id, day, table, new, changed, None, now) for run_id, day, table, new, changed in loads]
-        store.append_audit("etl_table_audit", _number_table_audit(store.spark.createDataFrame(rows, AUDIT["etl_table_audit"])))
-
-
-def _loads(ids: dict[dt.date, int], counted: list) -> list[tuple]:
-    """One row for each run and fact table: run, day, table, inserted and updated rows."""
-    counts = {(r.run_date, r.table_name): (r.inserted_rows, r.updated_rows) for r in counted}
-    return [(run_id, day, table, *counts.get((day, table), (0, 0))) for day, run_id in ids.items() for table in FACT_ORDER]
-
-
-def load_days(
-    store: WarehouseStore,
-    inputs: Inputs,
-    start: dt.date,
-    end: dt.date,
-    reprocess_days: int = 3,
-    chunk_days: int | None = None,
-    resume: bool = True,
-    on_progress: Callable[[str], None] | None = None,
-) -> DataFrame:
-    """Load each day of ``[start, end]`` in order, stopping at the first failed day.
-
-    All days are validated in one job first; the good prefix is applied in
-    chunks of ``chunk_days`` (default: one chunk), each published as one
-    version that records its last day.  With ``resume`` a restart skips the
-    days the latest version already holds.  Returns (run_date, status) for
-    the days attempted by this call.
+    close_stopped_runs(wh)
+    last = wh.last_loaded_day()
+    if last and not repeat:
+        start = max(start, last + dt.timedelta(days=1))
+    while start <= end:
+        stop = min(end, start + dt.timedelta(days=chunk_days - 1)) if chunk_days else end
+        stg = drops_between(inputs, start, stop)
+        found = problems(wh, stg, reprocess_days)
+        bad = min(found, default=None)
+        days = [start + dt.timedelta(days=i) for i in range((stop - start).days + 1)]
+        good = [d for d in days if bad is None or d < bad]
+
+        def load(runs: dict[dt.date, int]) -> None:
+            run_id = F.lit(runs[good[0]]) + F.datediff("run_date", F.lit(good[0]))
+            apply_drops(wh, drops_between(inputs, good[0], good[-1]), run_id, reprocess_days)
+            _log_tables(wh, runs)
+
+        if good:
+            _run(wh, good, reprocess_days, load)
+        if bad is not None:
+            def refuse(_: dict) -> None:
+                raise InvalidDrop("; ".join(found[bad]))
+            try:
+                _run(wh, [bad], reprocess_days, refuse)
+            except InvalidDrop:
+                return
+        start = stop + dt.timedelta(days=1)
+
+
+def load_history(wh: Warehouse, inputs: Inputs, until: dt.date, reprocess_days: int = 3) -> None:
+    """Load every drop up to ``until`` as one run, without validation."""
+    stg = drops_between(inputs, BEFORE_ALL, until)
+    _run(wh, [until], reprocess_days, lambda runs: apply_drops(wh, stg, F.lit(runs[until]), reprocess_days))
+
+
+def daily_load(wh: Warehouse, inputs: Inputs, day: dt.date, reprocess_days: int = 3) -> DataFrame:
+    """Load one day, even if it is loaded already; (table_name, status, inserted_rows, updated_rows).
+
+    ``inserted_rows`` counts business keys, so events repeated in the drop count once.
     """
-    spark = store.spark
-    m = store.manifest()
-    settle_runs(store, m)
-    if resume and m.last_run_date is not None and m.last_run_date >= start:
-        start = m.last_run_date + dt.timedelta(days=1)
-    days = _days(start, end)
-    if not days:
-        return spark.createDataFrame([], "run_date date, status string")
-    problems = failures(inputs, _orders_of_lines(store, m, inputs, days[0], days[-1]), days, reprocess_days)
-    bad = min(problems) if problems else None
-    good = [d for d in days if bad is None or d < bad]
-    size = chunk_days or max(1, len(good))
-    attempted: list[tuple[dt.date, str]] = []
-    for k in range(0, len(good), size):
-        chunk = good[k : k + size]
-        base_id = store.next_run_id()
-        started = dt.datetime.now()
-        ids = {d: base_id + i for i, d in enumerate(chunk)}
-        store.append_audit(
-            "etl_run_audit",
-            _run_rows(spark, [(ids[d], d, reprocess_days, started, None, "STARTED", None) for d in chunk]),
-        )
-        try:
-            applied = apply_drops(store, m, _staged_between(inputs, chunk[0], chunk[-1]), reprocess_days)
-            loads = _loads(ids, applied.audit.collect())
-            m = store.publish(applied.tables, applied.new_events, chunk[-1], on_progress, touched=applied.touched, loads=loads)
-        except Exception as exc:
-            failed = [(ids[d], d, reprocess_days, started, dt.datetime.now(), "FAILED", repr(exc)) for d in chunk]
-            store.append_audit("etl_run_audit", _run_rows(spark, failed))
-            raise
-        _log_tables(store, loads)
-        finished = dt.datetime.now()
-        store.append_audit(
-            "etl_run_audit",
-            _run_rows(spark, [(ids[d], d, reprocess_days, started, finished, "SUCCESS", None) for d in chunk]),
-        )
-        attempted += [(d, "SUCCESS") for d in chunk]
-    if bad is not None:
-        run_id = store.next_run_id()
-        now = dt.datetime.now()
-        msg = f"drop {bad} failed validation: " + "; ".join(problems[bad])
-        store.append_audit(
-            "etl_run_audit",
-            _run_rows(spark, [(run_id, bad, reprocess_days, now, None, "STARTED", None),
-                              (run_id, bad, reprocess_days, now, dt.datetime.now(), "FAILED", msg)]),
-        )
-        attempted.append((bad, "FAILED"))
-    return spark.createDataFrame(attempted, "run_date date, status string")
+    load_days(wh, inputs, day, day, reprocess_days, repeat=True)
+    run = run_audit(wh).orderBy(F.col("run_id").desc()).first()
+    counts = wh.table_log().where(F.col("run_id") == run.run_id).select("table_name", "inserted_rows", "updated_rows")
+    keys = wh.all_rows(EVENTS).where(F.col("run_id") == run.run_id).select(*EVENT_KEY).distinct()
+    keys = keys.agg(F.lit(EVENTS).alias("table_name"), F.count("*").alias("new_keys"))
+    tables = wh.spark.createDataFrame([(t,) for t in FACT_ORDER], "table_name string")
+    return tables.join(counts, "table_name", "left").join(keys, "table_name", "left").select(
+        "table_name", F.lit(run.status).alias("status"),
+        F.coalesce("new_keys", "inserted_rows", F.lit(0)).alias("inserted_rows"), F.coalesce("updated_rows", F.lit(0)).alias("updated_rows"),
+    )
 
 
-def _number_table_audit(df: DataFrame) -> DataFrame:
-    """One id per table-audit row: the run id times ten plus the table's position."""
-    pos = F.array_position(F.array(*[F.lit(t) for t in FACT_ORDER]), F.col("table_name"))
-    return df.withColumn("table_audit_id", F.col("run_id") * 10 + pos)
+def run_audit(wh: Warehouse) -> DataFrame:
+    """One row per load run: how it ended, or STARTED while it runs."""
+    ended = F.col("finished_at").isNotNull()
+    last = wh.run_log().where("status <> 'RESET'").groupBy("run_id").agg(
+        F.max(F.struct(ended.alias("finished"), "status", "error_message", "run_date", "reprocess_days")).alias("last")
+    )
+    return last.select("run_id", "last.run_date", "last.reprocess_days", "last.status", "last.finished", "last.error_message")
 
 
-def daily_load(store: WarehouseStore, inputs: Inputs, run_date: dt.date, reprocess_days: int = 3) -> DataFrame:
-    """Validate, apply and audit one drop; (table_name, status, inserted_rows, updated_rows).
+def table_audit(wh: Warehouse) -> DataFrame:
+    """Inserted and updated rows of each fact per successful run, and the older combined figure."""
+    done = wh.run_log().where("status = 'SUCCESS'").select("run_id")
+    combined = F.col("inserted_rows") + 2 * F.col("updated_rows")
+    return wh.table_log().join(done, "run_id", "left_semi").select(
+        "run_date", "table_name", "inserted_rows", "updated_rows", combined.alias("legacy_affected_rows")
+    )
 
-    The drop is applied even if the warehouse already holds it, so a rerun
-    right after a success changes nothing and reports zeros.
+
+def refresh_master_data(wh: Warehouse, inputs: Inputs) -> None:
+    """Give the codes of four dimensions the names and attributes of current master data.
+
+    Codes keep their ids, codes that the masters lack keep their values, and new
+    master codes are added.  Only rows that differ are written, so a second refresh
+    of the same masters writes none.
     """
-    spark = store.spark
-    m = store.manifest()
-    settle_runs(store, m)
-    run_id = store.next_run_id()
-    started = dt.datetime.now()
-    store.append_audit("etl_run_audit", _run_rows(spark, [(run_id, run_date, reprocess_days, started, None, "STARTED", None)]))
-    stg = _staged_between(inputs, run_date, run_date)
-    problems = failures(inputs, _orders_of_lines(store, m, inputs, run_date, run_date), [run_date], reprocess_days)
-    if problems:
-        msg = f"drop {run_date} failed validation: " + "; ".join(problems[run_date])
-        store.append_audit(
-            "etl_run_audit",
-            _run_rows(spark, [(run_id, run_date, reprocess_days, started, dt.datetime.now(), "FAILED", msg)]),
-        )
-        rows = [(t, "FAILED", 0, 0) for t in FACT_ORDER]
-        return spark.createDataFrame(rows, "table_name string, status string, inserted_rows long, updated_rows long")
-    try:
-        applied = apply_drops(store, m, stg, reprocess_days)
-        loads = _loads({run_date: run_id}, applied.audit.collect())
-        store.publish(applied.tables, applied.new_events, max(run_date, m.last_run_date or run_date),
-                      touched=applied.touched, loads=loads)
-    except Exception as exc:
-        store.append_audit(
-            "etl_run_audit",
-            _run_rows(spark, [(run_id, run_date, reprocess_days, started, dt.datetime.now(), "FAILED", repr(exc))]),
-        )
-        raise
-    _log_tables(store, loads)
-    finished = dt.datetime.now()
-    store.append_audit(
-        "etl_run_audit", _run_rows(spark, [(run_id, run_date, reprocess_days, started, finished, "SUCCESS", None)])
-    )
-    rows = [(table, "SUCCESS", new, changed) for _, _, table, new, changed in loads]
-    return spark.createDataFrame(rows, "table_name string, status string, inserted_rows long, updated_rows long")
+    day = wh.last_loaded_day() or BEFORE_ALL
 
+    def refreshed(table: str) -> DataFrame:
+        _, code, name, id_col, master = CODE_DIMENSIONS[table]
+        values = [c for c in STAR[table].names if c not in (code, id_col)]
+        curated = getattr(inputs, master).select(code, *values, F.lit(day).alias("run_date"))
+        return numbered(changes(curated, [code], values, wh.current(table)), wh, table, id_col)
 
-def run_audit(store: WarehouseStore) -> DataFrame:
-    """One row per run: its final status (or STARTED while running) and error."""
-    log = store.read_audit("etl_run_audit")
-    rank = F.when(F.col("status") == "STARTED", 0).otherwise(1)
-    last = log.groupBy("run_id").agg(
-        F.max(F.struct(rank.alias("_r"), "status", "finished_at", "error_message", "run_date", "reprocess_days")).alias("_s")
-    )
-    return last.select(
-        "run_id", "_s.run_date", F.col("_s.reprocess_days").alias("reprocess_days"), "_s.status",
-        F.col("_s.finished_at").isNotNull().alias("finished"), "_s.error_message",
-    )
+    def work(runs: dict[dt.date, int]) -> None:
+        together({t: lambda t=t: wh.append(t, refreshed(t).withColumn("run_id", F.lit(runs[day]).cast("long"))) for t in CODE_DIMENSIONS})
 
+    _run(wh, [day], 0, work)
 
-def table_audit(store: WarehouseStore) -> DataFrame:
-    """Per successful run and fact table: inserted, updated and the legacy combined figure."""
-    t = store.read_audit("etl_table_audit")
-    return t.select(
-        "run_date", "table_name", "inserted_rows", "updated_rows",
-        (F.col("inserted_rows") + F.lit(2) * F.col("updated_rows")).alias("legacy_affected_rows"),
-    )
 
+def append_milestones(wh: Warehouse) -> None:
+    """Add the standard milestones that shipped shipments lack to the stored events; a second call adds none."""
+    day = wh.last_loaded_day() or BEFORE_ALL
+
+    def work(runs: dict[dt.date, int]) -> None:
+        added = generate.backfill_milestones(wh.current("fact_shipments"), wh.current(EVENTS))
+        wh.append(EVENTS, added.select(
+            "*", F.to_date("event_time").alias("event_date"), F.lit(True).alias("inserted"), F.lit(day).alias("run_date"),
+            F.lit(runs[day]).cast("long").alias("run_id"),
+        ))
 
-def stored_facts(store: WarehouseStore, manifest: Manifest | None = None) -> Facts:
-    """The latest published version as a :class:`Facts` bundle for the analyses."""
-    m = manifest or store.manifest()
+    _run(wh, [day], 0, work)
 
-    def r(table: str) -> DataFrame:
-        return store.read(table, m)
 
+def stored_facts(wh: Warehouse) -> Facts:
+    """The warehouse's current tables as the bundle that the analyses take."""
+    created = lambda table, at: wh.current(table).withColumn("created_date", F.to_date(at))
     return Facts(
-        orders=r("fact_orders"),
-        order_lines=r("fact_order_lines"),
-        promises=r("fact_promises"),
-        shipments=r("fact_shipments"),
-        shipment_lines=r("fact_shipment_lines"),
-        events=r(EVENTS),
-        customers=r("dim_customer"),
-        products=r("dim_product"),
-        carriers=r("dim_carrier"),
-        warehouses=r("dim_warehouse"),
-        lanes=r("dim_lane"),
-        service_levels=r("dim_service_level"),
+        orders=created("fact_orders", "order_created_at"), order_lines=created("fact_order_lines", "order_line_created_at"),
+        promises=wh.current("fact_promises"), shipments=created("fact_shipments", "shipment_created_at"),
+        shipment_lines=wh.current("fact_shipment_lines"), events=wh.current(EVENTS), customers=wh.current("dim_customer"),
+        products=wh.current("dim_product"), carriers=wh.current("dim_carrier"), warehouses=wh.current("dim_warehouse"),
+        lanes=wh.current("dim_lane"), service_levels=wh.current("dim_service_level"),
     )

@@ -1,201 +1,243 @@
-"""Jobs over a persisted warehouse: each builds a fresh warehouse for the input
-tables under the session's shared work folder, runs loads on it and returns
-what they report.
+"""Jobs over a persisted warehouse.
 
-They are the runnable counterparts of :mod:`otiflake.plans.warehouse` for a
-scheduler: a production deployment would keep one warehouse root and call
-the same functions day after day.
+Each takes the folder of the input tables and, where it makes sense, the ``root``
+of a warehouse to go on with; without one it starts a new warehouse in the
+session's shared work folder.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from otiflake.functions import CALENDAR_END, CALENDAR_START
-from otiflake.operators import kpi, marts, validate
+from otiflake.operators import generate, kpi, marts, quarantine, restatements, validate
+from otiflake.operators.history import order_history as history_of_orders
 from otiflake.operators.keys import assign_keys, upsert
-from otiflake.plans import warehouse as wh
+from otiflake.operators.otif_reports import otif_with_derived_deliveries
+from otiflake.plans import warehouse as loads
 from otiflake.session import work_dir
-from otiflake.sources.schemas import STAGING
-from otiflake.sources.store import SNAPSHOT_TABLES, WarehouseStore
-from otiflake.sources.tables import Inputs
+from otiflake.sources import daily_otif
+from otiflake.sources.schemas import AUDIT, DIMENSIONS, STAGING, STAR
+from otiflake.sources.store import Warehouse
+from otiflake.sources.tables import Inputs, read_feed
 
 REPROCESS_DAYS = 3
 CALENDAR = (CALENDAR_START, CALENDAR_END)
 
 
-def _new_store(spark: SparkSession, purpose: str) -> WarehouseStore:
-    return WarehouseStore(spark, work_dir(spark, purpose))
+def _stored(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    """Write a result and read it back."""
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def _seeded(spark: SparkSession, inputs: Inputs, purpose: str, root: str | None = None) -> Warehouse:
+    """The warehouse under ``root``, or a new one with seeded dimensions and empty facts."""
+    wh = Warehouse(spark, root or work_dir(spark, purpose))
+    wh.create()
+    if wh.current("dim_date").isEmpty():
+        loads.seed(wh, inputs, CALENDAR)
+    return wh
+
+
+def _with_all_drops(spark: SparkSession, inputs: Inputs, purpose: str) -> Warehouse:
+    wh = _seeded(spark, inputs, purpose)
+    loads.load_history(wh, inputs, staged_days(inputs)[1], REPROCESS_DAYS)
+    return wh
 
 
 def staged_days(inputs: Inputs) -> tuple[dt.date, dt.date]:
-    """First and last run_date staged in any of the six drops."""
-    dates = None
-    for df in inputs.staging().values():
-        d = df.select("run_date")
-        dates = d if dates is None else dates.unionByName(d)
-    lo, hi = dates.agg(F.min("run_date"), F.max("run_date")).first()
-    return lo, hi
+    """First and last run_date found in any of the six staging tables."""
+    days = reduce(DataFrame.unionByName, [df.select("run_date") for df in inputs.staging().values()])
+    return tuple(days.agg(F.min("run_date"), F.max("run_date")).first())
+
 
+def main_order_drop(inputs: Inputs) -> dt.date:
+    """The run_date with the most staged orders, the latest if tied: the default of single-day jobs."""
+    days = inputs.stg_orders.groupBy("run_date").count()
+    return days.orderBy(F.col("count").desc(), F.col("run_date").desc()).first().run_date
 
-def latest_order_drop(inputs: Inputs) -> dt.date:
-    """The latest run_date of the staged orders: the default day of single-day jobs."""
-    return inputs.stg_orders.agg(F.max("run_date")).first()[0]
 
+def _day(inputs: Inputs, run_date: str | None) -> dt.date:
+    return dt.date.fromisoformat(run_date) if run_date else main_order_drop(inputs)
 
-def create_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Create a warehouse, stage every drop of the inputs, and list its tables with row counts.
 
-    The star schema starts with dimensions seeded from master data and empty
-    facts; a reset would publish a new empty version while staging and
-    audit data stay.
+def create_warehouse(spark: SparkSession, tables_dir: str, root: str | None = None, reset: bool = False) -> DataFrame:
+    """Create the empty tables of a warehouse and list them, with the rows that wait in the input folder.
+
+    ``reset`` empties the 13 star tables of an existing warehouse; staged drops and
+    audit logs stay.
     """
     inputs = Inputs.read(spark, tables_dir)
-    store = _new_store(spark, "warehouse")
-    wh.create_warehouse(store, inputs, CALENDAR)
-    for name, df in inputs.staging().items():
-        store.stage(name, df)
-    rows = None
-    for name in [*SNAPSHOT_TABLES, *STAGING]:
-        df = store.read_staging(name) if name in STAGING else store.read(name)
-        kind = "staging" if name in STAGING else ("dimension" if name.startswith("dim_") else "fact")
-        part = df.agg(F.count("*").alias("row_count")).select(
-            F.lit(name).alias("table_name"), F.lit(kind).alias("kind"), F.lit(len(df.columns)).alias("columns"),
-            "row_count",
+    wh = Warehouse(spark, root or work_dir(spark, "warehouse"))
+    wh.create(reset)
+    count = F.count("*").alias("row_count")
+
+    def listed(name: str, kind: str, rows: DataFrame, columns: int, waiting: DataFrame) -> DataFrame:
+        return rows.agg(count).select(F.lit(name).alias("table_name"), F.lit(kind).alias("kind"), F.lit(columns).alias("columns"), "row_count").crossJoin(
+            waiting.agg(F.count("*").alias("waiting_rows"))
         )
-        rows = part if rows is None else rows.unionByName(part)
-    return rows
 
+    nothing = spark.createDataFrame([], "x int")
+    rows = [listed(n, "dimension" if n in DIMENSIONS else "fact", wh.current(n), len(s), nothing) for n, s in STAR.items()]
+    rows += [listed(n, "staging", wh.staged(n), len(s), getattr(inputs, n)) for n, s in STAGING.items()]
+    rows += [listed(n, "audit", log, len(AUDIT[n]), nothing) for n, log in zip(AUDIT, (wh.run_log(), wh.table_log()))]
+    return reduce(DataFrame.unionByName, rows)
 
-def stage_daily_drop(spark: SparkSession, tables_dir: str, run_date: str | None = None) -> DataFrame:
-    """Stage one day's drop of the six staging tables (default: the latest order drop).
 
-    Each table is written as that day's ``run_date`` partition, replacing an
-    earlier copy of the same day only; staging it twice gives the same rows.
-    """
+def stage_daily_drop(spark: SparkSession, tables_dir: str, run_date: str | None = None, root: str | None = None) -> DataFrame:
+    """Store one day's drop of the six staging tables in place of its earlier copy, and count its rows."""
     inputs = Inputs.read(spark, tables_dir)
-    day = dt.date.fromisoformat(run_date) if run_date else latest_order_drop(inputs)
-    store = _new_store(spark, "staging")
+    day = _day(inputs, run_date)
+    wh = Warehouse(spark, root or work_dir(spark, "staging"))
+    wh.create()
     for name, df in inputs.staging().items():
-        store.stage(name, df, day)
-    out = None
-    for name in STAGING:
-        part = (
-            store.read_staging(name)
-            .where(F.col("run_date") == F.lit(day))
-            .agg(F.count("*").alias("row_count"))
-            .select(F.lit(name).alias("table_name"), "row_count")
-        )
-        out = part if out is None else out.unionByName(part)
-    return out
+        wh.stage(name, df, day)
+    return reduce(DataFrame.unionByName, [
+        wh.staged(name).where(F.col("run_date") == F.lit(day)).agg(F.count("*").alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
+        for name in STAGING
+    ])
 
 
 def validate_staging_batch(spark: SparkSession, tables_dir: str, run_date: str | None = None) -> DataFrame:
-    """Constraint violations of one drop (default: the latest order drop)."""
+    """Constraint violations of one drop."""
     inputs = Inputs.read(spark, tables_dir)
-    day = run_date or latest_order_drop(inputs).isoformat()
-    return validate.validate_staging_batch(inputs, day, REPROCESS_DAYS)
+    return validate.validate_staging_batch(inputs, _day(inputs, run_date).isoformat(), REPROCESS_DAYS)
 
 
-def daily_load(spark: SparkSession, tables_dir: str, run_date: str | None = None) -> DataFrame:
-    """Load every drop before the day permissively, then run the validated daily load of the day."""
+def daily_load(spark: SparkSession, tables_dir: str, run_date: str | None = None, root: str | None = None) -> DataFrame:
+    """Load one day's drop into a warehouse; without a ``root``, into one that holds every earlier drop."""
     inputs = Inputs.read(spark, tables_dir)
-    day = dt.date.fromisoformat(run_date) if run_date else latest_order_drop(inputs)
-    store = _new_store(spark, "daily-load")
-    wh.create_warehouse(store, inputs, CALENDAR)
-    wh.bootstrap(store, inputs, day, REPROCESS_DAYS)
-    return wh.daily_load(store, inputs, day, REPROCESS_DAYS)
+    day = _day(inputs, run_date)
+    wh = _seeded(spark, inputs, "daily-load", root)
+    if not root:
+        loads.load_history(wh, inputs, day - dt.timedelta(days=1), REPROCESS_DAYS)
+    return loads.daily_load(wh, inputs, day, REPROCESS_DAYS)
 
 
-def _loaded_range(
-    spark: SparkSession, tables_dir: str, start: str | None, end: str | None, reprocess_days: int
-) -> tuple[WarehouseStore, DataFrame]:
-    inputs = Inputs.read(spark, tables_dir)
-    lo, hi = staged_days(inputs) if start is None or end is None else (None, None)
-    lo, hi = (dt.date.fromisoformat(given) if given else day for given, day in ((start, lo), (end, hi)))
-    store = _new_store(spark, "load-range")
-    wh.create_warehouse(store, inputs, CALENDAR)
-    return store, wh.load_days(store, inputs, lo, hi, reprocess_days)
+def _range_loaded(spark: SparkSession, inputs: Inputs, start: str | None, end: str | None, reprocess_days: int, root: str | None = None) -> Warehouse:
+    first, last = staged_days(inputs)
+    first, last = (dt.date.fromisoformat(given) if given else day for given, day in ((start, first), (end, last)))
+    wh = _seeded(spark, inputs, "load-range", root)
+    loads.load_days(wh, inputs, first, last, reprocess_days)
+    return wh
 
 
 def load_range(
-    spark: SparkSession, tables_dir: str, start: str | None = None, end: str | None = None, reprocess_days: int = REPROCESS_DAYS
+    spark: SparkSession, tables_dir: str, start: str | None = None, end: str | None = None,
+    reprocess_days: int = REPROCESS_DAYS, root: str | None = None,
 ) -> DataFrame:
-    """Validated daily loads from ``start`` to ``end`` (default: every staged day), stopping at the first failed day."""
-    return _loaded_range(spark, tables_dir, start, end, reprocess_days)[1]
+    """Load the second feed day by day, up to the first day that fails; (run_date, status) of every day attempted.
+
+    Given the ``root`` of a warehouse where an earlier run stopped, loading goes on
+    after its last finished day, and the days of both runs are returned.
+    """
+    wh = _range_loaded(spark, read_feed(spark, tables_dir), start, end, reprocess_days, root)
+    last = loads.run_audit(wh).groupBy("run_date").agg(F.max(F.struct("run_id", "status")).alias("run"))
+    return last.select("run_date", "run.status")
+
+
+def restart_load_range(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Go on with a range load that ended early, and return the days of both runs.
+
+    Without the ``root`` that the earlier run left, one is made first by loading only
+    the first half of the days.
+    """
+    if not root:
+        root = work_dir(spark, "restart")
+        first, last = staged_days(read_feed(spark, tables_dir))
+        load_range(spark, tables_dir, end=(first + (last - first) / 2).isoformat(), root=root)
+    return load_range(spark, tables_dir, root=root)
 
 
 def run_audit(
     spark: SparkSession, tables_dir: str, start: str | None = None, end: str | None = None, reprocess_days: int = REPROCESS_DAYS
 ) -> DataFrame:
-    """Run audit after a range load (default: over every staged day)."""
-    return wh.run_audit(_loaded_range(spark, tables_dir, start, end, reprocess_days)[0])
+    """The log of load runs after loading every staged day in order."""
+    return loads.run_audit(_range_loaded(spark, Inputs.read(spark, tables_dir), start, end, reprocess_days))
 
 
 def table_audit(
     spark: SparkSession, tables_dir: str, start: str | None = None, end: str | None = None, reprocess_days: int = REPROCESS_DAYS
 ) -> DataFrame:
-    """Table audit after a range load (default: over every staged day)."""
-    return wh.table_audit(_loaded_range(spark, tables_dir, start, end, reprocess_days)[0])
-
-
-class Interrupted(RuntimeError):
-    """Raised by a progress hook to stop a load part-way, as a lost driver would."""
-
-
-def restart_load_range(spark: SparkSession, tables_dir: str, chunk_days: int = 1) -> DataFrame:
-    """A range load stopped part-way through its second chunk, then started again.
-
-    Returns one row per attempted day over both runs, from the run audit:
-    the final status of the day's latest finished run.
-    """
-    inputs = Inputs.read(spark, tables_dir)
-    lo, hi = staged_days(inputs)
-    store = _new_store(spark, "restart")
-    wh.create_warehouse(store, inputs, CALENDAR)
-    published = []
-
-    def stop_in_second_chunk(table: str) -> None:
-        published.append(table)
-        if len(published) > len(SNAPSHOT_TABLES) + 3:
-            raise Interrupted("stopped while writing a chunk")
-
-    try:
-        wh.load_days(store, inputs, lo, hi, REPROCESS_DAYS, chunk_days, on_progress=stop_in_second_chunk)
-    except Interrupted:
-        pass
-    wh.load_days(store, inputs, lo, hi, REPROCESS_DAYS, chunk_days)
-    audit = wh.run_audit(store).where(F.col("finished"))
-    last = audit.groupBy("run_date").agg(F.max(F.struct("run_id", "status")).alias("_r"))
-    return last.select("run_date", F.col("_r.status").alias("status"))
+    """Rows each successful run added and changed, after loading every staged day in order."""
+    return loads.table_audit(_range_loaded(spark, Inputs.read(spark, tables_dir), start, end, reprocess_days))
 
 
 def assign_surrogate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Customer ids after seeding the master and loading every order drop in order."""
     inputs = Inputs.read(spark, tables_dir)
     seeded = assign_keys(inputs.customer_master.select("customer_code"), ["customer_code"], "customer_id", 0)
-    first = (
-        inputs.stg_orders.where(F.col("customer_code").isNotNull())
-        .groupBy("customer_code")
-        .agg(F.min("run_date").alias("_first_run"))
-    )
-    return upsert(seeded, first, ["customer_code"], [], "customer_id", ["_first_run", "customer_code"]).select(
-        "customer_code", "customer_id"
-    )
+    first = inputs.stg_orders.where(F.col("customer_code").isNotNull()).groupBy("customer_code").agg(F.min("run_date").alias("_first_run"))
+    return upsert(seeded, first, ["customer_code"], [], "customer_id", ["_first_run", "customer_code"]).select("customer_code", "customer_id")
 
 
 def daily_otif_from_staging(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Load every drop (foreign keys not enforced), write the facts, then write and return daily OTIF."""
+    """Load every drop into a warehouse, then store and return the daily OTIF report."""
+    wh = _with_all_drops(spark, Inputs.read(spark, tables_dir), "otif")
+    daily_otif.write_dates(kpi.daily_otif(marts.line_status(loads.stored_facts(wh))), wh.path("daily_otif"))
+    return daily_otif.read(spark, wh.path("daily_otif"))
+
+
+def otif_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each drop changed the daily OTIF figures; the stored daily table is brought up to date with them."""
+    i, folder = Inputs.read(spark, tables_dir), work_dir(spark, "restatements")
+    found = restatements.otif_restatements(i.stg_order_lines, i.stg_promises, i.stg_shipment_lines, i.stg_tracking_events, REPROCESS_DAYS)
+    found = _stored(spark, found, f"{folder}/restatements")
+    daily_otif.write_restatements(found, f"{folder}/daily_otif")
+    return found
+
+
+def order_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every state of every order with the drops between which it held, stored as a table."""
+    i = Inputs.read(spark, tables_dir)
+    return _stored(spark, history_of_orders(i.stg_orders, i.service_level_master), work_dir(spark, "order-history"))
+
+
+def quarantine_and_release(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load all drops without failing: store the rows set aside and the facts, and count the former."""
+    folder = work_dir(spark, "quarantine")
+    rows = quarantine.sort_out(Inputs.read(spark, tables_dir), REPROCESS_DAYS)
+    aside = loads.together({n: lambda n=n, df=df: _stored(spark, quarantine.quarantined(df), f"{folder}/quarantine/{n}") for n, df in rows.items()})
+    facts = quarantine.released_facts(rows, REPROCESS_DAYS)
+    loads.together({n: lambda n=n, df=df: df.write.parquet(f"{folder}/{n}") for n, df in facts.items()})
+    return quarantine.quarantine_counts(aside)
+
+
+def refresh_master_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Refresh the dimensions of a loaded warehouse from master data; each code's name before and after."""
     inputs = Inputs.read(spark, tables_dir)
-    _, hi = staged_days(inputs)
-    store = _new_store(spark, "otif")
-    wh.create_warehouse(store, inputs, CALENDAR)
-    wh.bootstrap(store, inputs, hi + dt.timedelta(days=1), REPROCESS_DAYS)
-    facts = wh.stored_facts(store)
-    daily = kpi.daily_otif(marts.line_status(facts))
-    target = store.path("marts", "daily_otif")
-    daily.write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+    wh = _seeded(spark, inputs, "refresh")
+    nothing = {n: df.limit(0) for n, df in inputs.staging().items() if n in ("stg_promises", "stg_shipment_lines", "stg_tracking_events")}
+    loads.load_history(wh, inputs.with_staging(**nothing), staged_days(inputs)[1], REPROCESS_DAYS)
+
+    def names(column: str) -> DataFrame:
+        return reduce(DataFrame.unionByName, [
+            wh.current(table).select(F.lit(table[4:]).alias("dimension"), F.col(code).alias("code"), F.col(name).alias(column))
+            for table, (_, code, name, _, _) in loads.CODE_DIMENSIONS.items()
+        ])
+
+    before = _stored(spark, names("previous_name"), wh.path("names_before_refresh"))
+    loads.refresh_master_data(wh, inputs)
+    return names("name").join(before, ["dimension", "code"], "left").select("dimension", "code", "previous_name", "name")
+
+
+def backfill_milestones(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Add the milestones that shipped shipments lack to a warehouse's events, and return the added rows."""
+    wh = _with_all_drops(spark, Inputs.read(spark, tables_dir), "backfill")
+    last_load = wh.next_run_id() - 1
+    loads.append_milestones(wh)
+    return wh.rows("fact_tracking_events").where(F.col("run_id") > last_load).select(*generate.MILESTONE_COLUMNS)
+
+
+def otif_after_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily OTIF from recorded deliveries alone, and with the derived ones added to the stored events."""
+    wh = _with_all_drops(spark, Inputs.read(spark, tables_dir), "backfill")
+    daily = lambda: kpi.daily_otif(marts.line_status(loads.stored_facts(wh)))
+    recorded = _stored(spark, daily(), wh.path("recorded_otif"))
+    loads.append_milestones(wh)
+    return otif_with_derived_deliveries(recorded, daily())

@@ -126,6 +126,16 @@ TEXT_LIMITS = {
     "event_city": 80,
 }
 
+# Orders of the second feed: one message holds an order with its lines and promises.
+FEED_ORDERS = T.StructType(
+    [f for f in STAGING["stg_orders"].fields if f.name != "run_date"]
+    + [
+        T.StructField(column, T.ArrayType(T.StructType([f for f in STAGING[name].fields if f.name not in ("order_id", "run_date")])))
+        for column, name in (("lines", "stg_order_lines"), ("promises", "stg_promises"))
+    ]
+    + [T.StructField("run_date", D)]
+)
+
 # --------------------------------------------------------------------------
 # Master data supplied by the business.
 # --------------------------------------------------------------------------
@@ -168,9 +178,9 @@ MASTER = {
 }
 
 # --------------------------------------------------------------------------
-# The star schema: seven dimensions and six facts, keyed by surrogate ids.
-# Facts keep their business keys beside the ids so analyses can join on
-# natural keys without a detour through the dimensions.
+# The star schema: seven dimensions and six facts.  Dimension rows and order
+# lines carry surrogate ids that never change; facts refer to dimensions by
+# code, so no load has to shuffle facts by a code to look an id up.
 # --------------------------------------------------------------------------
 DIMENSIONS = {
     "dim_date": _schema(
@@ -234,28 +244,21 @@ DIMENSIONS = {
 FACTS = {
     "fact_orders": _schema(
         ("order_id", L, False),
-        ("customer_id", L, False),
-        ("service_level_id", L, False),
         ("customer_code", S, False),
         ("service_level_code", S, False),
         ("order_created_at", TS, False),
         ("order_status", S, False),
-        ("created_date", D, False),
     ),
     "fact_order_lines": _schema(
         ("order_line_id", L, False),
         ("order_id", L, False),
         ("line_number", I, False),
-        ("product_id", L, False),
         ("sku", S, False),
         ("ordered_qty", I, False),
         ("line_status", S, False),
         ("order_line_created_at", TS, False),
-        ("created_date", D, False),
     ),
     "fact_promises": _schema(
-        ("promise_id", L, False),
-        ("order_line_id", L, False),
         ("order_id", L, False),
         ("line_number", I, False),
         ("promised_ship_date", D, False),
@@ -264,9 +267,6 @@ FACTS = {
     ),
     "fact_shipments": _schema(
         ("shipment_id", L, False),
-        ("carrier_id", L, False),
-        ("warehouse_id", L, False),
-        ("lane_id", L, False),
         ("carrier_code", S, False),
         ("warehouse_code", S, False),
         ("origin_country", S, False),
@@ -275,18 +275,14 @@ FACTS = {
         ("dest_city", S, False),
         ("shipment_created_at", TS, False),
         ("actual_ship_at", TS, True),
-        ("created_date", D, False),
     ),
     "fact_shipment_lines": _schema(
-        ("shipment_line_id", L, False),
         ("shipment_id", L, False),
-        ("order_line_id", L, False),
         ("order_id", L, False),
         ("line_number", I, False),
         ("shipped_qty", I, False),
     ),
     "fact_tracking_events": _schema(
-        ("event_id", L, False),
         ("shipment_id", L, False),
         ("event_type", S, False),
         ("event_time", TS, False),
@@ -308,18 +304,30 @@ AUDIT = {
         ("error_message", S, True),
     ),
     "etl_table_audit": _schema(
-        ("table_audit_id", L, False),
         ("run_id", L, False),
         ("run_date", D, False),
         ("table_name", S, False),
         ("inserted_rows", L, False),
         ("updated_rows", L, False),
-        ("notes", S, True),
-        ("created_at", TS, False),
     ),
 }
 
 STAR = {**DIMENSIONS, **FACTS}
+
+# The columns that name one thing in a star table; events are only ever added.
+STAR_KEYS = {
+    "dim_customer": ["customer_code"],
+    "dim_product": ["sku"],
+    "dim_warehouse": ["warehouse_code"],
+    "dim_carrier": ["carrier_code"],
+    "dim_service_level": ["service_level_code"],
+    "dim_lane": ["origin_country", "origin_city", "dest_country", "dest_city"],
+    "fact_orders": ["order_id"],
+    "fact_order_lines": ["order_id", "line_number"],
+    "fact_promises": ["order_id", "line_number"],
+    "fact_shipments": ["shipment_id"],
+    "fact_shipment_lines": ["shipment_id", "order_id", "line_number"],
+}
 ALL_TABLES = {**STAR, **STAGING, **AUDIT}
 
 FACT_ORDER = [

@@ -1,325 +1,115 @@
-"""Storage of a persisted warehouse on any Hadoop-compatible file system.
+"""A warehouse folder of plain Parquet tables.
 
-Layout under the warehouse root::
+    staging/<table>/run_date=YYYY-MM-DD/   a day's drop, as it came
+    <star table>/run_id=N/                 the rows that load run N added or changed
+    etl_run_audit/, etl_table_audit/       what each run did
 
-    staging/<stg table>/run_date=YYYY-MM-DD/   daily drops, one partition per day
-    versions/<n>-<commit>/<dimension>/         full snapshot of each dimension
-    versions/<n>-<commit>/<fact>/bucket=<b>/   the buckets of an upserted fact this version rewrote
-    versions/<n>-<commit>/_manifest/           written last: the commit of version n
-    events/commit=<id>/event_date=.../         insert-only tracking events, by commit
-    audit/etl_run_audit/, audit/etl_table_audit/   append-only audit logs
-
-Upserted facts are bucketed by a hash of their business key (facts keyed by
-order line share one bucketing, so their lookups stay bucket-local).  A load
-rewrites only the buckets its drops touch; the manifest maps every bucket of
-every fact to the version folder that holds it, so a daily load costs the
-size of the touched buckets, not of the whole history.
-
-A version becomes visible only when its manifest exists, so a job that dies
-half-way publishes nothing: readers keep using the previous manifest, and
-the stray files are never read (every attempt writes to a folder of its own,
-so a retry never collides with them).  Tracking events are never rewritten: each
-load appends its new events under a fresh commit id, and a manifest lists
-the commits it includes.  Only the latest manifest is read, with plain
-DataFrame reads; no locking, so one writer at a time.
+A run writes its rows first and logs SUCCESS last.  Readers take the rows of
+successful runs only, and of each key the latest, so a run that stops half-way
+changes nothing.  Nothing stored is ever rewritten but a day's staged drop.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import threading
-import uuid
-from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from otiflake.sources.schemas import AUDIT, DIMENSIONS, FACTS, STAGING
-
-PART = T.StructType(
-    [T.StructField("table", T.StringType()), T.StructField("bucket", T.IntegerType()),
-     T.StructField("folder", T.StringType())]
-)
-# What the loads of a version did, so that a stopped load's audit can be completed.
-LOADED = T.StructType(
-    [T.StructField("run_id", T.LongType()), T.StructField("run_date", T.DateType()), T.StructField("table_name", T.StringType()),
-     T.StructField("inserted_rows", T.LongType()), T.StructField("updated_rows", T.LongType())]
-)
-MANIFEST_SCHEMA = T.StructType(
-    [
-        T.StructField("version", T.LongType()),
-        T.StructField("commit", T.StringType()),
-        T.StructField("folder", T.StringType()),
-        T.StructField("last_run_date", T.DateType()),
-        T.StructField("event_commits", T.ArrayType(T.StringType())),
-        T.StructField("buckets", T.IntegerType()),
-        T.StructField("parts", T.ArrayType(PART)),
-        T.StructField("max_ids", T.MapType(T.StringType(), T.LongType())),
-        T.StructField("created_at", T.TimestampNTZType()),
-        T.StructField("loads", T.ArrayType(LOADED)),
-    ]
-)
+from otiflake.operators.loads import latest_per_key
+from otiflake.sources.schemas import AUDIT, STAGING, STAR, STAR_KEYS
 
+# What every star row carries besides its own columns.
+LOAD_COLUMNS = [("inserted", T.BooleanType()), ("run_date", T.DateType()), ("run_id", T.LongType())]
 EVENTS = "fact_tracking_events"
-# Upserted facts and the key columns their buckets hash.
-BUCKET_KEYS = {
-    "fact_orders": ["order_id"],
-    "fact_order_lines": ["order_id", "line_number"],
-    "fact_promises": ["order_id", "line_number"],
-    "fact_shipments": ["shipment_id"],
-    "fact_shipment_lines": ["order_id", "line_number"],
-}
-SNAPSHOT_TABLES = [*DIMENSIONS, *BUCKET_KEYS]
-# Publishing order: facts resolve ids from dimensions, children from order lines.
-PUBLISH_WAVES = [
-    [*DIMENSIONS, "fact_tracking_events"],
-    ["fact_orders", "fact_order_lines", "fact_shipments"],
-    ["fact_promises", "fact_shipment_lines"],
-]
-# Buckets per upserted fact for a new warehouse; choose so one bucket stays
-# around a gigabyte at the expected size (thousands for tens of terabytes).
-DEFAULT_BUCKETS = 16
-# Surrogate-id column of each bucketed fact whose maximum the manifest keeps.
-FACT_IDS = {"fact_order_lines": "order_line_id", "fact_promises": "promise_id",
-            "fact_shipment_lines": "shipment_line_id", EVENTS: "event_id"}
-
-
-def bucket_of(columns: list[str], buckets: int) -> Column:
-    """Bucket number of a row: a 64-bit hash of its key columns modulo the bucket count."""
-    return F.pmod(F.xxhash64(*[F.col(c) for c in columns]), F.lit(buckets)).cast("int")
+SEED_RUN = 0
 
 
-@dataclass
-class Manifest:
-    version: int = 0
-    commit: str | None = None
-    folder: str | None = None
-    last_run_date: dt.date | None = None
-    event_commits: list[str] = field(default_factory=list)
-    buckets: int = DEFAULT_BUCKETS
-    parts: list[tuple[str, int, str]] = field(default_factory=list)
-    max_ids: dict[str, int] = field(default_factory=dict)
-    loads: list[tuple] = field(default_factory=list)
-
-    def folders(self, table: str, buckets: set[int] | None = None) -> dict[int, str]:
-        return {b: f for t, b, f in self.parts if t == table and (buckets is None or b in buckets)}
-
-
-class WarehouseStore:
-    """Read and publish versions of one warehouse rooted at ``root``."""
+class Warehouse:
+    """Reads and appends to the tables under ``root``; one load at a time."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
+        self.spark, self.root = spark, root
 
-    # -- paths -------------------------------------------------------------
     def path(self, *parts: str) -> str:
         return "/".join([self.root, *parts])
 
-    def _empty(self, schema: T.StructType) -> DataFrame:
-        return self.spark.createDataFrame([], schema)
-
-    # -- manifests ---------------------------------------------------------
-    def manifest(self) -> Manifest:
-        """The latest committed manifest, or an empty one for a new warehouse."""
-        try:
-            m = self.spark.read.schema(MANIFEST_SCHEMA).json(self.path("versions", "*", "_manifest"))
-            row = m.orderBy(F.col("version").desc()).first()
-        except AnalysisException:
-            row = None
-        if row is None:
-            return Manifest()
-        return Manifest(
-            row.version, row.commit, row.folder, row.last_run_date, list(row.event_commits or []),
-            row.buckets or DEFAULT_BUCKETS, [(p.table, p.bucket, p.folder) for p in row.parts or []],
-            dict(row.max_ids or {}), [tuple(x) for x in row.loads or []],
-        )
-
-    # -- reads -------------------------------------------------------------
-    def read(self, table: str, manifest: Manifest | None = None, buckets: set[int] | None = None) -> DataFrame:
-        """One star table as of ``manifest`` (default: the latest).
+    def _read(self, schema: T.StructType, *parts: str) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(self.path(*parts))
+
+    def create(self, reset: bool = False) -> None:
+        """Create all missing tables, empty; with ``reset``, empty the star tables and keep the rest."""
+        for name, schema in STAR.items():
+            rows = self.spark.createDataFrame([], T.StructType([*schema.fields, *[T.StructField(*c) for c in LOAD_COLUMNS]]))
+            rows.write.mode("overwrite" if reset else "ignore").partitionBy("run_id").parquet(self.path(name))
+        for name, schema in STAGING.items():
+            self.spark.createDataFrame([], schema).write.mode("ignore").partitionBy("run_date").parquet(self.path("staging", name))
+        for name, schema in AUDIT.items():
+            self.spark.createDataFrame([], schema).write.mode("ignore").parquet(self.path(name))
+        if reset:
+            now = dt.datetime.now()
+            self.log_runs([(self.next_run_id(), now.date(), 0, now, now, "RESET", None)])
+
+    # Staging ---------------------------------------------------------------------
+
+    def stage(self, name: str, df: DataFrame, day: dt.date | None = None) -> None:
+        """Store a day's drop in place of its earlier copy, or every day found in ``df``."""
+        df = df.select(*STAGING[name].names)
+        if day is None:
+            df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_date").parquet(self.path("staging", name))
+        else:
+            df = df.where(F.col("run_date") == F.lit(day)).drop("run_date")
+            df.write.mode("overwrite").parquet(self.path("staging", name, f"run_date={day}"))
 
-        For a bucketed fact, ``buckets`` restricts the read to those buckets;
-        only their folders are listed and scanned.
-        """
-        m = manifest or self.manifest()
-        if table == EVENTS:
-            return self._read_events(m)
-        schema = DIMENSIONS.get(table) or FACTS[table]
-        if m.version == 0:
-            return self._empty(schema)
-        if table in BUCKET_KEYS:
-            paths = [self.path("versions", f, table, f"bucket={b}") for b, f in sorted(m.folders(table, buckets).items())]
-            if not paths:
-                return self._empty(schema)
-            return self.spark.read.schema(schema).parquet(*paths)
-        return self.spark.read.schema(schema).parquet(self.path("versions", m.folder, table))
+    def staged(self, name: str) -> DataFrame:
+        return self._read(STAGING[name], "staging", name).select(*STAGING[name].names)
 
-    def _read_events(self, m: Manifest) -> DataFrame:
-        schema = FACTS[EVENTS]
-        if not m.event_commits:
-            return self._empty(schema)
-        paths = [self.path("events", f"commit={c}") for c in m.event_commits]
-        stored = self.spark.read.schema(schema).option("basePath", self.path("events")).parquet(*paths)
-        return stored.select(*schema.names)
+    # Star tables -----------------------------------------------------------------
 
-    # -- publish -----------------------------------------------------------
-    def publish(
-        self,
-        tables: dict[str, object],
-        new_events: object,
-        last_run_date: dt.date | None,
-        on_progress=None,
-        keep_events: bool = True,
-        commit_prefix: str = "",
-        touched: dict[str, set[int]] | None = None,
-        buckets: int | None = None,
-        loads: list[tuple] | None = None,
-    ) -> Manifest:
-        """Write a new version: dimensions, touched fact buckets, new events, then the manifest.
+    def append(self, table: str, rows: DataFrame) -> None:
+        """Add rows that carry the load columns; each run's rows lie together, large runs in several files."""
+        columns = [*STAR[table].names, *[c for c, _ in LOAD_COLUMNS]]
+        parts = ["event_date", "run_id"] if table == EVENTS else ["run_id"]
+        rows.select(*columns).hint("rebalance", *parts).write.mode("append").partitionBy("run_id").parquet(self.path(table))
 
-        ``tables`` maps every snapshot table to its new contents -- for a
-        bucketed fact, only the rows of the buckets listed in ``touched``
-        (all buckets when ``touched`` has no entry for it).  Entries may be
-        callables taking a reader ``read(table, buckets)`` over the version
-        being written, so facts can resolve ids of freshly written tables.
-        ``keep_events=False`` starts the events fact afresh (a reset);
-        ``buckets`` sets the bucket count of a warehouse's first version;
-        ``loads`` (rows of ``LOADED``) becomes part of the commit.
-        """
-        prev = self.manifest()
-        version = prev.version + 1
-        commit = f"{commit_prefix}{uuid.uuid4().hex}"
-        folder = f"{version:010d}-{commit}"
-        n = buckets if (buckets and not prev.parts) else prev.buckets
-        parts = {(t, b): f for t, b, f in prev.parts}
-        max_ids = dict(prev.max_ids)
-        if not keep_events:
-            max_ids.pop(EVENTS, None)
-        draft = Manifest(version, commit, folder, last_run_date, [], n, [], max_ids)
-        lock = threading.Lock()
+    def all_rows(self, table: str) -> DataFrame:
+        """Every row in a table's folder, those of unfinished runs included."""
+        return self._read(T.StructType([*STAR[table].fields, *[T.StructField(*c) for c in LOAD_COLUMNS]]), table)
 
-        def reader(table: str, buckets: set[int] | None = None) -> DataFrame:
-            with lock:
-                draft.parts = [(t, b, f) for (t, b), f in parts.items()]
-            return self.read(table, draft, buckets)
+    def rows(self, table: str) -> DataFrame:
+        """All versions of a table's rows from successful runs."""
+        done = self.run_log().where("status = 'SUCCESS'").select("run_id").union(self.spark.range(SEED_RUN, SEED_RUN + 1).toDF("run_id"))
+        return self.all_rows(table).join(done, "run_id", "left_semi")
 
-        def write(name: str) -> None:
-            if name == EVENTS:
-                events = new_events(reader) if callable(new_events) else new_events
-                ev_path = self.path("events", f"commit={commit}")
-                out = events.select(*FACTS[EVENTS].names)
-                out.write.mode("errorifexists").partitionBy("event_date").parquet(ev_path)
-                top = self.spark.read.schema(FACTS[EVENTS]).parquet(ev_path).agg(F.max("event_id")).first()[0]
-                with lock:
-                    max_ids[EVENTS] = max(int(top or 0), int(max_ids.get(EVENTS, 0)))
-                return
-            df = tables[name]
-            df = df(reader) if callable(df) else df
-            schema = DIMENSIONS.get(name) or FACTS[name]
-            target = self.path("versions", folder, name)
-            if name not in BUCKET_KEYS:
-                df.select(*schema.names).write.mode("errorifexists").parquet(target)
-                return
-            out = df.select(*schema.names).withColumn("bucket", bucket_of(BUCKET_KEYS[name], n))
-            # One writer per bucket: a bucket becomes a few large files, not one per task.
-            out.repartition(F.col("bucket")).write.mode("errorifexists").partitionBy("bucket").parquet(target)
-            with_bucket = T.StructType([*schema.fields, T.StructField("bucket", T.IntegerType())])
-            back = self.spark.read.schema(with_bucket).parquet(target)
-            written = (touched or {}).get(name)
-            if written is None:
-                written = {r.bucket for r in back.select("bucket").distinct().collect()}
-            top = back.agg(F.max(FACT_IDS[name])).first()[0] if name in FACT_IDS and written else None
-            with lock:
-                if (touched or {}).get(name) is None:
-                    for key in [k for k in parts if k[0] == name]:
-                        del parts[key]
-                for b in written:
-                    parts[(name, b)] = folder
-                if top is not None:
-                    max_ids[name] = max(int(top), int(max_ids.get(name, 0)))
+    def current(self, table: str, keys: DataFrame | None = None) -> DataFrame:
+        """A table as the last successful run left it, or only the rows of the given keys."""
+        rows = self.rows(table)
+        if table not in STAR_KEYS:
+            return rows.select(*STAR[table].names)
+        key = STAR_KEYS[table]
+        if keys is not None:
+            rows = rows.join(keys.select(*key).distinct(), key, "left_semi")
+        values = [c for c in STAR[table].names if c not in key]
+        return latest_per_key(rows, key, values, order=("run_id", "run_date")).select(*STAR[table].names)
 
-        # Tables of one wave only depend on earlier waves, so their jobs run concurrently.
-        for wave in PUBLISH_WAVES:
-            with ThreadPoolExecutor(max_workers=len(wave)) as pool:
-                futures = {pool.submit(write, name): name for name in wave}
-                for fut, name in futures.items():
-                    fut.result()
-                    if on_progress:
-                        on_progress(name)
-        kept = prev.event_commits if keep_events else []
-        manifest = Manifest(version, commit, folder, last_run_date, [*kept, commit], n,
-                            [(t, b, f) for (t, b), f in sorted(parts.items())], max_ids, loads or [])
-        row = (version, commit, folder, last_run_date, manifest.event_commits, n,
-               [(t, b, f) for t, b, f in manifest.parts], max_ids, dt.datetime.now(), manifest.loads)
-        self.spark.createDataFrame([row], MANIFEST_SCHEMA).coalesce(1).write.json(
-            self.path("versions", folder, "_manifest")
-        )
-        return manifest
+    # Audit -----------------------------------------------------------------------
 
-    # -- audit logs --------------------------------------------------------
-    def append_audit(self, name: str, rows: DataFrame) -> None:
-        rows.select(*AUDIT[name].names).coalesce(1).write.mode("append").parquet(self.path("audit", name))
+    def run_log(self) -> DataFrame:
+        """The log's rows: a run is logged when it starts and again when it ends."""
+        return self._read(AUDIT["etl_run_audit"], "etl_run_audit")
 
-    def read_audit(self, name: str) -> DataFrame:
-        try:
-            return self.spark.read.schema(AUDIT[name]).parquet(self.path("audit", name))
-        except AnalysisException:
-            return self._empty(AUDIT[name])
+    def table_log(self) -> DataFrame:
+        return self._read(AUDIT["etl_table_audit"], "etl_table_audit")
 
     def next_run_id(self) -> int:
-        v = self.read_audit("etl_run_audit").agg(F.max("run_id")).first()[0]
-        return int(v or 0) + 1
-
-    # -- staging -----------------------------------------------------------
-    def stage(self, table: str, rows: DataFrame, day: dt.date | None = None) -> None:
-        """Write drops as ``run_date`` partitions, replacing only the days present in ``rows``.
-
-        With ``day``, the rows of that day replace its partition even if there are none.
-        """
-        rows, target = rows.select(*STAGING[table].names), self.path("staging", table)
-        if day is not None:
-            rows.where(F.col("run_date") == F.lit(day)).drop("run_date").write.mode("overwrite").parquet(f"{target}/run_date={day}")
-        else:
-            rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_date").parquet(target)
-
-    def read_staging(self, table: str) -> DataFrame:
-        try:
-            return self.spark.read.schema(STAGING[table]).parquet(self.path("staging", table))
-        except AnalysisException:
-            return self._empty(STAGING[table])
-
-
-class VersionedTable:
-    """A table published as whole versions: data first, then a commit marker.
-
-    ``latest()`` reads the highest committed version, so readers never see
-    a half-written one, and rewriting a version (a replayed batch) replaces
-    it in place.
-    """
-
-    def __init__(self, spark: SparkSession, root: str, schema: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.schema = schema
-
-    def write(self, df: DataFrame, version: int) -> None:
-        df.write.mode("overwrite").parquet(f"{self.root}/data/v={version:010d}")
-        marker = self.spark.createDataFrame([(version,)], "version long")
-        marker.coalesce(1).write.mode("overwrite").json(f"{self.root}/commits/v={version:010d}")
+        return (self.run_log().agg(F.max("run_id")).first()[0] or SEED_RUN) + 1
 
-    def latest_version(self) -> int | None:
-        try:
-            row = self.spark.read.schema("version long").json(f"{self.root}/commits/*").agg(F.max("version")).first()
-        except AnalysisException:
-            return None
-        return None if row is None or row[0] is None else int(row[0])
+    def log_runs(self, rows: list[tuple]) -> None:
+        self.spark.createDataFrame(rows, AUDIT["etl_run_audit"]).coalesce(1).write.mode("append").parquet(self.path("etl_run_audit"))
 
-    def latest(self) -> DataFrame:
-        v = self.latest_version()
-        if v is None:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(f"{self.root}/data/v={v:010d}")
+    def last_loaded_day(self) -> dt.date | None:
+        """The latest day loaded since the warehouse was created or reset."""
+        log = self.run_log()
+        since = log.where("status = 'RESET'").agg(F.coalesce(F.max("run_id"), F.lit(SEED_RUN))).first()[0]
+        return log.where((F.col("status") == "SUCCESS") & (F.col("run_id") > since)).agg(F.max("run_date")).first()[0]

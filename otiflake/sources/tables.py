@@ -2,16 +2,11 @@
 
 from __future__ import annotations
 
-import os
-
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from otiflake.sources.schemas import MASTER, STAGING
-
-
-def _path(tables_dir: str, name: str) -> str:
-    single = os.path.join(tables_dir, f"{name}.parquet")
-    return single if os.path.exists(single) else os.path.join(tables_dir, name)
+from otiflake.sources.schemas import FEED_ORDERS, MASTER, STAGING
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -23,7 +18,30 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     schema = STAGING.get(name) or MASTER.get(name)
     if schema is None:
         raise KeyError(f"unknown table {name!r}")
-    return spark.read.schema(schema).parquet(_path(tables_dir, name))
+    try:
+        return spark.read.schema(schema).parquet(f"{tables_dir}/{name}.parquet")
+    except AnalysisException:
+        return spark.read.schema(schema).parquet(f"{tables_dir}/{name}")
+
+
+def read_feed(spark: SparkSession, tables_dir: str) -> Inputs:
+    """The second feed's drops as staging tables, with the same master data.
+
+    It sends each order as one message with its lines and promises; the other three
+    tables have the columns of the staging tables.
+    """
+    orders = spark.read.schema(FEED_ORDERS).parquet(f"{tables_dir}/feed_orders.parquet")
+    unpack = lambda c, name: orders.select("order_id", "run_date", F.inline(c)).select(*STAGING[name].names)
+    flat = {
+        name: spark.read.schema(STAGING[name]).parquet(f"{tables_dir}/{name.replace('stg_', 'feed_')}.parquet")
+        for name in ("stg_shipments", "stg_shipment_lines", "stg_tracking_events")
+    }
+    return Inputs.read(spark, tables_dir).with_staging(
+        stg_orders=orders.select(*STAGING["stg_orders"].names),
+        stg_order_lines=unpack("lines", "stg_order_lines"),
+        stg_promises=unpack("promises", "stg_promises"),
+        **flat,
+    )
 
 
 class Inputs:

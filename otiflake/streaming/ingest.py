@@ -1,20 +1,16 @@
 """Streaming front ends of the loads.
 
-Producers write each drop as ``run_date`` partitions of the staging tables
-(see :meth:`WarehouseStore.stage`).  A file stream picks up new files, and
-each micro-batch is applied with the same set-based rules as the batch
-loads, so a stream that has seen every drop leaves exactly the batch result.
-
-Exactly-once: the stream's checkpoint records which files each batch read,
-and every write of a batch goes to a folder named by its batch id with
-overwrite, so a batch replayed after a failure replaces its own output
-instead of adding to it.  Drops are expected in ``run_date`` order across
-batches (a drop that arrives after a later one is applied when it arrives).
+Producers write each drop as ``run_date`` partitions of the staging tables.  A
+file stream picks up new files, and each micro-batch is applied with the rules
+of the batch loads, so a stream that has seen every drop leaves the batch result.
+The stream's checkpoint records which files each batch read.  A batch replayed
+after a failure changes nothing that it has already stored.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -23,12 +19,15 @@ from pyspark.sql import functions as F
 from otiflake.operators import kpi, loads, marts
 from otiflake.operators.facts import Facts
 from otiflake.operators.loads import EVENT_KEY, LINE_KEY
-from otiflake.plans import warehouse as wh
-from otiflake.sources.schemas import MASTER, STAGING
-from otiflake.sources.store import VersionedTable, WarehouseStore
+from otiflake.plans import warehouse
+from otiflake.sources import daily_otif
+from otiflake.sources.schemas import STAGING
+from otiflake.sources.store import Warehouse
 from otiflake.sources.tables import Inputs
 
 EVENT_COLUMNS = ["shipment_id", "event_type", "event_time", "event_city", "event_country", "ingested_at", "event_date"]
+STORED_EVENTS_SCHEMA = "shipment_id long, event_type string, event_time timestamp_ntz, event_city string, " \
+    "event_country string, ingested_at timestamp_ntz, run_date date, event_date date, batch long"
 
 
 def _read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
@@ -38,14 +37,6 @@ def _read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
-# ---------------------------------------------------------------------------
-# Tracking events
-# ---------------------------------------------------------------------------
-
-STORED_EVENTS_SCHEMA = "shipment_id long, event_type string, event_time timestamp_ntz, event_city string, " \
-    "event_country string, ingested_at timestamp_ntz, run_date date, event_date date, batch long"
-
-
 def apply_event_batch(batch: DataFrame, batch_id: int, events_root: str, rejected_root: str, reprocess_days: int) -> None:
     """Insert the new in-window events of one micro-batch; count the rest per drop.
 
@@ -67,51 +58,31 @@ def apply_event_batch(batch: DataFrame, batch_id: int, events_root: str, rejecte
         .withColumn("_stored", F.lit(True))
     )
     tagged = loads.classify_events(batch, reprocess_days).join(stored, EVENT_KEY, "left")
-    outcome = F.when(F.col("_stored") & (F.col("load_outcome") == "loaded"), "already_stored").otherwise(
-        F.col("load_outcome")
-    )
+    outcome = F.when(F.col("_stored") & (F.col("load_outcome") == "loaded"), "already_stored").otherwise(F.col("load_outcome"))
     tagged = tagged.withColumn("load_outcome", outcome).persist()
-    new = tagged.where(F.col("load_outcome") == "loaded").select(
-        *EVENT_COLUMNS[:-1], "run_date", F.to_date("event_time").alias("event_date")
-    )
+    new = tagged.where(F.col("load_outcome") == "loaded").select(*EVENT_COLUMNS[:-1], "run_date", F.to_date("event_time").alias("event_date"))
     new.write.mode("overwrite").partitionBy("event_date").parquet(f"{events_root}/batch={batch_id}")
-    counts = tagged.groupBy("run_date").agg(
-        F.count_if(F.col("load_outcome") == "too_old").alias("too_old"),
-        F.count_if(F.col("load_outcome") == "future").alias("future"),
-        F.count_if(F.col("load_outcome") == "already_stored").alias("already_stored"),
-        F.count_if(F.col("load_outcome") == "loaded").alias("loaded"),
-    )
+    outcomes = ["too_old", "future", "already_stored", "loaded"]
+    counts = tagged.groupBy("run_date").agg(*[F.count_if(F.col("load_outcome") == o).alias(o) for o in outcomes])
     counts.coalesce(1).write.mode("overwrite").parquet(f"{rejected_root}/batch={batch_id}")
     tagged.unpersist()
     batch.unpersist()
 
 
 def stream_tracking_events(
-    spark: SparkSession,
-    staging_root: str,
-    events_root: str,
-    rejected_root: str,
-    checkpoint: str,
-    reprocess_days: int = 3,
-    max_files_per_trigger: int | None = None,
+    spark: SparkSession, staging_root: str, events_root: str, rejected_root: str, checkpoint: str, reprocess_days: int = 3
 ):
     """Run the event ingest stream over everything staged so far, then stop.
 
-    Uses an ``availableNow`` trigger so a scheduled run processes all new
-    drops and ends; the checkpoint makes the next run start after them.
+    Each run takes all new files as one batch, since the insert-only rule needs
+    them in ``run_date`` order and a file source keeps to no such order.
     """
-    reader = spark.readStream.schema(STAGING["stg_tracking_events"])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    source = reader.parquet(f"{staging_root}/stg_tracking_events")
-    query = (
-        source.writeStream.foreachBatch(
-            lambda df, bid: apply_event_batch(df, bid, events_root, rejected_root, reprocess_days)
-        )
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+    source = spark.readStream.schema(STAGING["stg_tracking_events"]).parquet(f"{staging_root}/stg_tracking_events")
+    return _run_once(source, lambda df, i: apply_event_batch(df, i, events_root, rejected_root, reprocess_days), checkpoint)
+
+
+def _run_once(source: DataFrame, apply_batch, checkpoint: str):
+    query = source.writeStream.foreachBatch(apply_batch).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
     return query
 
@@ -121,118 +92,50 @@ def stored_events(spark: SparkSession, events_root: str) -> DataFrame:
     return _read_or_empty(spark, events_root, STORED_EVENTS_SCHEMA).select(*EVENT_COLUMNS)
 
 
-# ---------------------------------------------------------------------------
-# Daily OTIF maintained from all six drops
-# ---------------------------------------------------------------------------
-
-
-def _tagged_stream(spark: SparkSession, staging_root: str, name: str) -> DataFrame:
-    src = spark.readStream.schema(STAGING[name]).parquet(f"{staging_root}/{name}")
-    return src.select(F.lit(name).alias("table_name"), "run_date", F.to_json(F.struct(*STAGING[name].names)).alias("row"))
-
-
-def _unpack(batch: DataFrame, name: str) -> DataFrame:
-    schema = STAGING[name]
-    rows = batch.where(F.col("table_name") == name).select(F.from_json("row", schema).alias("r"))
-    return rows.select("r.*")
-
-
 def facts_for_lines(facts: Facts, lines: DataFrame) -> Facts:
-    """The facts that decide the status of the given order lines, and nothing else.
-
-    Line-keyed facts are semi-joined to the lines, events to the shipments of
-    their shipment lines; dimensions are kept as they are.
-    """
+    """The facts that decide the status of the given order lines, and nothing else."""
     keys = lines.select(*LINE_KEY).distinct()
     ship_lines = facts.shipment_lines.join(keys, LINE_KEY, "left_semi")
-    ships = ship_lines.select("shipment_id").distinct()
     return Facts(**{
         **facts.tables(),
         "order_lines": facts.order_lines.join(keys, LINE_KEY, "left_semi"),
         "promises": facts.promises.join(keys, LINE_KEY, "left_semi"),
         "shipment_lines": ship_lines,
-        "events": facts.events.join(ships, "shipment_id", "left_semi"),
+        "events": facts.events.join(ship_lines.select("shipment_id").distinct(), "shipment_id", "left_semi"),
     })
 
 
-def affected_dates(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Promised dates whose daily figures may change: old and new dates of the touched lines."""
-    b = before.select("promised_delivery_date")
-    a = after.select("promised_delivery_date")
-    return b.unionByName(a).where(F.col("promised_delivery_date").isNotNull()).distinct()
-
-
-def apply_otif_batch(batch: DataFrame, batch_id: int, store: WarehouseStore, output: VersionedTable,
-                     reprocess_days: int) -> None:
-    """Apply one micro-batch of staged rows to the warehouse and revise the daily OTIF rows it affects.
-
-    Only lines the batch touches (their own rows, their promises or shipment
-    lines, or events and re-sends of their shipments) can change status, so
-    only their old and new promised dates are recomputed, from the lines
-    promised on those dates.  The warehouse version published for a batch
-    carries the batch id, so a batch replayed after its publish is not
-    applied twice (its output is then rebuilt from the published facts if it
-    was not written); the revised output is written as the batch's own
-    output version.
-    """
-    m = store.manifest()
-    if m.commit and m.commit.startswith(f"batch{batch_id}-"):
-        if output.latest_version() != batch_id:
-            output.write(kpi.daily_otif(marts.line_status(wh.stored_facts(store, m))), batch_id)
-        return
-    batch = batch.persist()
-    drops = {n: _unpack(batch, n) for n in STAGING}
-    inputs = Inputs(**drops, **_masters(store))
-    before_facts = wh.stored_facts(store, m)
-    applied = wh.apply_drops(store, m, inputs, reprocess_days)
-    new_m = store.publish(applied.tables, applied.new_events, m.last_run_date, commit_prefix=f"batch{batch_id}-",
-                          touched=applied.touched)
-    after_facts = wh.stored_facts(store, new_m)
-    moved = drops["stg_shipments"].select("shipment_id").unionByName(
-        drops["stg_tracking_events"].select("shipment_id")
-    ).distinct()
-    touched = (
-        drops["stg_order_lines"].select(*LINE_KEY)
-        .unionByName(drops["stg_promises"].select(*LINE_KEY))
-        .unionByName(drops["stg_shipment_lines"].select(*LINE_KEY))
-        .unionByName(after_facts.shipment_lines.join(moved, "shipment_id", "left_semi").select(*LINE_KEY))
-    ).distinct()
-    touched = touched.persist()
-    before = before_facts.promises.join(touched, LINE_KEY, "left_semi")
-    after = after_facts.promises.join(touched, LINE_KEY, "left_semi")
-    dates = affected_dates(before, after).persist()
-    dated_lines = after_facts.promises.join(dates, "promised_delivery_date", "left_semi").select(*LINE_KEY)
-    status = marts.line_status(facts_for_lines(after_facts, dated_lines))
-    revised = kpi.daily_otif(status)
-    kept = output.latest().join(dates, "promised_delivery_date", "left_anti")
-    output.write(kept.unionByName(revised.select(*kept.columns)), batch_id)
+def update_daily_otif(wh: Warehouse, drops: Inputs, path: str) -> None:
+    """Recompute the daily OTIF of every date that the order lines in ``drops`` are or ever were promised for."""
+    facts = warehouse.stored_facts(wh)
+    moved = drops.stg_shipments.select("shipment_id").unionByName(drops.stg_tracking_events.select("shipment_id")).distinct()
+    lines = [drops.stg_order_lines, drops.stg_promises, drops.stg_shipment_lines, facts.shipment_lines.join(moved, "shipment_id", "left_semi")]
+    touched = reduce(DataFrame.unionByName, [df.select(*LINE_KEY) for df in lines]).distinct()
+    dates = wh.rows("fact_promises").join(touched, LINE_KEY, "left_semi").select("promised_delivery_date").distinct().persist()
+    due = facts.promises.join(dates, "promised_delivery_date", "left_semi")
+    figures = kpi.daily_otif(marts.line_status(facts_for_lines(facts, due)))
+    daily_otif.write_dates(dates.join(figures, "promised_delivery_date", "left").fillna(0, ["order_lines", "otif_lines"]), path)
     dates.unpersist()
-    touched.unpersist()
-    batch.unpersist()
 
 
-def _masters(store: WarehouseStore) -> dict[str, DataFrame]:
-    return {n: store.spark.read.schema(MASTER[n]).parquet(store.path("master", n)) for n in MASTER}
+def stream_daily_otif(spark: SparkSession, wh: Warehouse, path: str, checkpoint: str, reprocess_days: int = 3):
+    """Load everything staged so far into the warehouse, keep the daily OTIF table current, then stop.
 
+    The six staging tables form one stream, so a batch holds whole drops; a row
+    leaves the columns of the other tables empty.
+    """
+    tables = [
+        spark.readStream.schema(schema).parquet(wh.path("staging", name)).withColumn("table_name", F.lit(name))
+        for name, schema in STAGING.items()
+    ]
+
+    def apply_batch(batch: DataFrame, _: int) -> None:
+        batch = batch.persist()
+        last = batch.agg(F.max("run_date")).first()[0]
+        if last is not None:
+            drops = Inputs(**{n: batch.where(F.col("table_name") == n).select(*s.names) for n, s in STAGING.items()})
+            warehouse.load_history(wh, drops, last, reprocess_days)
+            update_daily_otif(wh, drops, path)
+        batch.unpersist()
 
-def streaming_daily_otif(
-    spark: SparkSession,
-    staging_root: str,
-    store: WarehouseStore,
-    output: VersionedTable,
-    checkpoint: str,
-    reprocess_days: int = 3,
-):
-    """Run the OTIF stream over everything staged so far in all six tables, then stop."""
-    union = None
-    for name in STAGING:
-        t = _tagged_stream(spark, staging_root, name)
-        union = t if union is None else union.unionByName(t)
-    query = (
-        union.writeStream.foreachBatch(lambda df, bid: apply_otif_batch(df, bid, store, output, reprocess_days))
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    return query
+    return _run_once(reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables), apply_batch, checkpoint)

@@ -89,7 +89,7 @@ def test_daily_and_mart_counts(facts):
     status = marts.line_status(facts)
     day = kpi.daily_otif(status).collect()
     assert [(r.order_lines, r.otif_lines, r.otif_rate) for r in day] == [(9, 3, 0.3333)]
-    mart = marts.daily_metrics(marts.delivery_rows(facts)).collect()
+    mart = marts.daily_metrics(marts.delivery_rows(facts), facts.orders).collect()
     assert [(r.total_order_lines, r.otif_lines, r.otif_rate) for r in mart] == [(10, 4, 0.4)]
 
 

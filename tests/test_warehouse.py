@@ -1,4 +1,4 @@
-"""Persisted warehouse: range loads, chunking, restarts, reruns and failures.
+"""Persisted warehouse: range loads, chunking, restarts, reruns, failures and curated data.
 
 Inputs are clean sample drops from the generators, with later re-stagings
 that change order statuses and line quantities, built by the test itself.
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from otiflake.operators import generate
 from otiflake.operators.facts import load_facts
 from otiflake.plans import warehouse as wh
-from otiflake.sources.store import WarehouseStore
+from otiflake.sources.store import Warehouse
 from otiflake.sources.tables import Inputs
 from tests.helpers import canonical
 
@@ -62,16 +62,11 @@ def sample_dir(spark, small_dir):
     return out
 
 
-def _store(spark):
-    return WarehouseStore(spark, tempfile.mkdtemp(prefix="otiflake-wh-"))
-
-
-def _loaded(spark, sample_dir, chunk_days=None, on_progress=None):
-    inputs = Inputs.read(spark, sample_dir)
-    store = _store(spark)
-    wh.create_warehouse(store, inputs, CALENDAR)
-    result = wh.load_days(store, inputs, DAYS[0], DAYS[1], 3, chunk_days, on_progress=on_progress)
-    return store, inputs, result
+def _warehouse(spark, inputs):
+    store = Warehouse(spark, tempfile.mkdtemp(prefix="otiflake-wh-"))
+    store.create()
+    wh.seed(store, inputs, CALENDAR)
+    return store
 
 
 def _facts_rows(facts):
@@ -79,149 +74,111 @@ def _facts_rows(facts):
 
 
 def _ids(store):
-    out = {}
-    for table, cols in [("fact_order_lines", ["order_line_id", "order_id", "line_number"]),
-                        ("fact_promises", ["promise_id", "order_id", "line_number"]),
-                        ("dim_customer", ["customer_id", "customer_code"]),
-                        ("fact_tracking_events", ["event_id", "shipment_id", "event_type", "event_time"])]:
-        out[table] = canonical(store.read(table).select(*cols).collect())
-    return out
+    columns = {"fact_order_lines": ["order_line_id", "order_id", "line_number"], "dim_customer": ["customer_id", "customer_code"],
+               "dim_lane": ["lane_id", "origin_city", "dest_city"]}
+    return {table: canonical(store.current(table).select(*cols).collect()) for table, cols in columns.items()}
 
 
 @pytest.fixture(scope="module")
-def single_chunk(spark, sample_dir):
-    return _loaded(spark, sample_dir)
+def loaded(spark, sample_dir):
+    inputs = Inputs.read(spark, sample_dir)
+    store = _warehouse(spark, inputs)
+    wh.load_days(store, inputs, *DAYS)
+    return store, inputs
 
 
-def test_range_load_equals_set_based_loads(spark, single_chunk):
-    store, inputs, result = single_chunk
-    statuses = {r.run_date: r.status for r in result.collect()}
-    assert statuses == {DAYS[0] + dt.timedelta(days=k): "SUCCESS" for k in range(6)}
+def test_range_load_equals_set_based_loads(loaded):
+    store, inputs = loaded
+    assert {r.run_date: r.status for r in wh.run_audit(store).collect()} == {DAYS[0] + dt.timedelta(days=k): "SUCCESS" for k in range(6)}
     stored = _facts_rows(wh.stored_facts(store))
-    expected = _facts_rows(load_facts(inputs, 3))
-    for k in FACT_COLUMNS:
-        assert stored[k] == expected[k], k
+    assert stored == _facts_rows(load_facts(inputs, 3))
     assert len(stored["orders"]) == 60
 
 
-def test_ids_are_distinct_and_independent_of_chunking(spark, sample_dir, single_chunk):
-    store, _, _ = single_chunk
-    chunked, _, _ = _loaded(spark, sample_dir, chunk_days=2)
-    a, b = _ids(store), _ids(chunked)
-    assert a == b
-    for rows in a.values():
-        ids = [r[0] for r in rows]
-        assert len(ids) == len(set(ids)) and min(ids) >= 1
-
-
-def test_table_audit_counts_every_key_once_as_inserted(spark, single_chunk):
-    store, _, _ = single_chunk
-    audit = wh.table_audit(store).groupBy("table_name").agg(
-        F.sum("inserted_rows").alias("ins"), F.sum("updated_rows").alias("upd")
-    )
-    got = {r.table_name: (r.ins, r.upd) for r in audit.collect()}
-    assert got["fact_orders"][0] == 60
-    orders_restaged = store.read("fact_orders").where(F.col("order_id") % 7 == 0).count()
-    assert got["fact_orders"][1] == orders_restaged
-    assert got["fact_tracking_events"][0] == store.read("fact_tracking_events").count()
+def test_table_audit_counts_every_key_once_as_inserted(loaded):
+    store, _ = loaded
+    got = {r.table_name: (r.ins, r.upd) for r in wh.table_audit(store).groupBy("table_name").agg(
+        F.sum("inserted_rows").alias("ins"), F.sum("updated_rows").alias("upd")).collect()}
+    orders = store.current("fact_orders")
+    assert got["fact_orders"] == (60, orders.where("order_id % 7 = 0").count())
+    assert got["fact_tracking_events"] == (store.current("fact_tracking_events").count(), 0)
 
 
-def test_restart_after_interruption_equals_uninterrupted(spark, sample_dir, single_chunk):
-    inputs = Inputs.read(spark, sample_dir)
-    store = _store(spark)
-    wh.create_warehouse(store, inputs, CALENDAR)
-    calls = []
+def test_restart_after_a_stop_equals_one_run_with_the_same_ids(spark, loaded, monkeypatch):
+    reference, inputs = loaded
+    store = _warehouse(spark, inputs)
+    append, written = Warehouse.append, []
 
-    def stop(table):
-        calls.append(table)
-        if len(calls) == 16:
+    def stop(self, table, rows):
+        written.append(table)
+        if len(written) > 15:
             raise KeyboardInterrupt
+        append(self, table, rows)
 
-    with pytest.raises(KeyboardInterrupt):
-        wh.load_days(store, inputs, DAYS[0], DAYS[1], 3, chunk_days=2, on_progress=stop)
-    assert store.manifest().last_run_date == DAYS[0] + dt.timedelta(days=1)
-    resumed = wh.load_days(store, inputs, DAYS[0], DAYS[1], 3, chunk_days=2)
-    assert min(r.run_date for r in resumed.collect()) == DAYS[0] + dt.timedelta(days=2)
-    reference_store, _, _ = single_chunk
-    assert _facts_rows(wh.stored_facts(store)) == _facts_rows(wh.stored_facts(reference_store))
-    assert _ids(store) == _ids(reference_store)
+    with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):
+        patched.setattr(Warehouse, "append", stop)
+        wh.load_days(store, inputs, *DAYS, chunk_days=2)
+    assert store.last_loaded_day() == DAYS[0] + dt.timedelta(days=1)
+    wh.load_days(store, inputs, *DAYS, chunk_days=2)
+    assert _facts_rows(wh.stored_facts(store)) == _facts_rows(wh.stored_facts(reference))
+    runs = [(r.run_date, r.status) for r in wh.run_audit(store).collect()]
+    assert len([r for r in runs if r[1] == "SUCCESS"]) == 6 and len([r for r in runs if r[1] == "FAILED"]) == 2
+    for table, rows in _ids(store).items():
+        ids = [r[0] for r in rows]
+        assert len(set(ids)) == len(ids), table
+        assert [r[1:] for r in rows] == [r[1:] for r in _ids(reference)[table]], table
 
 
-def test_rerunning_the_last_day_changes_nothing(spark, sample_dir):
-    store, inputs, _ = _loaded(spark, sample_dir)
-    before = _facts_rows(wh.stored_facts(store))
-    rows = wh.daily_load(store, inputs, DAYS[1], 3).collect()
-    assert {r.status for r in rows} == {"SUCCESS"}
-    assert all(r.inserted_rows == 0 and r.updated_rows == 0 for r in rows)
-    assert _facts_rows(wh.stored_facts(store)) == before
+def test_rerunning_a_day_changes_nothing(spark, loaded):
+    store, inputs = loaded
+    before, ids = _facts_rows(wh.stored_facts(store)), _ids(store)
+    rows = wh.daily_load(store, inputs, DAYS[1]).collect()
+    assert len(rows) == 6 and {(r.status, r.inserted_rows, r.updated_rows) for r in rows} == {("SUCCESS", 0, 0)}
+    assert _facts_rows(wh.stored_facts(store)) == before and _ids(store) == ids
 
 
-def test_failed_day_stops_the_range_and_publishes_nothing(spark, sample_dir, tmp_path):
+def test_failed_day_stops_the_range_and_adds_nothing(spark, sample_dir):
     inputs = Inputs.read(spark, sample_dir)
     bad_day = DAYS[0] + dt.timedelta(days=3)
     # A made-up broken row for the test: an order without customer code.
-    broken = inputs.stg_orders.where(F.col("run_date") == F.lit(bad_day)).limit(1).withColumn(
-        "customer_code", F.lit(None).cast("string")
-    )
+    broken = inputs.stg_orders.where(F.col("run_date") == F.lit(bad_day)).limit(1).withColumn("customer_code", F.lit(None).cast("string"))
     dirty = inputs.with_staging(stg_orders=inputs.stg_orders.unionByName(broken))
-    store = _store(spark)
-    wh.create_warehouse(store, dirty, CALENDAR)
-    result = {r.run_date: r.status for r in wh.load_days(store, dirty, DAYS[0], DAYS[1], 3).collect()}
-    assert result[bad_day] == "FAILED" and max(result) == bad_day
-    assert sum(s == "SUCCESS" for s in result.values()) == 3
-    clean_prefix = dirty.with_staging(
-        **{n: df.where(F.col("run_date") < F.lit(bad_day)) for n, df in dirty.staging().items()}
-    )
-    assert _facts_rows(wh.stored_facts(store)) == _facts_rows(load_facts(clean_prefix, 3))
+    store = _warehouse(spark, dirty)
+    wh.load_days(store, dirty, *DAYS)
     audit = {r.run_date: r for r in wh.run_audit(store).collect()}
-    assert audit[bad_day].status == "FAILED" and "not_null_customer_code" in audit[bad_day].error_message
-
+    assert [audit[d].status for d in sorted(audit)] == ["SUCCESS"] * 3 + ["FAILED"] and max(audit) == bad_day
+    assert "not_null_customer_code" in audit[bad_day].error_message
+    clean = dirty.with_staging(**{n: df.where(F.col("run_date") < F.lit(bad_day)) for n, df in dirty.staging().items()})
+    assert _facts_rows(wh.stored_facts(store)) == _facts_rows(load_facts(clean, 3))
 
-def test_a_daily_load_rewrites_only_touched_buckets(spark, sample_dir):
-    store, inputs, _ = _loaded(spark, sample_dir)
-    before = store.manifest()
-    wh.daily_load(store, inputs, DAYS[1], 3).collect()
-    after = store.manifest()
-    moved = {t: {b for t2, b, f in after.parts if t2 == t and f == after.folder} for t in ["fact_orders"]}
-    day_orders = inputs.stg_orders.where(F.col("run_date") == F.lit(DAYS[1]))
-    expected = {r.b for r in day_orders.select(
-        F.pmod(F.xxhash64("order_id"), F.lit(before.buckets)).cast("int").alias("b")).distinct().collect()}
-    assert moved["fact_orders"] == expected
-    assert len(expected) < before.buckets
-    untouched = {b: f for t, b, f in before.parts if t == "fact_orders" and b not in expected}
-    assert all(after.folders("fact_orders")[b] == f for b, f in untouched.items())
 
-
-def test_a_stop_between_publish_and_audit_loses_nothing(spark, sample_dir, monkeypatch):
+def test_refreshed_names_and_added_milestones_stay_as_they_are_when_repeated(spark, sample_dir):
     inputs = Inputs.read(spark, sample_dir)
-    store = _store(spark)
-    wh.create_warehouse(store, inputs, CALENDAR)
-
-    def stop(*_):
-        raise KeyboardInterrupt
-
-    with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):
-        patched.setattr(wh, "_log_tables", stop)
-        wh.load_days(store, inputs, DAYS[0], DAYS[0], 3)
-    assert [r.status for r in wh.run_audit(store).collect()] == ["STARTED"]
-    wh.load_days(store, inputs, DAYS[0], DAYS[0] + dt.timedelta(days=1), 3)
-    assert [r.status for r in wh.run_audit(store).orderBy("run_date").collect()] == ["SUCCESS", "SUCCESS"]
-    tables = wh.table_audit(store).groupBy("run_date").count().collect()
-    assert {r.run_date: r["count"] for r in tables} == {DAYS[0]: 6, DAYS[0] + dt.timedelta(days=1): 6}
-
-
-def test_bootstrap_loads_other_tables_without_orders(spark, sample_dir):
+    store = _warehouse(spark, inputs)
+    wh.load_days(store, inputs, DAYS[0], DAYS[0])
+    ids = _ids(store)
+    loaded_name = {r.carrier_code: r.carrier_name for r in store.current("dim_carrier").collect()}
+    wh.refresh_master_data(store, inputs)
+    names = {r.carrier_code: r.carrier_name for r in store.current("dim_carrier").collect()}
+    assert names == {r.carrier_code: r.carrier_name for r in inputs.carrier_master.collect()} != loaded_name
+    assert _ids(store) == ids
+    wh.append_milestones(store)
+    counts = [store.rows(t).count() for t in ("dim_carrier", "dim_customer", "fact_tracking_events")]
+    wh.refresh_master_data(store, inputs)
+    wh.append_milestones(store)
+    assert [store.rows(t).count() for t in ("dim_carrier", "dim_customer", "fact_tracking_events")] == counts
+    types = store.current("fact_tracking_events").groupBy("shipment_id").agg(F.count_distinct("event_type").alias("n"))
+    assert {r.n for r in types.collect()} == {5}
+
+
+def test_staging_an_empty_day_replaces_the_earlier_copy_and_reset_keeps_it(spark, sample_dir):
     inputs = Inputs.read(spark, sample_dir)
-    inputs = inputs.with_staging(stg_orders=inputs.stg_orders.limit(0))
-    store = _store(spark)
-    wh.create_warehouse(store, inputs, CALENDAR)
-    wh.bootstrap(store, inputs, DAYS[1] + dt.timedelta(days=1))
-    assert store.read("fact_shipments").count() == inputs.stg_shipments.select("shipment_id").distinct().count() > 0
-
-
-def test_staging_an_empty_day_replaces_the_earlier_copy(spark, sample_dir):
-    store, orders = _store(spark), Inputs.read(spark, sample_dir).stg_orders
+    store, orders = _warehouse(spark, inputs), inputs.stg_orders
     for day in DAYS:
         store.stage("stg_orders", orders, day)
     store.stage("stg_orders", orders.limit(0), DAYS[0])
-    assert canonical(store.read_staging("stg_orders").collect()) == canonical(orders.where(F.col("run_date") == F.lit(DAYS[1])).collect())
+    wh.load_days(store, inputs, DAYS[0], DAYS[0])
+    store.create(reset=True)
+    assert store.current("fact_shipments").isEmpty() and store.current("dim_carrier").isEmpty() and store.last_loaded_day() is None
+    assert wh.run_audit(store).count() == 1
+    assert canonical(store.staged("stg_orders").collect()) == canonical(orders.where(F.col("run_date") == F.lit(DAYS[1])).collect())
