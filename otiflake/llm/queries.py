@@ -11,12 +11,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from otiflake.llm.centroid_clustering import cluster_vectors
+from otiflake.llm.filter_audit import audit_filters
 from otiflake.llm.language_id import identify_language, learn_dictionaries
 from otiflake.llm.line_dedup import remove_boilerplate
 from otiflake.llm.near_duplicates import near_duplicates
 from otiflake.llm.private_data import KINDS, private_spans
 from otiflake.llm.quality_rules import quality_rules
 from otiflake.llm.shared import table
+from otiflake.llm.sharding import shard_documents
 from otiflake.llm.shared_passages import shared_passages
 from otiflake.llm.source_mixing import mix_sources
 from otiflake.llm.tokens import decode_tokens, encode_documents
@@ -92,3 +95,20 @@ def document_private_data(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Passages of 50 words or more that a document shares with another one."""
     return shared_passages(table(spark, tables_dir, "documents"), min_words=50)
+
+
+def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shard and slot of every document; ids alone decide, so a further shard takes rows only into itself."""
+    placed = shard_documents(table(spark, tables_dir, "documents").select("doc_id", "text"), 16)
+    crc = F.crc32(F.coalesce("text", F.lit("")).cast("binary"))
+    return placed.select("doc_id", "size", crc.alias("text_crc32"), F.lit("key").alias("law"), "shard", "slot", "grown_shard")
+
+
+def embedding_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cluster, distance and inertia of every embedding after ten rounds with eight centroids."""
+    return cluster_vectors(table(spark, tables_dir, "embeddings"), clusters=8, rounds=10)
+
+
+def filter_effects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five text filters remove from each language, in every order they can run in."""
+    return audit_filters(table(spark, tables_dir, "documents"), table(spark, tables_dir, "labels"))

@@ -18,13 +18,18 @@ def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
+def work_folder(spark: SparkSession, purpose: str) -> str:
+    """The name of a new folder under the shared checkpoint folder."""
+    return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
 def pin(df: DataFrame, purpose: str) -> DataFrame:
     """Write a table to the shared checkpoint folder and read it back.
 
     Later steps then start from stored rows: a lost executor costs a re-read,
     not a recomputation, and adaptive execution can split skewed joins on it.
     """
-    path = f"{checkpoint_root(df.sparkSession)}/{purpose}-{uuid.uuid4().hex[:12]}"
+    path = work_folder(df.sparkSession, purpose)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
