@@ -99,9 +99,9 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Shard and slot of every document; ids alone decide, so a further shard takes rows only into itself."""
-    placed = shard_documents(table(spark, tables_dir, "documents").select("doc_id", "text"), 16)
     crc = F.crc32(F.coalesce("text", F.lit("")).cast("binary"))
-    return placed.select("doc_id", "size", crc.alias("text_crc32"), F.lit("key").alias("law"), "shard", "slot", "grown_shard")
+    placed = shard_documents(table(spark, tables_dir, "documents").select("doc_id", "text", crc.alias("text_crc32")), 16)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard")
 
 
 def embedding_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -19,7 +19,8 @@ from otiflake.llm.line_dedup import remove_boilerplate
 from otiflake.llm.near_duplicates import near_duplicates, shingle_set
 from otiflake.llm.private_data import pattern_spans, private_spans, sanitise
 from otiflake.llm.quality_rules import quality_rules
-from otiflake.llm.shared_passages import shared_passages
+from otiflake.llm.shared import word_hashes
+from otiflake.llm.shared_passages import passages, shared_passages
 from otiflake.llm.source_mixing import cycle_order, mix_sources, whole_shares
 from otiflake.llm.tokens import decode_tokens, encode_documents
 from otiflake.llm.url_filter import filter_urls
@@ -171,6 +172,45 @@ def test_passage_whose_parts_are_in_shorter_documents(spark):
     assert {(r.doc_id, r.start_word, r.end_word, r.match_id) for r in found} == {(3, 100, 160, 4), (4, 0, 60, 3)}
 
 
+def edited(words, draw, share):
+    return [f"x{draw.randrange(10**9)}" if draw.random() < share else w for w in words]
+
+
+def test_edited_passages_are_found_beside_longer_ones(spark):
+    """Two texts share 300 words far apart, and a passage with edits; every pair's own passages are the measure."""
+    draw, texts = random.Random(8), {}
+    for pair in range(40):
+        longer, passage = prose(1000 + pair, 300, 10**6), prose(2000 + pair, 80, 10**6)
+        texts[2 * pair] = longer + prose(3000 + pair, 200, 10**6) + passage + prose(4000 + pair, 40, 10**6) + passage
+        texts[2 * pair + 1] = longer + prose(5000 + pair, 20, 10**6) + edited(passage, draw, 0.05)
+    found = shared_passages(spark.createDataFrame([(i, " ".join(t)) for i, t in texts.items()], "doc_id long, text string")).collect()
+    covered = {(r.doc_id, at) for r in found for at in range(r.start_word, r.end_word)}
+    # Both copies of the passage in the first text, and the edited one, in their middle.
+    wanted = [(2 * p, at) for p in range(40) for at in (540, 660)] + [(2 * p + 1, 360) for p in range(40)] + [(i, 150) for i in texts]
+    assert sum(place in covered for place in wanted) >= 0.95 * len(wanted)
+    gaps = [(2 * p, 400) for p in range(40)] + [(2 * p + 1, 310) for p in range(40)]
+    assert not covered & set(gaps)
+
+
+def test_texts_that_meet_only_by_edited_passages(spark):
+    """Of the pairs whose passage a direct comparison accepts, nearly all are found."""
+    draw, texts, accepted = random.Random(9), {}, set()
+    number = lambda words: word_hashes([w.encode() for w in words])
+    for pair in range(300):
+        passage = prose(pair, 70, 10**6)
+        a, b = prose(6000 + pair, 30, 10**6) + passage, edited(passage, draw, 0.1) + prose(7000 + pair, 60, 10**6)
+        texts |= {2 * pair: a, 2 * pair + 1: b}
+        accepted |= {2 * pair} if passages(number(a), number(b), 50) else set()
+    found = shared_passages(spark.createDataFrame([(i, " ".join(t)) for i, t in texts.items()], "doc_id long, text string")).collect()
+    assert len(accepted) > 100 and len(accepted & {r.doc_id for r in found}) >= 0.98 * len(accepted)
+    assert {r.doc_id // 2 * 2 for r in found} <= accepted
+
+
+def test_repeated_words_are_passages_too():
+    one = np.ones(300, np.uint64)
+    assert passages(one, one[:200], 50) == [(0, 200, 0, 200)]
+
+
 def test_nearest_vectors_match_brute_force(spark):
     random_vectors = np.random.default_rng(1).normal(size=(900, 8))
     random_vectors[300:600] = random_vectors[7]
