@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from otiflake.llm import queries
+from otiflake.llm import queries, source_mixing
 from otiflake.llm.components import connected_components
 from otiflake.llm.language_id import identify_language, learn_dictionaries
 from otiflake.llm.line_dedup import remove_boilerplate
@@ -21,7 +21,7 @@ from otiflake.llm.private_data import pattern_spans, private_spans, sanitise
 from otiflake.llm.quality_rules import quality_rules
 from otiflake.llm.shared import word_hashes
 from otiflake.llm.shared_passages import passages, shared_passages
-from otiflake.llm.source_mixing import cycle_order, mix_sources, whole_shares
+from otiflake.llm.source_mixing import mix_sources, schedule
 from otiflake.llm.tokens import decode_tokens, encode_documents
 from otiflake.llm.url_filter import filter_urls
 from otiflake.llm.vector_search import nearest_vectors
@@ -225,19 +225,29 @@ def test_nearest_vectors_match_brute_force(spark):
     assert {r.query_id for r in got} == set(range(0, 900, 100))
 
 
-def test_mixing_stays_within_one_block_of_the_weights(spark):
-    shares = whole_shares({"a": 5, "b": 3.3, "c": 1, "d": 0.001}, 200)
-    done = Counter()
-    for slot, (source, _) in enumerate(cycle_order(shares), 1):
+@pytest.mark.parametrize("weights", [[0.9, 0.1], [0.0001, 0.9999], [5, 3.3, 1, 0.001], [2**0.5, 3**0.5, 1 / 3, 0.1, 0.1]])
+def test_mixing_stays_within_one_block_of_the_weights(weights):
+    slots, total, done = 100_000, sum(weights), Counter()
+    order = schedule(weights, [slots] * len(weights))[:slots]
+    for at, (source, block, slot) in enumerate(order):
+        assert slot == at and block == done[source]
         done[source] += 1
-        assert all(abs(done[s] - slot * n / 200) < 1 for s, n in shares.items())
-    assert done == shares
+        if at % 97 == 0:
+            assert all(abs(done[s] - (at + 1) * w / total) < 1 for s, w in enumerate(weights))
+
+
+def test_mixing_keeps_every_row_and_follows_the_weights(spark, monkeypatch):
     rows = [(i, None, "en", "a" if i % 3 else None) for i in range(3000)] + [(7, None, "en", "a")]
-    mixed = mix_sources(spark.createDataFrame(rows, DOCS).withColumn("slot", F.lit("clash")), {"a": 1, "": 1}, block_docs=10)
-    placed = [(r.slot, r.place, r.source) for r in mixed.collect()]
+    docs = spark.createDataFrame(rows, DOCS).withColumn("slot", F.lit("clash"))
+    placed = [(r.slot, r.place, r.source) for r in mix_sources(docs, {"a": 0.7, "": 0.3}).collect()]
     assert len(placed) == 3001 == len(set(placed))
-    first = Counter(source for slot, _, source in placed if slot < 100)
-    assert first == {"a": 500, None: 500}
+    assert Counter(source for slot, _, source in placed if slot < 1000) == {"a": 700, None: 300}
+    # Many sources smaller than a block take turns as one group.
+    monkeypatch.setattr(source_mixing, "BLOCKS", 100)
+    rows = [(i, None, "en", f"s{i}" if i % 2 else "a") for i in range(2000)]
+    placed = [(r.slot, r.place, r.source) for r in mix_sources(spark.createDataFrame(rows, DOCS), {"a": 500, "s1": 1}).collect()]
+    assert len(set(placed)) == 2000 and max(place for _, place, _ in placed) == 19
+    assert abs(sum(source == "a" for slot, _, source in placed if slot < 60) - 400) <= 20
 
 
 def test_corpus_keeps_the_mixed_order_in_many_files(spark, tmp_path):
