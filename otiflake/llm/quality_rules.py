@@ -15,6 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from otiflake.functions import broadcast_if_small
 from otiflake.llm.shared import pin
 
 BLANKS = r"[\x20\x09-\x0D]+"
@@ -31,6 +32,8 @@ GROUP = ["fit_group"]
 # Smallest standard deviation that a fit may claim of each statistic: word
 # length, share of symbols, of repeated lines and of repeated words.
 FLOORS = [0.03, 0.03, 0.05, 0.05]
+# Groups up to which their fits, some 200 bytes each, are sent to every task.
+SENT_GROUPS = 50_000
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -105,9 +108,21 @@ def _fit(vectors: DataFrame) -> DataFrame:
     return fit.drop(*[f"c{i}{j}" for i in p for j in range(i + 1)])
 
 
+def _with_groups(rows: DataFrame, groups: DataFrame, key: list[str], how: str = "inner") -> DataFrame:
+    """Rows with what a stored table says of their group.
+
+    The rows of a large group must not gather in one task.  They stay where they are
+    while the table is small; beyond that, the joined rows are stored, so that what
+    is computed of a group next starts in all the tasks that hold its rows.
+    """
+    n = groups.count()
+    joined = rows.join(broadcast_if_small(groups, n, SENT_GROUPS), key, how)
+    return joined if n <= SENT_GROUPS else pin(joined, "quality-rows")
+
+
 def _with_distance(vectors: DataFrame, fit: DataFrame) -> DataFrame:
     """Add each row's squared Mahalanobis ``distance`` from the centre of its group."""
-    out = vectors.join(fit, GROUP, "left")
+    out = _with_groups(vectors, fit, GROUP, "left")
     for i in range(len(FLOORS)):
         rest = F.col(f"x{i}") - F.col(f"m{i}")
         for k in range(i):
@@ -142,19 +157,19 @@ def fit_groups(counted: DataFrame, groups: DataFrame) -> DataFrame:
     of a normal distribution.
     """
     x = [f"x{i}" for i in range(len(FLOORS))]
-    entered = counted.where("not base_failed").join(groups.select("lang_group", "source_group", "enters"), ["lang_group", "source_group"])
+    entered = _with_groups(counted.where("not base_failed"), groups.select("lang_group", "source_group", "enters"), ["lang_group", "source_group"])
     vectors = pin(entered.select(F.explode("enters").alias(GROUP[0]), *[c.alias(n) for n, c in zip(x, _vector())]), "quality-vectors")
     middle = vectors.groupBy(*GROUP).agg(*[F.percentile_approx(c, F.array(F.lit(0.1), F.lit(0.9))).alias(f"q{c}") for c in x])
     middle = pin(middle, "quality-middles")
     inside = F.lit(True)
     for c in x:
         inside = inside & F.col(c).between(F.col(f"q{c}")[0], F.col(f"q{c}")[1])
-    fit = pin(_fit(vectors.join(middle, GROUP).where(inside).select(*GROUP, *x)), "quality-fit")
+    fit = pin(_fit(_with_groups(vectors, middle, GROUP).where(inside).select(*GROUP, *x)), "quality-fit")
     for _ in range(REFITS):
         apart = _with_distance(vectors, fit)
         # Stored, so that its size is known and the documents of a large group need not meet in one task.
         near = pin(apart.groupBy(*GROUP).agg(F.percentile_approx("distance", F.lit(SUBSET), F.lit(1000)).alias("cut")), "quality-cuts")
-        fit = pin(_fit(apart.join(near, GROUP).where("distance <= cut").select(*GROUP, *x)), "quality-fit")
+        fit = pin(_fit(_with_groups(apart, near, GROUP).where("distance <= cut").select(*GROUP, *x)), "quality-fit")
     middle_distance = _with_distance(vectors, fit).groupBy(*GROUP).agg(F.percentile_approx("distance", F.lit(0.5), F.lit(1000)).alias("half"))
     return pin(fit.join(middle_distance, GROUP).withColumn("scale", F.lit(CHI2_MEDIAN) / F.greatest("half", F.lit(CHI2_MEDIAN))).drop("half"), "quality-fit")
 
@@ -183,7 +198,8 @@ def quality_rules(docs: DataFrame, carry: list[str] | None = None) -> DataFrame:
     groups = judging_groups(counted)
     fit = fit_groups(counted, groups)
     x = [c.alias(f"x{i}") for i, c in enumerate(_vector())]
-    judged = _with_distance(counted.select("*", *x).join(groups.drop("enters"), ["lang_group", "source_group"]), fit.drop("scale")).join(fit.select(*GROUP, "scale"), GROUP, "left")
+    grouped = _with_groups(counted.select("*", *x), groups.drop("enters"), ["lang_group", "source_group"])
+    judged = _with_groups(_with_distance(grouped, fit.drop("scale")), fit.select(*GROUP, "scale"), GROUP, "left")
     distance = F.col("distance") * F.col("scale")
     kept = ~F.col("base_failed") & F.coalesce(distance <= CHI2_LIMIT, F.lit(True))
     return judged.select(*[F.col(f"in_{c}").alias(c) for c in carried], *COUNTS, "base_failed", distance.alias("distance"), kept.alias("kept"))

@@ -99,6 +99,16 @@ def test_terms_that_reveal_an_entity_are_private(spark):
     assert clean[0] == "write to [email] about number 0 says " and clean[7] == rows[7][1] and clean[300] is None
 
 
+def test_terms_that_reveal_entities_of_one_text_each(spark):
+    # Invented people, each in one text; the firm's nickname gives their mail domain away, also without an address.
+    rows = [(i, f"ask person{i}@acme.example about number {i} at Wobblecorp, she says") for i in range(6)]
+    rows += [(i, f"nobody asks about number {i} at home, she says") for i in range(10, 200)] + [(300, "Wobblecorp, she says"), (301, "person7@other.example says unique{i}")]
+    spans = {r.doc_id: [(s.kind, s.start, s.end) for s in r.spans] for r in private_spans(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    at = rows[0][1].index("Wobble")
+    assert spans[0] == [("email", 4, 24), ("term", 0, 3), ("term", at, at + 11)] and spans[300] == [("term", 0, 11)]
+    assert spans[50] == [] and [s[0] for s in spans[301]] == ["email"]
+
+
 def test_tokens_equal_the_library_and_decode(spark):
     file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     library = Tokenizer.from_file(file)
