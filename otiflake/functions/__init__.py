@@ -124,3 +124,13 @@ def broadcast_if_small(df: DataFrame, rows: int, limit: int = BROADCAST_ROW_LIMI
     shuffled join instead.
     """
     return F.broadcast(df) if rows <= limit else df
+
+
+def lookup(dimension: DataFrame, *columns: str) -> DataFrame:
+    """Columns of a dimension, counted first and sent to every task while they are few.
+
+    Facts joined with it by a code then stay where they are; a shuffle would put
+    all rows of a frequent code in one task.
+    """
+    wanted = dimension.select(*columns)
+    return broadcast_if_small(wanted, wanted.count())

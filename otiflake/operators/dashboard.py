@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from otiflake.functions import OTIF_TARGET, avg2, band, lane_label, rate
+from otiflake.functions import OTIF_TARGET, avg2, band, lane_label, lookup, rate
 from otiflake.operators.loads import LANE_KEY, LINE_KEY
 
 
@@ -80,7 +80,7 @@ def carrier_ranking(
 ) -> DataFrame:
     """Carriers by OTIF rate (each line once per carrier) with rank (ties share) and band."""
     ship = shipments.select("shipment_id", "carrier_code").join(
-        carriers.select("carrier_code", "carrier_name"), "carrier_code", "inner"
+        lookup(carriers, "carrier_code", "carrier_name"), "carrier_code", "inner"
     )
     per_line = _lines_per_group(status, shipment_lines, ship, ["carrier_name"])
     g = per_line.groupBy("carrier_name").agg(

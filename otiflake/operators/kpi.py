@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from otiflake.functions import CALENDAR_END, CALENDAR_START, flag, in_calendar, lane_label, rate
+from otiflake.functions import CALENDAR_END, CALENDAR_START, flag, in_calendar, lane_label, lookup, rate
 from otiflake.operators.loads import LINE_KEY
 
 DELIVERED = "DELIVERED"
@@ -143,7 +143,7 @@ def carrier_performance(
     ``distinct_lines`` to count each line once per carrier.
     """
     ship = shipments.select("shipment_id", "carrier_code").join(
-        carriers.select("carrier_code", "carrier_name"), "carrier_code", "inner"
+        lookup(carriers, "carrier_code", "carrier_name"), "carrier_code", "inner"
     )
     rows = shipped_line_rows(status, shipment_lines, ship)
     return _performance(rows, ["carrier_name"], distinct_lines)
@@ -163,25 +163,27 @@ def warehouse_performance(
 ) -> DataFrame:
     """Per warehouse name: the carrier measures."""
     ship = shipments.select("shipment_id", "warehouse_code").join(
-        warehouses.select("warehouse_code", "warehouse_name"), "warehouse_code", "inner"
+        lookup(warehouses, "warehouse_code", "warehouse_name"), "warehouse_code", "inner"
     )
     rows = shipped_line_rows(status, shipment_lines, ship)
     return _performance(rows, ["warehouse_name"], distinct_lines)
 
 
-def performance_leaderboard(carrier_perf: DataFrame, warehouse_perf: DataFrame) -> DataFrame:
-    """Carriers and warehouses, each ranked by descending OTIF rate then name.
+def performance_leaderboard(
+    status: DataFrame, shipment_lines: DataFrame, shipments: DataFrame, carriers: DataFrame, warehouses: DataFrame
+) -> DataFrame:
+    """Carriers and warehouses with their performance, each ranked by descending OTIF rate then name.
 
-    The window runs over the aggregated results (one row per carrier or
-    warehouse), never over a fact.
+    The shipped lines are built once and count under their carrier and their
+    warehouse.  The ranking runs over one row per carrier or warehouse.
     """
-    c = carrier_perf.select(
-        F.lit("carrier").alias("entity_type"), F.col("carrier_name").alias("entity_name"),
-        "order_lines", "otif_lines", "otif_rate",
-    )
-    w = warehouse_perf.select(
-        F.lit("warehouse").alias("entity_type"), F.col("warehouse_name").alias("entity_name"),
-        "order_lines", "otif_lines", "otif_rate",
+    ship = (
+        shipments.select("shipment_id", "carrier_code", "warehouse_code")
+        .join(lookup(carriers, "carrier_code", "carrier_name"), "carrier_code", "left")
+        .join(lookup(warehouses, "warehouse_code", "warehouse_name"), "warehouse_code", "left")
     )
+    entity = lambda kind: F.struct(F.lit(kind).alias("entity_type"), F.col(f"{kind}_name").alias("entity_name"))
+    rows = shipped_line_rows(status, shipment_lines, ship).select(*LINE_KEY, "is_otif", F.inline(F.array(entity("carrier"), entity("warehouse"))))
+    performance = _performance(rows.where("entity_name is not null"), ["entity_type", "entity_name"], distinct_lines=False)
     order = Window.partitionBy("entity_type").orderBy(F.col("otif_rate").desc(), F.col("entity_name").asc())
-    return c.unionByName(w).withColumn("position", F.row_number().over(order))
+    return performance.withColumn("position", F.row_number().over(order))

@@ -20,6 +20,7 @@ from otiflake.functions import (
     calendar_attributes,
     in_calendar,
     lane_label,
+    lookup,
     rate,
     whole_hours_between,
 )
@@ -117,22 +118,15 @@ def order_delivery_detail(facts: Facts, rows: DataFrame | None = None) -> DataFr
     lanes = facts.lanes.select(
         *LANE_KEY, "origin_region", "dest_region", "distance_km"
     )
+    places = [F.col(c).alias(f"warehouse_{c}") for c in ("country", "region", "city")]
+    warehouses = facts.warehouses.select("warehouse_code", "warehouse_name", *places)
     detail = (
         rows.join(orders, "order_id", "left")
         .join(facts.customers, "customer_code", "left")
         .join(facts.products.select("sku", "product_name", "product_category"), "sku", "left")
         .join(facts.service_levels, "service_level_code", "left")
-        .join(facts.carriers, "carrier_code", "left")
-        .join(
-            facts.warehouses.select(
-                "warehouse_code", "warehouse_name",
-                F.col("country").alias("warehouse_country"),
-                F.col("region").alias("warehouse_region"),
-                F.col("city").alias("warehouse_city"),
-            ),
-            "warehouse_code",
-            "left",
-        )
+        .join(lookup(facts.carriers, "carrier_code", "carrier_name", "carrier_type"), "carrier_code", "left")
+        .join(lookup(warehouses, *warehouses.columns), "warehouse_code", "left")
         .join(lanes, LANE_KEY, "left")
     )
     return detail.select(
@@ -338,8 +332,8 @@ def tracking_journey(facts: Facts, start: str = CALENDAR_START, end: str = CALEN
             "shipment_id", "shipment_created_at", "actual_ship_at", "carrier_code", "warehouse_code",
             lane_label("origin_city", "dest_city").alias("lane_name"),
         )
-        .join(facts.carriers.select("carrier_code", "carrier_name"), "carrier_code", "left")
-        .join(facts.warehouses.select("warehouse_code", "warehouse_name"), "warehouse_code", "left")
+        .join(lookup(facts.carriers, "carrier_code", "carrier_name"), "carrier_code", "left")
+        .join(lookup(facts.warehouses, "warehouse_code", "warehouse_name"), "warehouse_code", "left")
     )
     j = ev.join(ship, "shipment_id", "inner")
     return j.select(

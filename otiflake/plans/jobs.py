@@ -206,10 +206,7 @@ def warehouse_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
 def performance_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Carriers and warehouses ranked by OTIF rate."""
     _, f = _facts(spark, tables_dir)
-    status = marts.line_status(f)
-    c = kpi.carrier_performance(status, f.shipment_lines, f.shipments, f.carriers)
-    w = kpi.warehouse_performance(status, f.shipment_lines, f.shipments, f.warehouses)
-    return kpi.performance_leaderboard(c, w)
+    return kpi.performance_leaderboard(marts.line_status(f), f.shipment_lines, f.shipments, f.carriers, f.warehouses)
 
 
 # --- delivery detail and marts -----------------------------------------------
