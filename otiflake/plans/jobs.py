@@ -27,18 +27,6 @@ def _facts(spark: SparkSession, tables_dir: str) -> tuple[Inputs, Facts]:
 # --- loads ------------------------------------------------------------------
 
 
-def load_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Customer dimension after every drop: master codes plus staged codes named by code."""
-    i = Inputs.read(spark, tables_dir)
-    return loads.load_customers(i.customer_master, i.stg_orders)
-
-
-def load_products(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Product dimension after every drop."""
-    i = Inputs.read(spark, tables_dir)
-    return loads.load_products(i.product_master, i.stg_order_lines)
-
-
 def load_warehouses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Warehouse dimension after every drop."""
     i = Inputs.read(spark, tables_dir)
@@ -58,18 +46,6 @@ def load_lanes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return loads.load_lanes(network, i.stg_shipments)
 
 
-def load_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Orders fact after every drop (latest loadable drop wins)."""
-    _, f = _facts(spark, tables_dir)
-    return f.orders
-
-
-def load_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Order-lines fact after every drop."""
-    _, f = _facts(spark, tables_dir)
-    return f.order_lines
-
-
 def load_promises(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Promises fact: the last loaded promise per line."""
     _, f = _facts(spark, tables_dir)
@@ -88,12 +64,6 @@ def load_shipment_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return f.shipment_lines
 
 
-def load_tracking_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Tracking-events fact: insert-only, in-window events of every drop."""
-    _, f = _facts(spark, tables_dir)
-    return f.events
-
-
 def rejected_event_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per drop: events rejected as too old, future-dated or already stored, and loaded."""
     i = Inputs.read(spark, tables_dir)
@@ -129,16 +99,6 @@ def build_lane_network(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dims.build_lane_network(i.warehouse_master, i.destination_cities)
 
 
-def seed_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Customer dimension seeded from the master."""
-    return dims.seed_customers(Inputs.read(spark, tables_dir).customer_master)
-
-
-def seed_products(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Product dimension seeded from the master."""
-    return dims.seed_products(Inputs.read(spark, tables_dir).product_master)
-
-
 def seed_master_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Service levels, carriers and warehouses seeded from their masters."""
     i = Inputs.read(spark, tables_dir)

@@ -9,6 +9,7 @@ first bad one, and goes on after the last loaded day when it is called again.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Collection
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
@@ -36,6 +37,11 @@ CODE_DIMENSIONS = {
 }
 
 
+SURROGATE_IDS = [*[id_col for _, _, _, id_col, _ in CODE_DIMENSIONS.values()], "service_level_id", "lane_id", "order_line_id"]
+# Facts that carry the day their row was created, and the time it is taken from.
+CREATED = {"fact_orders": "order_created_at", "fact_order_lines": "order_line_created_at", "fact_shipments": "shipment_created_at"}
+
+
 def together(tasks: dict) -> dict:
     """Run independent steps side by side, each of them a few Spark jobs."""
     with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
@@ -51,8 +57,8 @@ def numbered(rows: DataFrame, wh: Warehouse, table: str, id_col: str) -> DataFra
     return rows.drop(id_col).join(ids, key)
 
 
-def seed(wh: Warehouse, inputs: Inputs, calendar: tuple[str, str]) -> None:
-    """Fill the dimensions from master data and the calendar; the facts stay empty."""
+def seed(wh: Warehouse, inputs: Inputs, calendar: tuple[str, str], tables: Collection[str] = tuple(STAR)) -> None:
+    """Fill the dimensions among ``tables`` from master data and the calendar; the facts stay empty."""
     frames = {table: (getattr(inputs, master), id_col) for table, (_, _, _, id_col, master) in CODE_DIMENSIONS.items()}
     frames["dim_service_level"] = inputs.service_level_master, "service_level_id"
     frames["dim_lane"] = dims.build_lane_network(inputs.warehouse_master, inputs.destination_cities), "lane_id"
@@ -62,7 +68,8 @@ def seed(wh: Warehouse, inputs: Inputs, calendar: tuple[str, str]) -> None:
         loaded.select(*STAR[table].names, "inserted", "run_date").write.mode("overwrite").parquet(wh.path(table, f"run_id={SEED_RUN}"))
 
     tasks = {t: lambda t=t, df=df, i=i: write(t, assign_keys(df, STAR_KEYS[t], i)) for t, (df, i) in frames.items()}
-    together({**tasks, "dim_date": lambda: write("dim_date", dims.build_dim_date(wh.spark, *calendar))})
+    tasks["dim_date"] = lambda: write("dim_date", dims.build_dim_date(wh.spark, *calendar))
+    together({t: task for t, task in tasks.items() if t in tables})
 
 
 def first_known(stored: DataFrame, staged: DataFrame, key: list[str]) -> DataFrame:
@@ -89,19 +96,20 @@ def _new_events(wh: Warehouse, staged: DataFrame, reprocess_days: int) -> DataFr
     return new.select("*", F.to_date("event_time").alias("event_date"), F.lit(True).alias("inserted"))
 
 
-def apply_drops(wh: Warehouse, stg: Inputs, run_id: Column, reprocess_days: int = 3, preserve_names: bool = False) -> None:
-    """Write what the staged drops in ``stg`` change, in every star table.
+def apply_drops(
+    wh: Warehouse, stg: Inputs, run_id: Column, reprocess_days: int = 3, preserve_names: bool = False, tables: Collection[str] = tuple(STAR)
+) -> None:
+    """Write what the staged drops in ``stg`` change, in every star table or those named.
 
     ``run_id`` gives the run of a ``run_date``.  Rows apply as in the set-based
     loads: upserts keep the latest drop of a key, promises and shipment lines need
     their order line by then, events are only added.  Foreign keys are not checked.
     """
     lines_in = loads.loadable_lines(stg.stg_order_lines)
-    children = stg.stg_promises.select(*LINE_KEY).unionByName(stg.stg_shipment_lines.select(*LINE_KEY))
-    known_lines = first_known(wh.current("fact_order_lines", children), lines_in, LINE_KEY)
 
     def of_known_lines(child: DataFrame) -> DataFrame:
-        return child.join(known_lines, LINE_KEY).where("run_date >= known_from")
+        known = first_known(wh.current("fact_order_lines", child), lines_in, LINE_KEY)
+        return child.join(known, LINE_KEY).where("run_date >= known_from")
 
     def upserted(table: str, staged: DataFrame, order: tuple[str, ...] = ("run_date",), values: list[str] | None = None) -> DataFrame:
         key = STAR_KEYS[table]
@@ -119,7 +127,7 @@ def apply_drops(wh: Warehouse, stg: Inputs, run_id: Column, reprocess_days: int
         "fact_shipment_lines": lambda: upserted("fact_shipment_lines", of_known_lines(stg.stg_shipment_lines)),
         EVENTS: lambda: _new_events(wh, stg.stg_tracking_events, reprocess_days),
     }
-    together({t: lambda t=t, rows=rows: wh.append(t, rows().withColumn("run_id", run_id.cast("long"))) for t, rows in changed.items()})
+    together({t: lambda t=t, rows=rows: wh.append(t, rows().withColumn("run_id", run_id.cast("long"))) for t, rows in changed.items() if t in tables})
 
 
 def drops_between(inputs: Inputs, first: dt.date, last: dt.date) -> Inputs:
@@ -240,10 +248,10 @@ def load_days(wh: Warehouse, inputs: Inputs, start: dt.date, end: dt.date, repro
         start = stop + dt.timedelta(days=1)
 
 
-def load_history(wh: Warehouse, inputs: Inputs, until: dt.date, reprocess_days: int = 3) -> None:
-    """Load every drop up to ``until`` as one run, without validation."""
+def load_history(wh: Warehouse, inputs: Inputs, until: dt.date, reprocess_days: int = 3, tables: Collection[str] = tuple(STAR)) -> None:
+    """Load every drop up to ``until`` into ``tables`` as one run, without validation."""
     stg = drops_between(inputs, BEFORE_ALL, until)
-    _run(wh, [until], reprocess_days, lambda runs: apply_drops(wh, stg, F.lit(runs[until]), reprocess_days))
+    _run(wh, [until], reprocess_days, lambda runs: apply_drops(wh, stg, F.lit(runs[until]), reprocess_days, tables=tables))
 
 
 def daily_load(wh: Warehouse, inputs: Inputs, day: dt.date, reprocess_days: int = 3) -> DataFrame:
@@ -281,8 +289,8 @@ def table_audit(wh: Warehouse) -> DataFrame:
     )
 
 
-def refresh_master_data(wh: Warehouse, inputs: Inputs) -> None:
-    """Give the codes of four dimensions the names and attributes of current master data.
+def refresh_master_data(wh: Warehouse, inputs: Inputs, tables: Collection[str] = tuple(CODE_DIMENSIONS)) -> None:
+    """Give the codes of up to four dimensions the names and attributes of current master data.
 
     Codes keep their ids, codes that the masters lack keep their values, and new
     master codes are added.  Only rows that differ are written, so a second refresh
@@ -297,7 +305,7 @@ def refresh_master_data(wh: Warehouse, inputs: Inputs) -> None:
         return numbered(changes(curated, [code], values, wh.current(table)), wh, table, id_col)
 
     def work(runs: dict[dt.date, int]) -> None:
-        together({t: lambda t=t: wh.append(t, refreshed(t).withColumn("run_id", F.lit(runs[day]).cast("long"))) for t in CODE_DIMENSIONS})
+        together({t: lambda t=t: wh.append(t, refreshed(t).withColumn("run_id", F.lit(runs[day]).cast("long"))) for t in tables})
 
     _run(wh, [day], 0, work)
 
@@ -316,13 +324,17 @@ def append_milestones(wh: Warehouse) -> None:
     _run(wh, [day], 0, work)
 
 
+def stored(wh: Warehouse, table: str) -> DataFrame:
+    """A current table as the analyses take it: by its business key, without surrogate ids."""
+    rows = wh.current(table).drop(*SURROGATE_IDS)
+    return rows.withColumn("created_date", F.to_date(CREATED[table])) if table in CREATED else rows
+
+
 def stored_facts(wh: Warehouse) -> Facts:
     """The warehouse's current tables as the bundle that the analyses take."""
-    created = lambda table, at: wh.current(table).withColumn("created_date", F.to_date(at))
     return Facts(
-        orders=created("fact_orders", "order_created_at"), order_lines=created("fact_order_lines", "order_line_created_at"),
-        promises=wh.current("fact_promises"), shipments=created("fact_shipments", "shipment_created_at"),
-        shipment_lines=wh.current("fact_shipment_lines"), events=wh.current(EVENTS), customers=wh.current("dim_customer"),
-        products=wh.current("dim_product"), carriers=wh.current("dim_carrier"), warehouses=wh.current("dim_warehouse"),
-        lanes=wh.current("dim_lane"), service_levels=wh.current("dim_service_level"),
+        orders=stored(wh, "fact_orders"), order_lines=stored(wh, "fact_order_lines"), promises=stored(wh, "fact_promises"),
+        shipments=stored(wh, "fact_shipments"), shipment_lines=stored(wh, "fact_shipment_lines"), events=stored(wh, EVENTS),
+        customers=stored(wh, "dim_customer"), products=stored(wh, "dim_product"), carriers=stored(wh, "dim_carrier"),
+        warehouses=stored(wh, "dim_warehouse"), lanes=stored(wh, "dim_lane"), service_levels=stored(wh, "dim_service_level"),
     )

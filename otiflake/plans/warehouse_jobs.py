@@ -17,6 +17,7 @@ from otiflake.functions import CALENDAR_END, CALENDAR_START
 from otiflake.operators import generate, kpi, marts, quarantine, restatements, validate
 from otiflake.operators.history import order_history as history_of_orders
 from otiflake.operators.keys import assign_keys, upsert
+from otiflake.operators.loads import dropped_lookup_rows
 from otiflake.operators.otif_reports import otif_with_derived_deliveries
 from otiflake.plans import warehouse as loads
 from otiflake.session import work_dir
@@ -109,6 +110,64 @@ def validate_staging_batch(spark: SparkSession, tables_dir: str, run_date: str |
     return validate.validate_staging_batch(inputs, _day(inputs, run_date).isoformat(), REPROCESS_DAYS)
 
 
+def _master_written(spark: SparkSession, tables_dir: str, table: str, root: str | None) -> DataFrame:
+    wh = Warehouse(spark, root or work_dir(spark, table))
+    wh.create(tables=[table])
+    loads.refresh_master_data(wh, Inputs.read(spark, tables_dir), [table])
+    return loads.stored(wh, table)
+
+
+def seed_customers(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Write the customer master over a warehouse's customer dimension; codes it holds keep their ids."""
+    return _master_written(spark, tables_dir, "dim_customer", root)
+
+
+def seed_products(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Write the product master over a warehouse's product dimension; SKUs it holds keep their ids."""
+    return _master_written(spark, tables_dir, "dim_product", root)
+
+
+def _drops_written(spark: SparkSession, inputs: Inputs, table: str, root: str | None, needed: str | None = None) -> Warehouse:
+    """Apply every drop to one table, in the warehouse under ``root`` or a new one; ``needed`` is a dimension the load looks up."""
+    tables = [t for t in (table, needed) if t]
+    wh = Warehouse(spark, root or work_dir(spark, table))
+    wh.create(tables=tables)
+    empty = [t for t in tables if t in DIMENSIONS and wh.current(t).isEmpty()]
+    if empty:
+        loads.seed(wh, inputs, CALENDAR, empty)
+    loads.load_history(wh, inputs, staged_days(inputs)[1], REPROCESS_DAYS, [table])
+    return wh
+
+
+def load_customers(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Write every staged customer code to the customer dimension, named by the code; known codes keep their ids."""
+    return loads.stored(_drops_written(spark, Inputs.read(spark, tables_dir), "dim_customer", root), "dim_customer")
+
+
+def load_products(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Write every staged SKU to the product dimension, named by the SKU; known SKUs keep their ids."""
+    return loads.stored(_drops_written(spark, Inputs.read(spark, tables_dir), "dim_product", root), "dim_product")
+
+
+def load_orders(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Write the orders fact from every drop, and the rows each drop lost to a failed lookup to ``dropped_orders``."""
+    i = Inputs.read(spark, tables_dir)
+    wh = _drops_written(spark, i, "fact_orders", root, "dim_service_level")
+    dropped = dropped_lookup_rows(i.stg_orders, i.stg_order_lines, i.stg_promises, i.stg_shipment_lines, i.service_level_master)
+    _stored(spark, dropped.where("table_name = 'stg_orders'").select("run_date", "dropped_rows"), wh.path("dropped_orders"))
+    return loads.stored(wh, "fact_orders")
+
+
+def load_order_lines(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Write the order-lines fact from every drop; a line that changes keeps its id."""
+    return loads.stored(_drops_written(spark, Inputs.read(spark, tables_dir), "fact_order_lines", root), "fact_order_lines")
+
+
+def load_tracking_events(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Append the new events of every drop, as far as they lie in its look-back window, to the events fact."""
+    return loads.stored(_drops_written(spark, Inputs.read(spark, tables_dir), "fact_tracking_events", root), "fact_tracking_events")
+
+
 def daily_load(spark: SparkSession, tables_dir: str, run_date: str | None = None, root: str | None = None) -> DataFrame:
     """Load one day's drop into a warehouse; without a ``root``, into one that holds every earlier drop."""
     inputs = Inputs.read(spark, tables_dir)

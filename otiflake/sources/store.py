@@ -1,7 +1,8 @@
 """A warehouse folder of plain Parquet tables.
 
     staging/<table>/run_date=YYYY-MM-DD/   a day's drop, as it came
-    <star table>/run_id=N/                 the rows that load run N added or changed
+    <star table>/run_id=N/                 the rows that load run N added or changed,
+                                           events further by event_date=YYYY-MM-DD/
     etl_run_audit/, etl_table_audit/       what each run did
 
 A run writes its rows first and logs SUCCESS last.  Readers take the rows of
@@ -12,6 +13,7 @@ changes nothing.  Nothing stored is ever rewritten but a day's staged drop.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,12 +40,16 @@ class Warehouse:
     def _read(self, schema: T.StructType, *parts: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self.path(*parts))
 
-    def create(self, reset: bool = False) -> None:
-        """Create all missing tables, empty; with ``reset``, empty the star tables and keep the rest."""
+    def create(self, reset: bool = False, tables: Collection[str] = (*STAR, *STAGING)) -> None:
+        """Create all missing audit tables and ``tables``, empty; with ``reset``, empty the star tables and keep the rest."""
         for name, schema in STAR.items():
+            if name not in tables:
+                continue
             rows = self.spark.createDataFrame([], T.StructType([*schema.fields, *[T.StructField(*c) for c in LOAD_COLUMNS]]))
             rows.write.mode("overwrite" if reset else "ignore").partitionBy("run_id").parquet(self.path(name))
         for name, schema in STAGING.items():
+            if name not in tables:
+                continue
             self.spark.createDataFrame([], schema).write.mode("ignore").partitionBy("run_date").parquet(self.path("staging", name))
         for name, schema in AUDIT.items():
             self.spark.createDataFrame([], schema).write.mode("ignore").parquet(self.path(name))
@@ -70,8 +76,8 @@ class Warehouse:
     def append(self, table: str, rows: DataFrame) -> None:
         """Add rows that carry the load columns; each run's rows lie together, large runs in several files."""
         columns = [*STAR[table].names, *[c for c, _ in LOAD_COLUMNS]]
-        parts = ["event_date", "run_id"] if table == EVENTS else ["run_id"]
-        rows.select(*columns).hint("rebalance", *parts).write.mode("append").partitionBy("run_id").parquet(self.path(table))
+        parts = ["run_id", "event_date"] if table == EVENTS else ["run_id"]
+        rows.select(*columns).hint("rebalance", *parts).write.mode("append").partitionBy(*parts).parquet(self.path(table))
 
     def all_rows(self, table: str) -> DataFrame:
         """Every row in a table's folder, those of unfinished runs included."""

@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from otiflake.operators import generate
 from otiflake.operators.facts import load_facts
 from otiflake.plans import warehouse as wh
+from otiflake.plans import warehouse_jobs
 from otiflake.sources.store import Warehouse
 from otiflake.sources.tables import Inputs
-from tests.helpers import canonical
+from tests.helpers import canonical, duck
 
 DAYS = (dt.date(2025, 1, 1), dt.date(2025, 1, 6))
 CALENDAR = ("2024-01-01", "2026-12-31")
@@ -182,3 +183,41 @@ def test_staging_an_empty_day_replaces_the_earlier_copy_and_reset_keeps_it(spark
     assert store.current("fact_shipments").isEmpty() and store.current("dim_carrier").isEmpty() and store.last_loaded_day() is None
     assert wh.run_audit(store).count() == 1
     assert canonical(store.staged("stg_orders").collect()) == canonical(orders.where(F.col("run_date") == F.lit(DAYS[1])).collect())
+
+
+def test_single_tables_loaded_twice_keep_their_ids(spark, sample_dir, tmp_path):
+    root = str(tmp_path / "warehouse")
+    store = Warehouse(spark, root)
+    ids = lambda table, *cols: canonical(store.current(table).select(*cols).collect())
+    lines = canonical(warehouse_jobs.load_order_lines(spark, sample_dir, root).collect())
+    seeded = canonical(warehouse_jobs.seed_customers(spark, sample_dir, root).collect())
+    before = ids("fact_order_lines", "order_line_id", "order_id", "line_number"), ids("dim_customer", "customer_id", "customer_code")
+    loaded = {r.customer_code: r.customer_name for r in warehouse_jobs.load_customers(spark, sample_dir, root).collect()}
+    staged = {r.customer_code for r in Inputs.read(spark, sample_dir).stg_orders.select("customer_code").distinct().collect()}
+    assert all(loaded[code] == code for code in staged) and staged
+    # The master's names return; each line and customer keeps its id.
+    assert canonical(warehouse_jobs.load_order_lines(spark, sample_dir, root).collect()) == lines
+    again = canonical(warehouse_jobs.seed_customers(spark, sample_dir, root).collect())
+    assert [r for r in again if r[0] in {s[0] for s in seeded}] == seeded
+    after = ids("fact_order_lines", "order_line_id", "order_id", "line_number"), ids("dim_customer", "customer_id", "customer_code")
+    assert after[0] == before[0] and set(before[1]) <= set(after[1])
+
+
+def test_orders_lost_to_a_lookup_are_counted_per_drop(spark, odd_dir, tmp_path):
+    root = str(tmp_path / "warehouse")
+    warehouse_jobs.load_orders(spark, odd_dir, root)
+    counted = {r.run_date: r.dropped_rows for r in spark.read.parquet(f"{root}/dropped_orders").collect()}
+    expected = duck(odd_dir).execute(
+        "SELECT run_date, count(*) FROM stg_orders WHERE customer_code IS NULL OR service_level_code IS NULL"
+        " OR service_level_code NOT IN (SELECT service_level_code FROM service_level_master) GROUP BY 1"
+    ).fetchall()
+    assert counted == dict(expected) and counted
+
+
+def test_events_are_stored_by_their_date(spark, sample_dir, tmp_path):
+    root = str(tmp_path / "warehouse")
+    events = warehouse_jobs.load_tracking_events(spark, sample_dir, root)
+    days = {r.event_date.isoformat() for r in events.select("event_date").distinct().collect()}
+    assert {p.name for p in (tmp_path / "warehouse/fact_tracking_events").glob("run_id=*/*")} == {f"event_date={d}" for d in days}
+    count = events.count()
+    assert warehouse_jobs.load_tracking_events(spark, sample_dir, root).count() == count
