@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from otiflake.llm.shared import pin
+from otiflake.llm.shared import let, pin
 
 SKETCH_LG = 12
 # Relative error that an estimate may have: five standard errors of the sketch.
@@ -60,20 +60,22 @@ def remove_boilerplate(docs: DataFrame, min_sites: int = 10, min_chars: int = 20
     lines = lines.where(F.length(_trimmed(F.col("line"))) >= min_chars).select("_doc", "at", F.length("line").alias("n"), F.xxhash64(_trimmed(F.col("line"))).alias("line"))
     hits = lines.join(known, "line", "left_semi").groupBy("_doc").agg(F.collect_set(F.struct("at", "n", "line")).alias("_hits"))
     lost = F.aggregate("_hits", F.lit(0), lambda n, hit: n + hit["n"] + 1)
-    hits = hits.select("_doc.*", F.array_distinct("_hits.line").alias("_lines"), (lost > F.col("_doc.n") * max_removed).alias("mostly"))
+    found = F.transform("_hits", lambda hit: F.struct(hit["at"].alias("at"), hit["line"].alias("line")))
+    hits = hits.select("_doc.*", found.alias("_hits"), (lost > F.col("_doc.n") * max_removed).alias("mostly"))
     hits = pin(hits, "boilerplate-documents")
     # Of documents that are mostly shared lines, those lines that ordinary pages spread too.
-    doubtful = hits.where("mostly").select("doc_id", "text", "site", F.explode("_lines").alias("line"))
-    ordinary = hits.where("not mostly and site is not null").select("site", F.explode("_lines").alias("line")).distinct()
+    doubtful = hits.where("mostly").select("doc_id", "text", "site", F.inline("_hits"))
+    ordinary = hits.where("not mostly and site is not null").select("site", F.explode(F.array_distinct("_hits.line")).alias("line")).distinct()
     spread = ordinary.join(doubtful.select("line").distinct(), "line", "left_semi").groupBy("line").agg(F.count("*").alias("n")).where(F.col("n") >= min_sites)
-    sure = doubtful.join(pin(spread.select("line"), "ordinary-boilerplate"), "line", "left_semi").groupBy("doc_id", "text", "site").agg(F.collect_set("line").alias("_lines"))
-    hits = hits.where("not mostly").select("doc_id", "text", "site", "_lines").unionByName(sure).groupBy("doc_id", "text").agg(F.first("_lines").alias("_lines"))
-    hits = pin(hits.toDF("_id", "_text", "_lines"), "boilerplate-found")
+    sure = doubtful.join(pin(spread.select("line"), "ordinary-boilerplate"), "line", "left_semi").groupBy("doc_id", "text", "site").agg(F.collect_set("at").alias("_taken"))
+    hits = hits.where("not mostly").select("doc_id", "text", "site", F.col("_hits.at").alias("_taken")).unionByName(sure)
+    hits = hits.groupBy("doc_id", "text").agg(F.first("_taken").alias("_taken"))
+    hits = pin(hits.toDF("_id", "_text", "_taken"), "boilerplate-found")
     same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_text"))
     found = docs.join(hits.hint("shuffle_hash"), same, "left")
-    rest = F.filter(F.split("text", "\n"), lambda line: (F.length(_trimmed(line)) < min_chars) | ~F.array_contains("_lines", F.xxhash64(_trimmed(line))))
-    cleaned = F.array_join(rest, "\n")
-    taken = F.col("_lines").isNotNull()
-    removed = F.when(taken, F.size(F.split("text", "\n")) - F.size(rest)).otherwise(0)
+    left = lambda lines: F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "_taken")
+    cleaned = let(F.split("text", "\n"), lambda lines: F.array_join(F.transform(left(lines), lambda at: F.get(lines, at)), "\n"))
+    taken = F.col("_taken").isNotNull()
+    removed = F.when(taken, F.size("_taken")).otherwise(0)
     columns = [F.when(taken, cleaned).otherwise(F.col("text")).alias("text") if c == "text" else F.col(c) for c in docs.columns if c != "n_removed"]
     return found.select(*columns, removed.alias("n_removed"))

@@ -10,13 +10,11 @@ built-in DataFrame functions.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from otiflake.functions import broadcast_if_small
-from otiflake.llm.shared import pin
+from otiflake.llm.shared import let, pin
 
 BLANKS = r"[\x20\x09-\x0D]+"
 SYMBOLS = r"[#*$%&|<>]"
@@ -36,11 +34,6 @@ FLOORS = [0.03, 0.03, 0.05, 0.05]
 SENT_GROUPS = 50_000
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with ``value`` computed once."""
-    return F.transform(F.array(value), body)[0]
-
-
 def _repeat_words(words: Column) -> Column:
     """Number of words in three-word windows that a text holds twice or more."""
     starts = F.sequence(F.lit(0), F.size(words) - 3)
@@ -54,7 +47,7 @@ def _repeat_words(words: Column) -> Column:
         steps = F.transform(at, lambda i, k: F.least(F.lit(3), F.coalesce(F.get(at, k + 1) - i, F.lit(3))))
         return F.aggregate(steps, F.lit(0), lambda a, b: a + b)
 
-    count = _let(F.array_sort(windows), lambda ordered: _let(repeated(ordered), covered))
+    count = let(F.array_sort(windows), lambda ordered: let(repeated(ordered), covered))
     return F.when(F.size(words) >= 4, count).otherwise(0)
 
 
@@ -73,9 +66,9 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     by_word = lambda w: F.struct(F.size(w).alias("n_words"), F.length(F.array_join(w, "")).alias("word_chars"), _repeat_words(w).alias("n_repeat_words"))
     counted = docs.drop(*COUNTS).withColumns(
         {
-            "_words": _let(words, by_word),
+            "_words": let(words, by_word),
             "n_symbols": F.regexp_count(text, F.lit(SYMBOLS)).cast("long"),
-            "n_dup_lines": _let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long"),
+            "n_dup_lines": let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long"),
         }
     )
     counts = [F.col(f"_words.{c}").cast("long").alias(c) if c not in ("n_symbols", "n_dup_lines") else F.col(c) for c in COUNTS]

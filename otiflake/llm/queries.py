@@ -75,11 +75,18 @@ def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 URL_RULES = [("allow", "org", "/"), ("block", "example.org", "/es/"), ("block", "example.org", "/en/1"), ("allow", "com", "/fr/"), ("block", "com", "/de/")]
 
+# Suffixes of two labels under which domains are registered, of the larger country domains.
+SHARED_SUFFIXES = [
+    "ac.jp", "ac.uk", "co.il", "co.in", "co.jp", "co.kr", "co.nz", "co.uk", "co.za", "com.ar", "com.au", "com.br", "com.cn", "com.hk",
+    "com.mx", "com.sg", "com.tr", "com.tw", "com.ua", "edu.au", "edu.cn", "gov.au", "gov.uk", "ne.jp", "net.au", "net.cn", "or.jp", "org.au", "org.uk",
+]
+
 
 def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every page's host, path and verdict; pages count as bad when their visible text is junk."""
     pages = table(spark, tables_dir, "pages")
-    return filter_urls(pages, URL_RULES, bad=junk_page(F.col("html"))).select("page_id", "host", "path", "rule", "verdict")
+    suffixes = spark.range(1).select(F.explode(F.array(*map(F.lit, SHARED_SUFFIXES))).alias("suffix"))
+    return filter_urls(pages, URL_RULES, bad=junk_page(F.col("html")), suffixes=suffixes).select("page_id", "host", "path", "rule", "verdict")
 
 
 def document_private_data(spark: SparkSession, tables_dir: str) -> DataFrame:

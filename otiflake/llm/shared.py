@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 import numpy as np
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from otiflake.session import checkpoint_root
 
@@ -34,6 +36,11 @@ def pin(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with ``value`` computed once."""
+    return F.transform(F.array(value), body)[0]
+
+
 def words_of(text: str | None) -> list[bytes]:
     """The words of a text in UTF-8, split at ASCII white space, A-Z in lower case."""
     return text.encode("utf-8", "surrogatepass").lower().split() if text else []

@@ -23,7 +23,7 @@ from otiflake.llm.shared import word_hashes
 from otiflake.llm.shared_passages import passages, shared_passages
 from otiflake.llm.source_mixing import mix_sources, schedule
 from otiflake.llm.tokens import decode_tokens, encode_documents
-from otiflake.llm.url_filter import filter_urls
+from otiflake.llm.url_filter import filter_urls, with_domain
 from otiflake.llm.vector_search import nearest_vectors
 
 DOCS = "doc_id long, text string, lang string, source string"
@@ -132,6 +132,21 @@ def test_url_rules_and_host_reputation(spark):
     assert (found[100].verdict, found[200].verdict, found[7].verdict, found[8].verdict) == ("block", "allow", "block", "allow")
 
 
+def test_hosts_under_a_shared_suffix_are_not_one_domain(spark):
+    suffixes = spark.createDataFrame([("co.uk",), ("k.co.uk",), ("de",)], "suffix string")
+    hosts = ["a.b.co.uk", "b.co.uk", "co.uk", "uk", "x.y.k.co.uk", "m.n.de", "w.v.com", ""]
+    found = with_domain(spark.createDataFrame([(h,) for h in hosts], "host string"), suffixes).collect()
+    domains = ["b.co.uk", "b.co.uk", "co.uk", "uk", "y.k.co.uk", "n.de", "v.com", ""]
+    assert {r.host: r.domain for r in found} == dict(zip(hosts, domains)) and len(found) == len(hosts)
+    # A bad shop with many hosts under co.uk makes its next host suspect, and no other shop's.
+    rows = [(100 * h + i, f"http://h{h}.bad.co.uk/", True) for h in range(20) for i in range(8)] + [(9000 + i, f"http://s{i % 60}.co.uk/", False) for i in range(600)]
+    rows += [(1, "http://new.bad.co.uk/", None), (2, "http://new.co.uk/", None)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, bad boolean")
+    judged = {r.page_id: r.verdict for r in filter_urls(pages, [], F.col("bad"), suffixes=suffixes).collect()}
+    assert (judged[1], judged[2], judged[100], judged[9000]) == ("block", "allow", "block", "allow")
+    assert filter_urls(pages.limit(0), [], F.col("bad"), suffixes=suffixes).collect() == []
+
+
 def test_quality_counts_and_outliers(spark):
     rows = [(i, " ".join(prose(i, 200)) + "\nend\n end\nend\n\n", "en", "a") for i in range(120)]
     rows += [(500, " ".join(w + "###" for w in prose(1, 200)), "en", "a"), (501, "a b c d " * 30, "en", "a"), (502, None, None, None), (502, None, None, None), (503, "", "en", "a")]
@@ -166,6 +181,24 @@ def test_boilerplate_goes_and_copies_stay(spark):
     assert found[300].text == "short page"
 
 
+def test_boilerplate_matches_brute_force(spark):
+    draw, rows = random.Random(4), []
+    common = [f"this line number {i} stands on many sites" for i in range(40)] + ["short"]
+    for i in range(300):
+        lines = [f"{k} own words of document {i} which are long enough to keep the rest" for k in range(12)]
+        for line in draw.sample(common, 4) * (1 + i % 2):
+            lines.insert(draw.randrange(len(lines)), draw.choice(["", " ", "\t"]) + line)
+        rows.append((i, "\n".join(lines), "en", f"s{draw.randrange(13)}"))
+    rows += [rows[5], (None, rows[6][1], "en", None)]
+    sites = {line: {r[3] for r in rows if r[3] and line in map(str.strip, r[1].split("\n"))} for line in common[:-1]}
+    gone = {line for line, found in sites.items() if len(found) >= 12}
+    assert 0 < len(gone) < 40
+    clean = lambda text: "\n".join(line for line in text.split("\n") if line.strip() not in gone)
+    docs = spark.createDataFrame(rows, DOCS).withColumns({"n_removed": F.lit("clash"), "line": F.lit(1), "n": F.lit(2)})
+    got = sorted((r.doc_id is None, r.doc_id or 0, r.text, r.n_removed) for r in remove_boilerplate(docs, min_sites=12).collect())
+    assert got == sorted((i is None, i or 0, clean(t), t.count("\n") - clean(t).count("\n")) for i, t, _, _ in rows)
+
+
 def test_shared_passages_exact_and_fuzzy(spark):
     shared = prose(99, 70)
     edited = shared[:30] + ["changed"] + shared[31:]
@@ -269,6 +302,22 @@ def test_corpus_keeps_the_mixed_order_in_many_files(spark, tmp_path):
     assert [(r.slot, r.place) for r in rows] == sorted({(r.slot, r.place) for r in rows})
 
 
+def test_corpus_from_documents_to_tokens(spark, tmp_path):
+    notice = "\nAll rights are reserved by the site"
+    rows = [(i, " ".join(prose(i, 120)) + notice, "en", f"s{i % 12}") for i in range(60)]
+    rows += [(100, rows[7][1], "en", "s3"), (101, "too short", "en", "s1"), (102, None, "en", None), (None, " ".join(prose(900, 90)), None, None)]
+    docs = spark.createDataFrame(rows, DOCS).withColumns({c: F.lit("clash") for c in ("kept", "tokens", "slot", "n_removed", "component_id")})
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    found = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert sorted(r.doc_id for r in found if r.doc_id is not None) == list(range(60)) and len(found) == 61
+    library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    texts = {i: text.removesuffix(notice) for i, text, _, _ in rows if text}
+    assert all(r.text == texts[r.doc_id] and r.tokens == library.encode(r.text, add_special_tokens=False).ids for r in found)
+    assert len({(r.slot, r.place) for r in found}) == 61
+    docs.limit(0).write.parquet(str(tmp_path / "none" / "documents.parquet"))
+    assert corpus_pipeline.run(spark, str(tmp_path / "none")).collect() == []
+
+
 def test_language_of_held_out_texts(spark):
     tongues = {"xx": ["lorum", "ipsen", "dolar", "sitta"], "yy": ["krazh", "vokt", "shtuv", "grozk"]}
     draw = random.Random(2)
