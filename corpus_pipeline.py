@@ -21,13 +21,13 @@ from otiflake.llm.tokens import encode_documents
 
 
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that pass the quality rules."""
+    """Documents that pass the quality rules; null and empty texts don't."""
     judged = quality_rules(docs.select("text", "lang", "source", F.struct("*").alias("document")), carry=["document"])
     return judged.where("kept").select("document.*")
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Every document without the lines that many sources share; ``n_chars`` follows the text."""
+    """Every document without the lines that many sources share; ``n_chars`` follows the text.  Null texts stay null."""
     cleaned = remove_boilerplate(docs).select(*docs.columns)
     return cleaned.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else cleaned
 
@@ -36,6 +36,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
     """One document of each group of near duplicates, the one with the smallest id.
 
     Of rows that repeat an id, the smallest row stays.  Rows without an id all stay.
+    Null texts are like no other text.
     """
     groups = pin(near_duplicates(docs).where("doc_id is not null and (not kept or n_rows > 1)"), "duplicate-documents")
     rest = docs.join(groups.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
@@ -47,13 +48,16 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Every document with its ``slot`` and ``place`` in an order that mixes the sources by their weights."""
+    """Every document with its ``slot`` and ``place`` in an order that mixes the sources by their weights.
+
+    Texts play no part; a null source is a source of its own.
+    """
     mixed = mix_sources(docs.select("doc_id", "source", F.struct("*").alias("document")))
     return mixed.orderBy("slot", "place").select(*[f"document.{c}" for c in docs.columns if c not in ("slot", "place")], "slot", "place")
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Every document with its token ids in ``tokens``, in mixed order.
+    """Every document with its token ids in ``tokens`` (none for a null text), in mixed order.
 
     Stored rows are not read back in the order of their files, so they are sorted anew.
     """
