@@ -20,7 +20,7 @@ from otiflake.llm.near_duplicates import near_duplicates, shingle_set
 from otiflake.llm.private_data import pattern_spans, private_spans, sanitise
 from otiflake.llm.quality_rules import quality_rules
 from otiflake.llm.shared import word_hashes
-from otiflake.llm.shared_passages import passages, shared_passages
+from otiflake.llm.shared_passages import passages, seeds_of, shared_passages
 from otiflake.llm.source_mixing import mix_sources, schedule
 from otiflake.llm.tokens import decode_tokens, encode_documents
 from otiflake.llm.url_filter import filter_urls, with_domain
@@ -235,6 +235,23 @@ def test_edited_passages_are_found_beside_longer_ones(spark):
     assert not covered & set(gaps)
 
 
+def test_edited_passage_whose_parts_are_in_shorter_documents(spark):
+    """Each shorter text holds less than a passage, and together they hold every seed of the edited one."""
+    parts = [prose(8000 + i, 28, 10**6) for i in range(4)]
+    one, other = ([w for part in parts for w in [*part, f"{name}{part[0]}"]] for name in "ab")
+    texts = {1: prose(8100, 200, 10**6) + one, 2: prose(8200, 200, 10**6) + other}
+    texts |= {3 + i: part + prose(8300 + i, 25, 10**6) for i, part in enumerate(parts)}
+    found = shared_passages(spark.createDataFrame([(i, " ".join(t)) for i, t in texts.items()], "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.start_word, r.end_word, r.match_id) for r in found} == {(1, 200, 315, 2), (2, 200, 315, 1)}
+
+
+def test_every_run_of_a_passage_has_a_seed():
+    for draw in range(300):
+        words = np.random.default_rng(draw).integers(0, 2**63, 400).astype(np.uint64)
+        seeds = set(seeds_of(words, 12).tolist())
+        assert all(seeds & set(seeds_of(words[i : i + 12], 12).tolist()) for i in range(389))
+
+
 def test_texts_that_meet_only_by_edited_passages(spark):
     """Of the pairs whose passage a direct comparison accepts, nearly all are found."""
     draw, texts, accepted = random.Random(9), {}, set()
