@@ -28,3 +28,8 @@ def test_replayed_event_batch_is_not_duplicated(spark, small_dir, tmp_path):
     ).first()
     assert sum(counts) == events.count()
     assert counts[3] == len(expected)
+
+
+def test_loaded_events_keep_as_many_parts_as_shuffles_have(spark, small_dir):
+    loaded = loads.load_tracking_events(Inputs.read(spark, small_dir).stg_tracking_events)
+    assert loaded.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions")) > 1
