@@ -221,3 +221,11 @@ def test_events_are_stored_by_their_date(spark, sample_dir, tmp_path):
     assert {p.name for p in (tmp_path / "warehouse/fact_tracking_events").glob("run_id=*/*")} == {f"event_date={d}" for d in days}
     count = events.count()
     assert warehouse_jobs.load_tracking_events(spark, sample_dir, root).count() == count
+
+
+def test_load_into_an_empty_table_deals_its_rows_once(spark, small_dir, monkeypatch):
+    inputs, plans = Inputs.read(spark, small_dir), []
+    store = _warehouse(spark, inputs)
+    monkeypatch.setattr(Warehouse, "append", lambda self, table, rows: plans.append(rows._jdf.queryExecution().executedPlan().toString()))
+    wh.apply_drops(store, inputs, F.lit(1), tables=["fact_shipments"])
+    assert plans[0].count("Exchange hashpartitioning") == 1
