@@ -32,37 +32,29 @@ def _materialise(df: DataFrame, path: str) -> DataFrame:
 
 
 def view_definitions(facts: Facts, status: DataFrame, rows: DataFrame) -> dict[str, Callable[[], DataFrame]]:
-    """Every published view as a function of the loaded facts and the two shared extracts."""
-    sl, sh = facts.shipment_lines, facts.shipments
-
-    def missing() -> DataFrame:
-        return quality.dq_missing_or_invalid_promise(facts.order_lines, facts.promises)
-
-    def invalid() -> DataFrame:
-        return quality.dq_invalid_ordered_qty(facts.order_lines)
-
-    def orphan() -> DataFrame:
-        return quality.dq_order_line_without_order(facts.order_lines, facts.orders)
+    """Every published view as a function of the loaded facts and the two shared extracts.
 
-    def early() -> DataFrame:
-        return quality.dq_delivered_before_shipped(facts.events, sh)
-
-    def dups() -> DataFrame:
-        return quality.dq_duplicate_tracking_events(facts.events)
+    The summaries of data quality read the views before them.
+    """
+    sl, sh = facts.shipment_lines, facts.shipments
+    shipped = rows.where("shipment_id is not null")
+    published = lambda *issues: [rows.sparkSession.table(f"vw_dq_{issue}") for issue in issues]
+    risk_summary = lambda promises, quantities: quality.dq_kpi_risk_summary(promises, status, quantities)
+    scorecard = lambda promises, *others: quality.dq_scorecard(promises, status, *others)
 
     return {
         "vw_order_line_delivery_status": lambda: status.select(*STATUS_COLUMNS),
         "vw_kpi_otif": lambda: kpi.daily_otif(status),
-        "vw_carrier_performance": lambda: kpi.carrier_performance(status, sl, sh, facts.carriers),
-        "vw_lane_performance": lambda: kpi.lane_performance(status, sl, sh),
-        "vw_warehouse_performance": lambda: kpi.warehouse_performance(status, sl, sh, facts.warehouses),
-        "vw_dq_order_line_without_order": orphan,
-        "vw_dq_invalid_ordered_qty": invalid,
-        "vw_dq_missing_or_invalid_promise": missing,
+        "vw_carrier_performance": lambda: kpi.carrier_performance(status, sl, sh, facts.carriers, shipped=shipped),
+        "vw_lane_performance": lambda: kpi.lane_performance(status, sl, sh, shipped=shipped),
+        "vw_warehouse_performance": lambda: kpi.warehouse_performance(status, sl, sh, facts.warehouses, shipped=shipped),
+        "vw_dq_order_line_without_order": lambda: quality.dq_order_line_without_order(facts.order_lines, facts.orders),
+        "vw_dq_invalid_ordered_qty": lambda: quality.dq_invalid_ordered_qty(facts.order_lines),
+        "vw_dq_missing_or_invalid_promise": lambda: quality.dq_missing_or_invalid_promise(facts.order_lines, facts.promises),
         "vw_dq_shipment_line_integrity": lambda: quality.dq_shipment_line_integrity(sl, sh, facts.order_lines),
-        "vw_dq_delivered_before_shipped": early,
-        "vw_dq_duplicate_tracking_events": dups,
-        "vw_dq_kpi_risk_summary": lambda: quality.dq_kpi_risk_summary(missing(), status, invalid()),
+        "vw_dq_delivered_before_shipped": lambda: quality.dq_delivered_before_shipped(facts.events, sh),
+        "vw_dq_duplicate_tracking_events": lambda: quality.dq_duplicate_tracking_events(facts.events),
+        "vw_dq_kpi_risk_summary": lambda: risk_summary(*published("missing_or_invalid_promise", "invalid_ordered_qty")),
         "vw_dashboard_order_delivery": lambda: marts.order_delivery_detail(facts, rows),
         "vw_dashboard_daily_metrics": lambda: marts.daily_metrics(rows, facts.orders),
         "vw_dashboard_carrier_metrics": lambda: marts.carrier_metrics(rows, facts.carriers),
@@ -71,7 +63,9 @@ def view_definitions(facts: Facts, status: DataFrame, rows: DataFrame) -> dict[s
         "vw_dashboard_customer_metrics": lambda: marts.customer_metrics(rows, facts.orders, facts.customers),
         "vw_dashboard_service_level_metrics": lambda: marts.service_level_metrics(rows, facts.orders, facts.service_levels),
         "vw_dashboard_tracking_journey": lambda: marts.tracking_journey(facts),
-        "vw_dashboard_data_quality": lambda: quality.dq_scorecard(missing(), status, invalid(), orphan(), early(), dups()),
+        "vw_dashboard_data_quality": lambda: scorecard(*published(
+            "missing_or_invalid_promise", "invalid_ordered_qty", "order_line_without_order", "delivered_before_shipped", "duplicate_tracking_events"
+        )),
         "vw_dashboard_otif_trend": lambda: dashboard.otif_trend(status),
     }
 
