@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from otiflake.operators import generate
 from otiflake.operators.facts import load_facts
+from otiflake.operators.keys import deal_by_range, number_histories
 from otiflake.plans import warehouse as wh
 from otiflake.plans import warehouse_jobs
 from otiflake.sources.store import Warehouse
@@ -229,3 +230,28 @@ def test_load_into_an_empty_table_deals_its_rows_once(spark, small_dir, monkeypa
     monkeypatch.setattr(Warehouse, "append", lambda self, table, rows: plans.append(rows._jdf.queryExecution().executedPlan().toString()))
     wh.apply_drops(store, inputs, F.lit(1), tables=["fact_shipments"])
     assert plans[0].count("Exchange hashpartitioning") == 1
+
+
+def _plans(spark, inputs, monkeypatch, tables):
+    """The plans by which a load would write the tables of a new warehouse."""
+    store, plans = _warehouse(spark, inputs), {}
+    monkeypatch.setattr(Warehouse, "append", lambda self, table, rows: plans.update({table: rows._jdf.queryExecution().executedPlan().toString()}))
+    wh.apply_drops(store, inputs, F.lit(1), tables=tables)
+    return plans
+
+
+def test_new_events_are_compared_where_they_are_stored(spark, small_dir, monkeypatch):
+    plan = _plans(spark, Inputs.read(spark, small_dir), monkeypatch, ["fact_tracking_events"])["fact_tracking_events"]
+    assert plan.count("Exchange ") == 1 and "hashpartitioning(event_date" in plan
+
+
+def test_lines_are_numbered_by_drop_and_keep_their_id(spark):
+    rows = [(order, line, run, run == first) for order in range(50) for line in (1, 2) for first in [order % 3] for run in range(first, first + 1 + order % 2)]
+    dated = F.date_add(F.lit("2025-01-01").cast("date"), F.col("run"))
+    changed = spark.createDataFrame(rows, "order_id long, line_number int, run int, inserted boolean").withColumn("run_date", dated)
+    key = ["order_id", "line_number"]
+    got = number_histories(deal_by_range(changed, "order_id"), key, "id", 7).collect()
+    ids = {(r.order_id, r.line_number): r.id for r in got}
+    assert len(got) == len(rows) and all(ids[r.order_id, r.line_number] == r.id for r in got)
+    assert sorted(ids.values()) == list(range(8, 108))
+    assert sorted(ids, key=ids.get) == sorted(ids, key=lambda k: (k[0] % 3, k))
