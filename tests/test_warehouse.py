@@ -255,3 +255,9 @@ def test_lines_are_numbered_by_drop_and_keep_their_id(spark):
     assert len(got) == len(rows) and all(ids[r.order_id, r.line_number] == r.id for r in got)
     assert sorted(ids.values()) == list(range(8, 108))
     assert sorted(ids, key=ids.get) == sorted(ids, key=lambda k: (k[0] % 3, k))
+
+
+def test_milestones_are_made_after_shipments_met_their_events(spark, small_dir):
+    facts = load_facts(Inputs.read(spark, small_dir), 3)
+    plan = generate.backfill_milestones(facts.shipments, facts.events)._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("Generate explode") < plan.index("Join")
