@@ -245,6 +245,11 @@ def test_new_events_are_compared_where_they_are_stored(spark, small_dir, monkeyp
     assert plan.count("Exchange ") == 1 and "hashpartitioning(event_date" in plan
 
 
+def test_changed_codes_are_worked_out_once(spark, small_dir, monkeypatch):
+    plans = _plans(spark, Inputs.read(spark, small_dir), monkeypatch, ["dim_customer", "fact_order_lines"])
+    assert "stg_orders" not in plans["dim_customer"] and "ExistingRDD" not in plans["fact_order_lines"]
+
+
 def test_lines_are_numbered_by_drop_and_keep_their_id(spark):
     rows = [(order, line, run, run == first) for order in range(50) for line in (1, 2) for first in [order % 3] for run in range(first, first + 1 + order % 2)]
     dated = F.date_add(F.lit("2025-01-01").cast("date"), F.col("run"))
