@@ -11,7 +11,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from otiflake.operators import generate
+from otiflake.operators import generate, quarantine
 from otiflake.operators.facts import load_facts
 from otiflake.operators.keys import deal_by_range, number_histories
 from otiflake.plans import warehouse as wh
@@ -266,3 +266,9 @@ def test_milestones_are_made_after_shipments_met_their_events(spark, small_dir):
     facts = load_facts(Inputs.read(spark, small_dir), 3)
     plan = generate.backfill_milestones(facts.shipments, facts.events)._jdf.queryExecution().executedPlan().toString()
     assert plan.index("Generate explode") < plan.index("Join")
+
+
+def test_events_of_one_shipment_meet_it_drop_by_drop(spark, small_dir):
+    events = quarantine.sort_out(Inputs.read(spark, small_dir))["stg_tracking_events"]
+    joins = [line for line in events._jdf.queryExecution().executedPlan().toString().splitlines() if "Join" in line]
+    assert "run_date" in joins[0]
